@@ -94,3 +94,15 @@ def int_to_cell_bytes(n: Column | str) -> Column:
     """A number as the 4-byte big-endian integer a wide-column store cell holds."""
     as_int = _col(n).cast("int")
     return F.unhex(F.lpad(F.right(F.hex(as_int), F.lit(8)), 8, "0"))
+
+
+def json_document_problem(text: Column | str, allow_leading_zeros: bool = True) -> Column:
+    """True when ``text`` is not exactly one well-formed JSON object (numbers
+    with leading zeros and line breaks between tokens allowed); wrong field
+    types and missing fields do not count."""
+    opts = {
+        "allowNumericLeadingZeros": str(allow_leading_zeros).lower(),
+        "columnNameOfCorruptRecord": "_corrupt",
+    }
+    probe = F.from_json(_col(text), "_unused string, _corrupt string", opts)
+    return probe.isNull() | probe["_corrupt"].isNotNull()

@@ -41,6 +41,14 @@ def preview(df: DataFrame, n: int = 20, title: str | None = None) -> None:
     df.show(n, truncate=False)
 
 
+def preview_table(df: DataFrame, n: int = 20) -> None:
+    """Print a table's schema and its first ``n`` rows (never an unbounded collect)."""
+    if n <= 0:
+        return
+    df.printSchema()
+    df.show(n, truncate=False)
+
+
 def write_topic_records(records: DataFrame, out_dir: str, servers: str | None = None) -> DataFrame:
     """Publish ``topic, key, value[, partition]`` records.
 
