@@ -19,9 +19,10 @@ CELL_FAMILY = "stat"
 CELL_QUALIFIER = "clickStat"
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet",
+                part_name: str = "batch_id") -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(f"{out_dir}/batch_id={int(batch_id)}")
+    df.write.mode("overwrite").format(fmt).save(f"{out_dir}/{part_name}={int(batch_id)}")
 
 
 def read_batches(spark, out_dir: str, schema: str | None = None) -> DataFrame:
@@ -79,10 +80,11 @@ def cell_rows(per_user: DataFrame, batch_id_col: str = "batch_id") -> DataFrame:
 def current_cells(cells: DataFrame) -> DataFrame:
     """The store's current view: per cell the value of the latest write.
 
-    Writes are ordered by ``(batch_id, batch_end)``; a later batch replaces the
-    value, it never adds to it.
+    Writes are ordered by the window they total (``batch_end``), then by the
+    micro-batch that wrote them; a later write replaces the value, it never
+    adds to it.
     """
-    latest = F.max_by(F.struct("value", "batch_end"), F.struct("batch_id", "batch_end"))
+    latest = F.max_by(F.struct("value", "batch_end"), F.struct("batch_end", "batch_id"))
     return (
         cells.groupBy("row_key", "family", "qualifier")
         .agg(latest.alias("_v"))
