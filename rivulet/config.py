@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,13 +24,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their outputs, stream checkpoints and lineage cuts below it, so
-    that any executor (and a restarted driver) can reach them.
+    that any executor (and a restarted driver) can reach them. A local-mode
+    session without the setting (a laptop or a test) gets a fresh folder of
+    its own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="rivulet-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -56,3 +63,11 @@ def to_interval_string(duration) -> str:
     if micros % 1_000_000 == 0:
         return f"{micros // 1_000_000} seconds"
     return f"{micros / 1_000_000} seconds"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -71,3 +71,29 @@ def assert_same(df, data_dir: str, sql: str) -> int:
         diff_b = [r for r in expected if r not in set(got)][:5]
         raise AssertionError(f"rows differ; spark only: {diff_a}; duckdb only: {diff_b}")
     return len(got)
+
+
+def assert_same_via_files(df, data_dir: str, sql: str, scratch_dir: str) -> int:
+    """Like :func:`assert_same` for results too large to collect: the Spark rows
+    are written to Parquet and DuckDB compares both multisets with EXCEPT ALL."""
+    out = os.path.join(scratch_dir, "spark_result")
+    df.write.mode("overwrite").parquet(out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE VIEW spark_result AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE expected AS {sql}")
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    got_n = con.execute("SELECT count(*) FROM spark_result").fetchone()[0]
+    exp_n = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    assert got_n == exp_n, (got_n, exp_n)
+    extra = con.execute(
+        f"SELECT count(*) FROM (SELECT {cols} FROM spark_result EXCEPT ALL SELECT {cols} FROM expected)"
+    ).fetchone()[0]
+    missing = con.execute(
+        f"SELECT count(*) FROM (SELECT {cols} FROM expected EXCEPT ALL SELECT {cols} FROM spark_result)"
+    ).fetchone()[0]
+    assert extra == 0 and missing == 0, (extra, missing)
+    return got_n

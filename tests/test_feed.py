@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rivulet.plans import feed
-from tests.oracle import assert_same
+from tests.oracle import assert_same, assert_same_via_files
 
 CASES = [
     (feed.tokenize, feed.TOKENIZE_SQL),
@@ -36,6 +36,11 @@ def test_state_snapshot_matches_sql_on_small_tables(spark, sf0001):
     assert_same(feed.word_state_snapshot(spark, sf0001), sf0001, feed.WORD_STATE_SNAPSHOT_SQL)
 
 
+def test_state_snapshot_matches_sql_on_odd_tables(spark, odd, tmp_path):
+    assert_same_via_files(feed.word_state_snapshot(spark, odd), odd, feed.WORD_STATE_SNAPSHOT_SQL,
+                          str(tmp_path))
+
+
 def test_running_total_buckets_do_not_change_the_result(spark, sf0001):
     one = feed.word_running_total(spark, sf0001, bucket_span=10**12)
     many = feed.word_running_total(spark, sf0001, bucket_span=7)

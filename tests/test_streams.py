@@ -29,3 +29,33 @@ def test_stream_matches_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     kwargs = {"preview_rows": 0} if "preview_rows" in job.__code__.co_varnames else {}
     assert_same(job(spark, data_dir, **kwargs), data_dir, sql)
+
+
+def test_capped_ingest_matches_sql(spark, sf001):
+    from rivulet.streaming import ingest
+
+    assert_same(ingest.replay_safe_click_ingest(spark, sf001, preview_rows=0), sf001,
+                ingest.REPLAY_SAFE_CLICK_INGEST_SQL)
+
+
+def test_capped_ingest_resumes_after_the_last_committed_batch(spark, sf001):
+    from rivulet.streaming import ingest
+
+    out_dir = new_work_dir(spark, "test_capped_ingest")
+    first = ingest.drain_capped(spark, spark.read.parquet(f"{sf001}/click_log.parquet"), out_dir,
+                                cap=500, stop_after=2, preview_rows=0)
+    assert first == 2
+    assert ingest.last_committed(spark, f"{out_dir}/ledger") == 1
+    rest = ingest.drain_capped(spark, spark.read.parquet(f"{sf001}/click_log.parquet"), out_dir,
+                               cap=500, preview_rows=0)
+    assert rest >= 1
+    ranges = ingest.read_ranges(spark, out_dir)
+    per_partition = ranges.groupBy("topic", "partition").agg(
+        F.sum("records").alias("n"), F.max("records").alias("biggest")
+    ).collect()
+    distinct = spark.read.parquet(f"{sf001}/click_log.parquet").select(
+        "topic", "partition", "offset").distinct().groupBy("topic", "partition").count().collect()
+    assert {(r.topic, r.partition, r.n) for r in per_partition} == {
+        (r.topic, r.partition, r["count"]) for r in distinct
+    }
+    assert max(r.biggest for r in per_partition) <= 500
