@@ -71,3 +71,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def cut_lineage(df, job: str):
+    """Write ``df`` to a fresh folder below the shared work root and read it back.
+
+    Later stages start from the written table: it is computed once however
+    often it is used, and a lost executor does not recompute its lineage.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -42,7 +42,9 @@ def parse_click_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(ok, epoch_millis_value(fields["event_time"])).alias("event_time"),
         F.when(~ok, text).alias("value_text"),
     )
-    return parsed.dropDuplicates(MESSAGE_KEY) if dedupe else parsed
+    # Copies of a message are identical rows, so removing repeated parsed rows is
+    # removing copies; a hash aggregate on the narrow columns, with no sort.
+    return parsed.distinct() if dedupe else parsed
 
 
 def click_records(parsed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.config import cut_lineage
 from rivulet.functions.text import contains_literal, token_array
 from rivulet.operators.prefix import running_sum
 from rivulet.operators.windows import assign_sliding, window_end
@@ -57,17 +58,28 @@ def batch_index(batch_ends: DataFrame, bucket_seconds: int = BATCH_INDEX_BUCKET_
     return with_idx.withColumn("last_idx", last_idx)
 
 
+# Most batch ends spread from one array shipped with the plan; beyond this the
+# spread is joined to the distributed batch index instead.
+MAX_SPREAD_BATCHES = 2_000_000
+
+
 def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:
     """After each non-empty batch, every word seen so far with its total.
 
     Per word, its totals change only in the batches it occurs in; between two
     such batches the total is constant. Each (word, occurrence batch) row is
     therefore spread over the non-empty batches up to the word's next
-    occurrence (or the last batch), by batch index. The output is exactly the
-    rows emitted; nothing is computed for batches without tokens.
+    occurrence (or the last batch). The per-(word, batch) counts are written
+    once and reused; the spread reads batch ends from one sorted array when
+    the number of batches is bounded (it grows with the time span, not with
+    the data), else from a join with the batch index. Nothing is computed for
+    batches without tokens.
     """
-    counts = toks.groupBy("word", window_end("ts", interval).alias("batch_end")).agg(
-        F.count(F.lit(1)).alias("_n")
+    counts = cut_lineage(
+        toks.groupBy("word", window_end("ts", interval).alias("batch_end")).agg(
+            F.count(F.lit(1)).alias("_n")
+        ),
+        "state_snapshot_counts",
     )
     cum = counts.withColumn(
         "total",
@@ -75,15 +87,19 @@ def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:
             Window.partitionBy("word").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    index = batch_index(counts)
+    index = cut_lineage(batch_index(counts), "state_snapshot_batches")
     with_idx = cum.join(index, "batch_end")
     nxt = F.lead("idx").over(Window.partitionBy("word").orderBy("idx"))
-    spans = with_idx.withColumn(
-        "_upto", F.coalesce(nxt - F.lit(1), F.col("last_idx"))
-    )
-    spread = spans.select(
-        "word", "total", F.explode(F.sequence("idx", "_upto")).alias("idx")
-    )
+    spans = with_idx.withColumn("_upto", F.coalesce(nxt - F.lit(1), F.col("last_idx")))
+    n_batches = index.count()
+    if n_batches <= MAX_SPREAD_BATCHES:
+        ends = index.agg(F.sort_array(F.collect_list("batch_end")).alias("e")).scalar()
+        return spans.select(
+            F.explode(F.slice(ends, F.col("idx") + 1, F.col("_upto") - F.col("idx") + 1)).alias("batch_end"),
+            "word",
+            F.col("total").cast("bigint").alias("total"),
+        )
+    spread = spans.select("word", "total", F.explode(F.sequence("idx", "_upto")).alias("idx"))
     return spread.join(index.select("batch_end", "idx"), "idx").select(
         "batch_end", "word", F.col("total").cast("bigint").alias("total")
     )
