@@ -26,13 +26,17 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "uid", "click_cou
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def parse_click_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_click_log(log: DataFrame, dedupe: bool = True, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per message: key, ``timestamp``, ``is_object`` and the parsed
     ``uid``, ``click_count`` and ``event_time`` (null unless the value is a JSON
-    object), plus ``value_text`` for the messages that are not."""
+    object), plus ``value_text`` for the messages that are not. ``extra_fields``
+    adds more payload fields, as text."""
     text = message_text("value")
     ok = is_json_object(text)
     fields = click_fields(text)
+    extras = [
+        F.when(ok, F.from_json(text, f"`{name}` string")[name]).alias(name) for name in extra_fields
+    ]
     parsed = log.select(
         *MESSAGE_KEY,
         "timestamp",
@@ -41,10 +45,9 @@ def parse_click_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(ok, click_count_value(fields["click_count"])).alias("click_count"),
         F.when(ok, epoch_millis_value(fields["event_time"])).alias("event_time"),
         F.when(~ok, text).alias("value_text"),
+        *extras,
     )
-    # Copies of a message are identical rows, so removing repeated parsed rows is
-    # removing copies; a hash aggregate on the narrow columns, with no sort.
-    return parsed.distinct() if dedupe else parsed
+    return parsed.dropDuplicates(MESSAGE_KEY) if dedupe else parsed
 
 
 def click_records(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Access-log jobs: key each request line by its user and judge it against the
+"""Access-log jobs: key each request line by its user and check it against the
 deny list.
 
 The deny list is a small dimension; it is broadcast after its size is
@@ -24,7 +24,7 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 
 def key_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request line keyed by its user name."""
-    return keyed_lines(distinct_lines(read_table(spark, data_dir, "request_lines")))
+    return keyed_lines(distinct_lines(read_table(spark, data_dir, "request_lines", spread=True)))
 
 
 def lookup_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def lookup_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_line_counts(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
     """Lines passed and blocked by the deny list per batch of arrival time."""
-    lines = distinct_lines(read_table(spark, data_dir, "request_lines"))
+    lines = distinct_lines(read_table(spark, data_dir, "request_lines", spread=True))
     keyed = lines.select("seq", "ts", field("line", 1, " ").alias("key"))
     marked = joins.mark_blocked(keyed, read_table(spark, data_dir, "deny_list"))
     blocked = F.col("blocked").cast("bigint")

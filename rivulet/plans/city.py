@@ -33,14 +33,14 @@ def parse_city_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
 def city_json_load(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
     """City documents under the declared schema."""
-    loaded = parse_city_documents(read_table(spark, data_dir, "city_docs"))
+    loaded = parse_city_documents(read_table(spark, data_dir, "city_docs", spread=True))
     preview_table(loaded, preview_rows)
     return loaded
 
 
 def city_docs_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """City documents that are not one well-formed JSON object."""
-    docs = read_table(spark, data_dir, "city_docs")
+    docs = read_table(spark, data_dir, "city_docs", spread=True)
     return docs.where(json_document_problem("body")).select("doc_id", "body")
 
 

@@ -17,12 +17,13 @@ from rivulet.operators import offsets as offs
 from rivulet.operators.prefix import running_sum
 from rivulet.sources.tables import read_table
 
-# Width of the time buckets that split one user's running total across tasks.
-RUNNING_TOTAL_BUCKET_SECONDS = 3600
+# Width of the time buckets that split one user's running total across tasks: a
+# minute of one hot user is a bounded unit of work at any volume.
+RUNNING_TOTAL_BUCKET_SECONDS = 60
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_click_log(read_table(spark, data_dir, "click_log"))
+    return ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True))
 
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,21 +93,21 @@ def observed_click_sum(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dedupe_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log with copies of a message removed."""
-    return offs.distinct_messages(read_table(spark, data_dir, "click_log"))
+    return offs.distinct_messages(read_table(spark, data_dir, "click_log", spread=True))
 
 
 def topic_offset_report(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
     """Offset range and message count per batch of log time and partition."""
     from rivulet.operators.windows import window_end
 
-    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset", "timestamp")
+    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset", "timestamp")
     msgs = offs.distinct_messages(keys).withColumn("batch_end", window_end("timestamp", interval))
     return offs.offset_ranges(msgs, ["batch_end"])
 
 
 def capped_batch_plan(spark: SparkSession, data_dir: str, cap: int = 5000) -> DataFrame:
     """The batch each message falls in when the log is drained with a per-partition cap."""
-    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset")
+    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset")
     return offs.capped_batches(keys.distinct(), cap).select("topic", "partition", "offset", "batch_no")
 
 
@@ -117,7 +118,7 @@ def ledger_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv") -> DataFrame:
     """The log messages a consumer group has not consumed yet."""
-    log = offs.distinct_messages(read_table(spark, data_dir, "click_log"))
+    log = offs.distinct_messages(read_table(spark, data_dir, "click_log", spread=True))
     positions = offs.group_positions(read_table(spark, data_dir, "offset_ledger"), group)
     return offs.unconsumed(log, positions).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
@@ -126,7 +127,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group's position is behind the end of each partition."""
-    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset")
+    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset")
     return offs.consumer_lag(keys.distinct(), read_table(spark, data_dir, "offset_ledger"))
 
 
@@ -144,10 +145,46 @@ def publish_click_totals(spark: SparkSession, data_dir: str, topic: str = "click
     return write_topic_records(records, out_dir)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str, interval="1 day") -> DataFrame:
+    """Quarantined messages per topic, partition, window of log time and kind of
+    fault: ``tombstone`` (no value), ``broken`` (not valid JSON, e.g. truncated),
+    ``array`` or ``other_value`` (valid JSON that is not an object)."""
+    from rivulet.functions.json_paths import is_valid_json
+    from rivulet.operators.windows import window_end
+
+    bad = malformed_click_messages(spark, data_dir)
+    kind = (
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(~is_valid_json("value"), F.lit("broken"))
+        .when(F.ltrim(F.col("value")).startswith("["), F.lit("array"))
+        .otherwise(F.lit("other_value"))
+    )
+    return bad.groupBy(
+        "topic", "partition", window_end("timestamp", interval).alias("window_end"), kind.alias("fault")
+    ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def click_totals_per_os(spark: SparkSession, data_dir: str, interval="1 day") -> DataFrame:
+    """Messages and clicks per case-folded operating system and UTC day of event
+    time; a missing or null os_type is its own group (null)."""
+    from rivulet.operators.windows import window_end
+
+    parsed = ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True),
+                                 extra_fields=("os_type",))
+    timed = parsed.where("is_object AND event_time IS NOT NULL").select(
+        window_end(F.timestamp_millis("event_time"), interval).alias("window_end"),
+        F.lower(F.trim("os_type")).alias("os_type"),
+        "click_count",
+    )
+    return timed.groupBy("window_end", "os_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("click_count").cast("bigint").alias("clicks")
+    )
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 # Distinct messages of the log with their value as text.
-_MESSAGES_SQL = """
+MESSAGES_SQL = """
 messages AS (
     SELECT topic, "partition", "offset", "timestamp", value,
            CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
@@ -172,21 +209,21 @@ records AS (
 )
 """
 
-CLICK_RECORDS_SQL = "WITH " + _MESSAGES_SQL + """
+CLICK_RECORDS_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", "timestamp", uid, click_count FROM records
 """
 
-MALFORMED_CLICK_MESSAGES_SQL = "WITH " + _MESSAGES_SQL + """
+MALFORMED_CLICK_MESSAGES_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", "timestamp", v AS value FROM parsed WHERE NOT is_object
 """
 
-CLICKS_PER_USER_SQL = "WITH " + _MESSAGES_SQL + """
+CLICKS_PER_USER_SQL = "WITH " + MESSAGES_SQL + """
 SELECT make_timestamp((epoch_us("timestamp") // 5000000 + 1) * 5000000) AS batch_end,
        uid, CAST(sum(click_count) AS BIGINT) AS clicks
 FROM records GROUP BY ALL
 """
 
-CLICKS_PER_USER_EVENT_DAY_SQL = "WITH " + _MESSAGES_SQL + """,
+CLICKS_PER_USER_EVENT_DAY_SQL = "WITH " + MESSAGES_SQL + """,
 timed AS (
     SELECT uid, click_count, try_cast(json_extract_string(event_time_json, '$') AS BIGINT) AS et
     FROM records
@@ -197,7 +234,7 @@ SELECT make_timestamp((et * 1000 // 86400000000 + 1) * 86400000000) AS window_en
 FROM timed GROUP BY ALL
 """
 
-SLIDING_CLICKS_PER_USER_SQL = "WITH " + _MESSAGES_SQL + """,
+SLIDING_CLICKS_PER_USER_SQL = "WITH " + MESSAGES_SQL + """,
 ends AS (
     SELECT r.uid, r.click_count,
            (epoch_us(r."timestamp") // 10000000 + 1 + k.k) * 10000000 AS end_us
@@ -207,24 +244,24 @@ SELECT make_timestamp(end_us) AS window_end, uid, CAST(sum(click_count) AS BIGIN
 FROM ends GROUP BY ALL
 """
 
-CLICK_RUNNING_TOTAL_PER_USER_SQL = "WITH " + _MESSAGES_SQL + """
+CLICK_RUNNING_TOTAL_PER_USER_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", uid,
        CAST(sum(click_count) OVER (PARTITION BY uid ORDER BY "timestamp", topic, "partition", "offset"
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
 FROM records
 """
 
-EXPAND_CLICKS_SQL = "WITH " + _MESSAGES_SQL + """
+EXPAND_CLICKS_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", uid, CAST(n.click_no AS INTEGER) AS click_no
 FROM records, LATERAL (SELECT unnest(range(1, click_count + 1)) AS click_no) n
 WHERE click_count >= 1
 """
 
-SCALE_CLICKS_SQL = "WITH " + _MESSAGES_SQL + """
+SCALE_CLICKS_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", CAST(click_count AS BIGINT) * 3 AS scaled FROM records
 """
 
-OBSERVED_CLICK_SUM_SQL = "WITH " + _MESSAGES_SQL + """
+OBSERVED_CLICK_SUM_SQL = "WITH " + MESSAGES_SQL + """
 SELECT CAST(coalesce(sum(click_count), 0) AS BIGINT) AS total FROM records
 """
 
@@ -286,7 +323,7 @@ SELECT grid.group_id, grid.topic, grid."partition", pos.position, grid.end_offse
 FROM grid LEFT JOIN pos USING (group_id, topic, "partition")
 """
 
-PUBLISH_CLICK_TOTALS_SQL = "WITH " + _MESSAGES_SQL + """,
+PUBLISH_CLICK_TOTALS_SQL = "WITH " + MESSAGES_SQL + """,
 per_user AS (
     SELECT (epoch_us("timestamp") // 5000000 + 1) * 5000 AS batch_end_ms,
            uid, CAST(sum(click_count) AS BIGINT) AS clicks
@@ -297,3 +334,28 @@ SELECT 'click_totals' AS topic, uid AS key,
        CAST(NULL AS INTEGER) AS "partition"
 FROM per_user WHERE uid IS NOT NULL AND uid <> ''
 """
+
+QUARANTINE_SUMMARY_SQL = "WITH " + MESSAGES_SQL + """
+SELECT topic, "partition",
+       make_timestamp((epoch_us("timestamp") // 86400000000 + 1) * 86400000000) AS window_end,
+       CASE WHEN v IS NULL THEN 'tombstone'
+            WHEN NOT valid THEN 'broken'
+            WHEN ltrim(v) LIKE '[%' THEN 'array'
+            ELSE 'other_value' END AS fault,
+       count(*) AS messages
+FROM parsed WHERE NOT is_object GROUP BY ALL
+"""
+
+CLICK_TOTALS_PER_OS_SQL = "WITH " + MESSAGES_SQL + """,
+timed AS (
+    SELECT lower(trim(json_extract_string(ov, '$.os_type'))) AS os_type,
+           coalesce(try_cast(trunc(try_cast(trim(json_extract_string(ov, '$.click_count'))
+                    AS DECIMAL(38, 10))) AS INTEGER), 0) AS click_count,
+           try_cast(json_extract_string(ov, '$.event_time') AS BIGINT) AS et
+    FROM parsed
+    WHERE is_object AND json_type(json_extract(ov, '$.event_time')) IN ('BIGINT', 'UBIGINT')
+)
+SELECT make_timestamp((et * 1000 // 86400000000 + 1) * 86400000000) AS window_end, os_type,
+       count(*) AS messages, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM timed GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from rivulet.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.distinct_lines(read_table(spark, data_dir, "sentence_feed"))
+    return ops.distinct_lines(read_table(spark, data_dir, "sentence_feed", spread=True))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +56,13 @@ def word_running_total(spark: SparkSession, data_dir: str,
 
 def matching_line_count(spark: SparkSession, data_dir: str, needle: str = "Spark") -> DataFrame:
     """Number of lines holding ``needle`` (case-sensitive substring)."""
-    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed"), needle)
+    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed", spread=True), needle)
     return hits.agg(F.count_distinct("seq").alias("count"))
 
 
 def contains_filter(spark: SparkSession, data_dir: str, needle: str = "Spark") -> DataFrame:
     """The lines holding ``needle`` (case-sensitive substring), unchanged."""
-    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed"), needle)
+    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed", spread=True), needle)
     return ops.distinct_lines(hits).select("seq", "ts", "source", "line")
 
 
@@ -113,12 +113,12 @@ def append_suffix(spark: SparkSession, data_dir: str, suffix: str = " realtime")
 
 # --- DuckDB statements of the same results ---------------------------------
 
-_LINES_SQL = r"""
+LINES_SQL = r"""
 lines AS (
     SELECT * FROM sentence_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1
 )"""
 
-_TOKENS_SQL = _LINES_SQL + r""",
+TOKENS_SQL = LINES_SQL + r""",
 stripped AS (
     SELECT seq, ts, line, regexp_replace(line, '(,|，|[ \t\n\x0B\f\r])+$', '') AS s FROM lines
 ),
@@ -133,7 +133,7 @@ tokens AS (
     SELECT seq, ts, unnest(range(len(toks)))::INTEGER AS pos, unnest(toks) AS word FROM arr
 )"""
 
-_WS_TOKENS_SQL = _LINES_SQL + r""",
+WS_TOKENS_SQL = LINES_SQL + r""",
 stripped AS (
     SELECT seq, ts, line, regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') AS s FROM lines
 ),
@@ -148,16 +148,16 @@ tokens AS (
     SELECT seq, ts, unnest(range(len(toks)))::INTEGER AS pos, unnest(toks) AS word FROM arr
 )"""
 
-TOKENIZE_SQL = "WITH " + _TOKENS_SQL + "\nSELECT seq, pos, word FROM tokens"
+TOKENIZE_SQL = "WITH " + TOKENS_SQL + "\nSELECT seq, pos, word FROM tokens"
 
-TOKENIZE_WHITESPACE_SQL = "WITH " + _WS_TOKENS_SQL + "\nSELECT seq, pos, word FROM tokens"
+TOKENIZE_WHITESPACE_SQL = "WITH " + WS_TOKENS_SQL + "\nSELECT seq, pos, word FROM tokens"
 
-BATCH_WORD_COUNT_SQL = "WITH " + _TOKENS_SQL + """
+BATCH_WORD_COUNT_SQL = "WITH " + TOKENS_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 5000000 + 1) * 5000000) AS batch_end, word, count(*) AS count
 FROM tokens GROUP BY ALL
 """
 
-BATCH_WORD_SELF_JOIN_SQL = "WITH " + _TOKENS_SQL + """,
+BATCH_WORD_SELF_JOIN_SQL = "WITH " + TOKENS_SQL + """,
 c AS (
     SELECT make_timestamp((epoch_us(ts) // 5000000 + 1) * 5000000) AS batch_end, word,
            count(*) AS count
@@ -167,7 +167,7 @@ SELECT a.batch_end, a.word, a.count AS left_count, b.count AS right_count
 FROM c a JOIN c b ON a.batch_end = b.batch_end AND a.word = b.word
 """
 
-WORD_STATE_SNAPSHOT_SQL = "WITH " + _WS_TOKENS_SQL + """,
+WORD_STATE_SNAPSHOT_SQL = "WITH " + WS_TOKENS_SQL + """,
 per AS (
     SELECT (epoch_us(ts) // 5000000 + 1) * 5000000 AS b, word, count(*) AS n FROM tokens GROUP BY ALL
 ),
@@ -177,37 +177,37 @@ FROM batches JOIN per ON per.b <= batches.b
 GROUP BY ALL
 """
 
-WORD_RUNNING_TOTAL_SQL = "WITH " + _WS_TOKENS_SQL + """
+WORD_RUNNING_TOTAL_SQL = "WITH " + WS_TOKENS_SQL + """
 SELECT seq, pos, word,
        count(*) OVER (PARTITION BY word ORDER BY seq, pos
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
 FROM tokens
 """
 
-MATCHING_LINE_COUNT_SQL = "WITH " + _LINES_SQL + """
+MATCHING_LINE_COUNT_SQL = "WITH " + LINES_SQL + """
 SELECT count(*) AS count FROM lines WHERE contains(line, 'Spark')
 """
 
-CONTAINS_FILTER_SQL = "WITH " + _LINES_SQL + """
+CONTAINS_FILTER_SQL = "WITH " + LINES_SQL + """
 SELECT seq, ts, source, line FROM lines WHERE contains(line, 'Spark')
 """
 
-TUMBLING_BATCHES_SQL = "WITH " + _LINES_SQL + """
+TUMBLING_BATCHES_SQL = "WITH " + LINES_SQL + """
 SELECT seq, ts, line, make_timestamp((epoch_us(ts) // 5000000 + 1) * 5000000) AS batch_end
 FROM lines
 """
 
-SLIDING_ROWS_SQL = "WITH " + _LINES_SQL + """
+SLIDING_ROWS_SQL = "WITH " + LINES_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 1000000 + 1 + k) * 1000000) AS window_end, seq, line
 FROM lines, range(0, 3) r(k)
 """
 
-SLIDING_LINE_COUNT_SQL = "WITH " + _LINES_SQL + """
+SLIDING_LINE_COUNT_SQL = "WITH " + LINES_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 1000000 + 1 + k) * 1000000) AS window_end, count(*) AS count
 FROM lines, range(0, 3) r(k) GROUP BY ALL
 """
 
-SLIDING_LINE_COUNT_WITH_EMPTY_SQL = "WITH " + _LINES_SQL + """,
+SLIDING_LINE_COUNT_WITH_EMPTY_SQL = "WITH " + LINES_SQL + """,
 c AS (
     SELECT (epoch_us(ts) // 1000000 + 1 + k) * 1000000 AS e, count(*) AS n
     FROM lines, range(0, 3) r(k) GROUP BY ALL
@@ -219,18 +219,18 @@ SELECT make_timestamp(grid.e) AS window_end, CAST(coalesce(c.n, 0) AS BIGINT) AS
 FROM grid LEFT JOIN c USING (e)
 """
 
-SLIDING_TOKEN_CONCAT_SQL = "WITH " + _TOKENS_SQL + """
+SLIDING_TOKEN_CONCAT_SQL = "WITH " + TOKENS_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 1000000 + 1 + k) * 1000000) AS window_end,
        string_agg(word, '*' ORDER BY seq, pos) AS text
 FROM tokens, range(0, 3) r(k) GROUP BY ALL
 """
 
-SLIDING_WORD_COUNT_SQL = "WITH " + _TOKENS_SQL + """
+SLIDING_WORD_COUNT_SQL = "WITH " + TOKENS_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 10000000 + 1 + k) * 10000000) AS window_end, word,
        count(*) AS count
 FROM tokens, range(0, 6) r(k) GROUP BY ALL
 """
 
-APPEND_SUFFIX_SQL = "WITH " + _LINES_SQL + """
+APPEND_SUFFIX_SQL = "WITH " + LINES_SQL + """
 SELECT seq, line || ' realtime' AS value FROM lines
 """

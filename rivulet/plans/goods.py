@@ -36,7 +36,7 @@ def scored(records: DataFrame) -> DataFrame:
 
 def goods_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct goods line as an id and four numeric fields."""
-    return goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines")))
+    return goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines", spread=True)))
 
 
 def goods_attention_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def goods_attention_score_batch(spark: SparkSession, data_dir: str) -> DataFrame
 
 def malformed_goods_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be scored because a numeric field is missing or not a number."""
-    records = goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines")), True)
+    records = goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines", spread=True)), True)
     return records.where(unusable(records)).select("seq", "line")
 
 

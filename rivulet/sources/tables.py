@@ -35,9 +35,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one landed table.
+
+    With ``spread``, a scan that yields fewer partitions than the session's
+    default parallelism (a few large row groups) is spread round-robin over
+    that many partitions, so the parsing that follows uses every core. A large
+    table already scans in more partitions than that and is left as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rivulet.config import new_work_dir, to_interval_string
 from rivulet.operators.clicks import malformed_messages, parse_click_log
-from rivulet.operators.offsets import MESSAGE_KEY, group_positions, offset_ranges
+from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
 from rivulet.operators.windows import window_end
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, LEDGER_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
@@ -37,7 +37,8 @@ from rivulet.streaming.sinks import (
     read_batches,
     write_batch,
 )
-from rivulet.functions.records import int_to_cell_bytes
+from rivulet.functions.records import int_to_cell_bytes, message_text
+from rivulet.plans import clicks as click_plans
 
 TOTALS_SCHEMA = "batch_end timestamp, uid string, clicks bigint"
 
@@ -133,7 +134,7 @@ def cell_bytes_view(cells: DataFrame) -> DataFrame:
     return cells.withColumn("cell_bytes", int_to_cell_bytes("value"))
 
 
-def _run(spark: SparkSession, stream: DataFrame, sink: ClickBatchSink, job: str) -> None:
+def _run(stream: DataFrame, sink: ClickBatchSink) -> None:
     drain(stream, f"{sink.out_dir}/_checkpoint", sink)
 
 
@@ -143,7 +144,7 @@ def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Stream the log and keep one cell per user holding its latest batch total."""
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_cells")
     sink = ClickBatchSink(out_dir, interval, preview_rows=preview_rows)
-    _run(spark, parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink, "cells")
+    _run(parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink)
     return cells_view(window_totals(out_dir, spark))
 
 
@@ -159,7 +160,7 @@ def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_documents")
     sink = ClickBatchSink(out_dir, interval, group_id=group_id, ledger_dir=f"{out_dir}/ledger",
                           preview_rows=preview_rows)
-    _run(spark, parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink, "documents")
+    _run(parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink)
     return _writable(window_totals(out_dir, spark)).select("batch_end", "uid", "clicks")
 
 
@@ -185,14 +186,12 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     sink = ClickBatchSink(out_dir, interval, group_id=group, ledger_dir=f"{out_dir}/ledger",
                           batch_id_base=(base + 1) if base is not None else 0,
                           preview_rows=preview_rows)
-    _run(spark, parsed_click_stream(unread, dedupe), sink, "resume")
+    _run(parsed_click_stream(unread, dedupe), sink)
     return window_totals(out_dir, spark)
 
 
 def stored_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions after a run: the landed ledger plus the rows the run appended."""
-    from rivulet.operators.offsets import ledger_positions
-
     landed = read_table(spark, data_dir, "offset_ledger")
     appended = read_batches(spark, f"{out_dir}/ledger", LEDGER_SCHEMA + ", micro_batch bigint")
     return ledger_positions(landed.unionByName(appended.select(*landed.columns)))
@@ -202,8 +201,6 @@ def message_log_as_text(spark: SparkSession, data_dir: str, out_dir: str | None
                         dedupe: str = "exact") -> DataFrame:
     """Stream the topics, cast key and value to text and output topic and value
     through a SQL view, appended per micro-batch."""
-    from rivulet.functions.records import message_text
-
     out_dir = out_dir or new_work_dir(spark, "message_log_as_text")
     log = click_log_stream(spark, data_dir)
     if dedupe == "exact":
@@ -249,14 +246,8 @@ def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: s
 
 # --- DuckDB statements of the same results ---------------------------------
 
-def _clicks_sql():
-    from rivulet.plans import clicks as plans
-
-    return plans
-
-
 CLICK_TOTALS_TO_DOCUMENTS_SQL = (
-    "SELECT * FROM (" + _clicks_sql().CLICKS_PER_USER_SQL + ") WHERE uid IS NOT NULL AND uid <> ''"
+    "SELECT * FROM (" + click_plans.CLICKS_PER_USER_SQL + ") WHERE uid IS NOT NULL AND uid <> ''"
 )
 
 CLICK_TOTALS_TO_CELLS_SQL = """
@@ -265,7 +256,7 @@ SELECT uid AS row_key, 'stat' AS family, 'clickStat' AS qualifier,
 FROM (""" + CLICK_TOTALS_TO_DOCUMENTS_SQL + """) GROUP BY uid
 """
 
-RESUME_CLICK_TOTALS_SQL = "WITH " + _clicks_sql()._MESSAGES_SQL.replace(
+RESUME_CLICK_TOTALS_SQL = "WITH " + click_plans.MESSAGES_SQL.replace(
     "FROM click_log\n",
     """FROM click_log LEFT JOIN (
         SELECT topic, "partition", arg_max("offset", (batch_id, "offset")) AS position

@@ -16,6 +16,9 @@ from rivulet.operators import joins
 from rivulet.operators.feed import tokens
 from rivulet.sources.tables import FEED_SCHEMA, LINES_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
+from rivulet.plans import access as access_plans
+from rivulet.plans import feed as feed_plans
+from rivulet.plans import goods as goods_plans
 from rivulet.streaming.sinks import preview, read_batches, write_batch
 
 
@@ -37,12 +40,10 @@ def blacklist_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      dedupe: str = "exact", preview_rows: int = 20) -> DataFrame:
     """Stream the access log and drop the lines of users the deny list flags
     true; each micro-batch's passing lines are shown and written."""
-    from rivulet.plans.access import keyed_lines
-
     out_dir = out_dir or new_work_dir(spark, "blacklist_filter")
     lines = _distinct(feed_stream(spark, data_dir, "request_lines"), dedupe)
     deny = read_table(spark, data_dir, "deny_list")
-    passing = joins.blacklist_filter(keyed_lines(lines), deny).select("seq", "line")
+    passing = joins.blacklist_filter(access_plans.keyed_lines(lines), deny).select("seq", "line")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         preview(batch, preview_rows, f"micro-batch {batch_id}: passing lines")
@@ -58,18 +59,16 @@ def goods_attention_score(spark: SparkSession, data_dir: str, out_dir: str | Non
                           dedupe: str = "exact", preview_rows: int = 20) -> DataFrame:
     """Stream goods lines and score each one; lines with an unusable field get a
     null score and are also set aside in a quarantine folder."""
-    from rivulet.plans.goods import goods_record_rows, scored, unusable
-
     out_dir = out_dir or new_work_dir(spark, "goods_attention_score")
     lines = _distinct(feed_stream(spark, data_dir, "goods_lines"), dedupe)
-    records = goods_record_rows(lines, keep_line=True)
+    records = goods_plans.goods_record_rows(lines, keep_line=True)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(batch.where(unusable(batch)).select("seq", "line"),
+            write_batch(batch.where(goods_plans.unusable(batch)).select("seq", "line"),
                         f"{out_dir}/unusable", batch_id)
-            scores = scored(batch)
+            scores = goods_plans.scored(batch)
             preview(scores, preview_rows, f"micro-batch {batch_id}: scores")
             write_batch(scores, f"{out_dir}/scores", batch_id)
         finally:
@@ -162,20 +161,112 @@ GROUP BY source
 
 # --- DuckDB statements of the same results ---------------------------------
 
-def _plans():
-    from rivulet.plans import access, feed, goods
-
-    return access, feed, goods
+BLACKLIST_FILTER_SQL = access_plans.BLACKLIST_FILTER_SQL
 
+GOODS_ATTENTION_SCORE_SQL = goods_plans.GOODS_ATTENTION_SCORE_SQL
 
-BLACKLIST_FILTER_SQL = _plans()[0].BLACKLIST_FILTER_SQL
-
-GOODS_ATTENTION_SCORE_SQL = _plans()[2].GOODS_ATTENTION_SCORE_SQL
-
-RUNNING_WORD_COUNT_SQL = "WITH " + _plans()[1]._TOKENS_SQL + """
+RUNNING_WORD_COUNT_SQL = "WITH " + feed_plans.TOKENS_SQL + """
 SELECT word AS value, count(*) AS count FROM tokens GROUP BY word
 """
 
-RESTARTABLE_WORD_TOTALS_SQL = "WITH " + _plans()[1]._WS_TOKENS_SQL + """
+RESTARTABLE_WORD_TOTALS_SQL = "WITH " + feed_plans.WS_TOKENS_SQL + """
 SELECT word, count(*) AS total FROM tokens GROUP BY word
 """
+
+
+def batch_word_self_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                dedupe: str = "exact") -> DataFrame:
+    """Per micro-batch, the word counts joined with themselves on the word; words
+    never match across micro-batches. Rows carry the micro-batch id."""
+    from rivulet.operators.joins import batch_self_join
+
+    out_dir = out_dir or new_work_dir(spark, "batch_word_self_join_stream")
+    words = tokens(_distinct(feed_stream(spark, data_dir), dedupe), "comma_or_space", keep=())
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count")).withColumn(
+            "micro_batch", F.lit(batch_id).cast("bigint")
+        )
+        write_batch(batch_self_join(counts, "micro_batch", "word", "count"), f"{out_dir}/joined", batch_id)
+
+    drain(words, f"{out_dir}/_checkpoint", handler)
+    return spark.read.schema(
+        "micro_batch bigint, word string, left_count bigint, right_count bigint"
+    ).parquet(f"{out_dir}/joined/*")
+
+
+def _running_totals_per_word(key, frames, state):
+    """Running totals of one word's occurrences in this micro-batch, continuing
+    from the total kept in state; occurrences are taken in (seq, pos) order."""
+    import numpy as np
+    import pandas as pd
+
+    start = state.get[0] if state.exists else 0
+    batch = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+    totals = start + np.arange(1, len(batch) + 1, dtype="int64")
+    if len(totals):
+        state.update((int(totals[-1]),))
+    yield pd.DataFrame({
+        "seq": batch["seq"].to_numpy(), "pos": batch["pos"].to_numpy(),
+        "word": key[0], "total": totals,
+    })
+
+
+def word_running_total_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              dedupe: str = "exact", max_files_per_trigger: int | None = None,
+                              source_dir: str | None = None) -> DataFrame:
+    """Stream the feed and emit one row per word occurrence with the word's total
+    so far, keeping each word's total in state across micro-batches.
+
+    State holds one number per word. Within a micro-batch a word's occurrences
+    are ordered by ``(seq, pos)``; across micro-batches, in arrival order.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out_dir = out_dir or new_work_dir(spark, "word_running_total_stream")
+    if source_dir is None:
+        lines = feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    else:
+        lines = spark.readStream.schema(FEED_SCHEMA).parquet(source_dir)
+    toks = tokens(_distinct(lines, dedupe), "whitespace", keep=("seq",))
+    totals = toks.groupBy("word").applyInPandasWithState(
+        _running_totals_per_word,
+        outputStructType="seq long, pos int, word string, total long",
+        stateStructType="total long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/totals", batch_id)
+
+    drain(totals, f"{out_dir}/_checkpoint", handler)
+    return read_batches(
+        spark, f"{out_dir}/totals", "seq bigint, pos int, word string, total bigint, batch_id bigint"
+    ).select("seq", "pos", "word", "total")
+
+
+def word_state_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               dedupe: str = "exact", source_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed and, after every micro-batch, emit every word seen so far
+    with its total (complete mode); each emission is kept under its micro-batch
+    id: ``micro_batch, word, total``."""
+    out_dir = out_dir or new_work_dir(spark, "word_state_snapshot_stream")
+    if source_dir is None:
+        lines = feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    else:
+        lines = spark.readStream.schema(FEED_SCHEMA).parquet(source_dir)
+    totals = (
+        tokens(_distinct(lines, dedupe), "whitespace", keep=())
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("total"))
+    )
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/snapshots", batch_id, part_name="micro_batch")
+
+    drain(totals, f"{out_dir}/_checkpoint", handler, output_mode="complete")
+    return spark.read.schema("word string, total bigint, micro_batch bigint").parquet(
+        f"{out_dir}/snapshots"
+    ).select("micro_batch", "word", "total")

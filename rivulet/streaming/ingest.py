@@ -110,7 +110,7 @@ def replay_safe_click_ingest(spark: SparkSession, data_dir: str, cap: int = 5000
     with the same ``out_dir`` resumes after the last committed batch.
     """
     out_dir = out_dir or new_work_dir(spark, "replay_safe_click_ingest")
-    drain_capped(spark, read_table(spark, data_dir, "click_log"), out_dir, cap,
+    drain_capped(spark, read_table(spark, data_dir, "click_log", spread=True), out_dir, cap,
                  stop_after=stop_after, preview_rows=preview_rows)
     return read_ranges(spark, out_dir)
 

@@ -70,3 +70,18 @@ def stop(query: StreamingQuery) -> None:
     """Stop a query. A micro-batch cut short is not committed; it runs again on
     restart, where the per-batch sinks overwrite its partial output."""
     query.stop()
+
+
+def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append",
+               rows: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Print each micro-batch's first ``rows`` rows (append, update or complete mode)."""
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("numRows", rows)
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -31,3 +31,13 @@ CASES = [
 def test_job_matches_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (clicks.quarantine_summary, clicks.QUARANTINE_SUMMARY_SQL),
+    (clicks.click_totals_per_os, clicks.CLICK_TOTALS_PER_OS_SQL),
+], ids=["quarantine_summary", "click_totals_per_os"])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_summaries_match_sql(spark, request, tables, job, sql):
+    data_dir = request.getfixturevalue(tables)
+    assert_same(job(spark, data_dir), data_dir, sql)

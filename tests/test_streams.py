@@ -59,3 +59,50 @@ def test_capped_ingest_resumes_after_the_last_committed_batch(spark, sf001):
         (r.topic, r.partition, r["count"]) for r in distinct
     }
     assert max(r.biggest for r in per_partition) <= 500
+
+
+def test_streamed_running_totals_equal_the_batch_form(spark, sf0001):
+    from rivulet.plans import feed
+
+    streamed = sfeed.word_running_total_stream(spark, sf0001)
+    batch = feed.word_running_total(spark, sf0001)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_streamed_running_totals_continue_across_micro_batches(spark, tmp_path):
+    import datetime as dt
+
+    source = str(tmp_path / "feed")
+    out_dir = str(tmp_path / "job")
+    schema = "seq bigint, ts timestamp, source string, line string"
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    parts = [[(0, t0, "s", "a a b")], [(1, t0, "s", "a")], [(2, t0, "s", "b a")]]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/part{i}")
+        out = sfeed.word_running_total_stream(spark, "", out_dir=out_dir, source_dir=f"{source}/*")
+    got = sorted((r.seq, r.pos, r.word, r.total) for r in out.collect())
+    assert got == [(0, 0, "a", 1), (0, 1, "a", 2), (0, 2, "b", 1), (1, 0, "a", 3), (2, 0, "b", 2), (2, 1, "a", 4)]
+
+
+def test_streamed_self_join_matches_within_micro_batches(spark, sf0001):
+    joined = sfeed.batch_word_self_join_stream(spark, sf0001)
+    rows = joined.collect()
+    assert rows and all(r.left_count == r.right_count for r in rows)
+    assert len({(r.micro_batch, r.word) for r in rows}) == len(rows)
+
+
+def test_streamed_snapshots_emit_every_word_seen_so_far(spark, tmp_path):
+    import datetime as dt
+
+    source = str(tmp_path / "feed")
+    out_dir = str(tmp_path / "job")
+    schema = "seq bigint, ts timestamp, source string, line string"
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    parts = [[(0, t0, "s", "a a b")], [(1, t0, "s", "a")], [(2, t0, "s", "c")]]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/part{i}")
+        out = sfeed.word_state_snapshot_stream(spark, "", out_dir=out_dir, source_dir=f"{source}/*")
+    snaps: dict[int, dict[str, int]] = {}
+    for r in out.collect():
+        snaps.setdefault(r.micro_batch, {})[r.word] = r.total
+    assert [snaps[k] for k in sorted(snaps)] == [{"a": 2, "b": 1}, {"a": 3, "b": 1}, {"a": 3, "b": 1, "c": 1}]
