@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import field
 
-# Fields of a click message, all read as text so that every JSON type survives
-# parsing and is converted by the rules below.
-CLICK_JSON_FIELDS = "uid string, click_count string, event_time string"
+# Fields of a click message. uid and click_count are read as text so that every
+# JSON type survives parsing and is converted by the rules below; event_time
+# must be a JSON integer, anything else (a string, a decimal) reads as null.
+CLICK_JSON_FIELDS = "uid string, click_count string, event_time bigint"
 
 # A plain decimal or exponent number with optional surrounding blanks.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -49,8 +50,8 @@ def click_count_value(raw: Column | str) -> Column:
 
 
 def epoch_millis_value(raw: Column | str) -> Column:
-    """Epoch milliseconds from JSON text; null unless it is an integer."""
-    return _col(raw).try_cast("bigint")
+    """Epoch milliseconds, from a field parsed as a JSON integer (null otherwise)."""
+    return _col(raw).cast("bigint")
 
 
 def number_or_null(text: Column) -> Column:
