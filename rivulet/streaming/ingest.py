@@ -21,6 +21,8 @@ per-partition cap and makes the batches checkable.
 from __future__ import annotations
 
 import datetime as dt
+import signal
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +54,14 @@ def last_committed(spark: SparkSession, ledger_dir: str) -> int:
 
 def drain_capped(spark: SparkSession, log: DataFrame, out_dir: str, cap: int = 5000,
                  group_id: str = "capped_ingest", interval="5 seconds",
-                 stop_after: int | None = None, preview_rows: int = 10) -> int:
+                 stop_after: int | None = None, preview_rows: int = 10,
+                 stop_event: threading.Event | None = None) -> int:
     """Process the log in capped batches, committing each after its outputs.
 
-    Returns the number of batches processed by this call.
+    The drain stops after ``stop_after`` batches, or once ``stop_event`` is set
+    (for example from a SIGTERM handler, see :func:`stop_on_signal`); either
+    way the batch in progress is finished and committed first. Returns the
+    number of batches processed by this call.
     """
     plan_dir, ledger_dir = f"{out_dir}/plan", f"{out_dir}/ledger"
     if not path_exists(spark, f"{plan_dir}/_SUCCESS"):
@@ -67,8 +73,8 @@ def drain_capped(spark: SparkSession, log: DataFrame, out_dir: str, cap: int = 5
     done = 0
     for batch_no in range(last_committed(spark, ledger_dir) + 1, int(last) + 1):
         batch = plan.where(F.col("batch_no") == F.lit(batch_no)).persist()
+        ranges = offset_ranges(batch, []).persist()
         try:
-            ranges = offset_ranges(batch, [])
             write_batch(ranges, f"{out_dir}/ranges", batch_no, part_name="batch_no")
             totals = clicks_per_user(click_records(batch), interval)
             write_batch(totals, f"{out_dir}/totals", batch_no, part_name="batch_no")
@@ -81,13 +87,24 @@ def drain_capped(spark: SparkSession, log: DataFrame, out_dir: str, cap: int = 5
             )
             write_batch(commit, ledger_dir, batch_no, part_name="batch_no")
         finally:
+            ranges.unpersist()
             batch.unpersist()
         done += 1
         if stop_after is not None and done >= stop_after:
             break
+        if stop_event is not None and stop_event.is_set():
+            break
     return done
 
 
+def stop_on_signal(signum: int = signal.SIGTERM) -> threading.Event:
+    """An event set when the process receives ``signum``; pass it to
+    :func:`drain_capped` to finish the current batch and stop on shutdown."""
+    event = threading.Event()
+    signal.signal(signum, lambda *_: event.set())
+    return event
+
+
 def read_ranges(spark: SparkSession, out_dir: str) -> DataFrame:
     """``batch_no, topic, partition, from_offset, until_offset, records`` of the
     committed batches."""

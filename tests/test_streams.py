@@ -106,3 +106,17 @@ def test_streamed_snapshots_emit_every_word_seen_so_far(spark, tmp_path):
     for r in out.collect():
         snaps.setdefault(r.micro_batch, {})[r.word] = r.total
     assert [snaps[k] for k in sorted(snaps)] == [{"a": 2, "b": 1}, {"a": 3, "b": 1}, {"a": 3, "b": 1, "c": 1}]
+
+
+def test_capped_ingest_stops_after_the_current_batch_on_request(spark, sf0001):
+    import threading
+
+    from rivulet.streaming import ingest
+
+    stop = threading.Event()
+    stop.set()
+    out_dir = new_work_dir(spark, "test_capped_stop")
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    assert ingest.drain_capped(spark, log, out_dir, cap=20, preview_rows=0, stop_event=stop) == 1
+    assert ingest.last_committed(spark, f"{out_dir}/ledger") == 0
+    assert ingest.drain_capped(spark, log, out_dir, cap=20, preview_rows=0) >= 1
