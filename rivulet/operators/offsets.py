@@ -11,6 +11,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.config import cut_lineage
 from rivulet.operators.joins import bounded_broadcast
 from rivulet.operators.prefix import row_number_within
 
@@ -89,21 +90,27 @@ def _group_ids(ledger: DataFrame):
     return F.array(*[F.lit(r[0]) for r in rows]).cast("array<string>")
 
 
-def consumer_lag(messages: DataFrame, ledger: DataFrame,
+def consumer_lag(keys: DataFrame, ledger: DataFrame,
                  bucket_span: int = OFFSET_BUCKET_SPAN) -> DataFrame:
     """Per consumer group and log partition: position, end offset and lag (the
     number of distinct messages at or after the position; all of them when the
     group never committed the partition).
 
+    ``keys`` holds ``topic, partition, offset`` of the log, copies allowed.
     Exact without copying the log per group: distinct offsets are counted per
-    offset bucket once; a group's lag is the count of the buckets wholly after
-    its position plus the messages of the one bucket its position falls in.
+    offset bucket once (a small table, written once and reused); a group's lag
+    adds the counts of the buckets wholly after its position to the distinct
+    messages of the one bucket its position falls in, which are picked out of
+    the log before they are de-duplicated.
     """
-    msgs = messages.select("topic", "partition", "offset").withColumn(
-        "_bucket", F.floor(F.col("offset") / F.lit(bucket_span)).cast("bigint")
-    )
-    per_bucket = msgs.groupBy("topic", "partition", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_max")
+    def bucket_of(c):
+        return F.floor(F.col(c) / F.lit(bucket_span)).cast("bigint")
+
+    per_bucket = cut_lineage(
+        keys.select("topic", "partition", "offset").distinct()
+        .groupBy("topic", "partition", bucket_of("offset").alias("_bucket"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_max")),
+        "consumer_lag_buckets",
     )
     per_partition = per_bucket.groupBy("topic", "partition").agg(
         F.sum("_n").alias("_total"), (F.max("_max") + F.lit(1)).alias("end_offset")
@@ -112,7 +119,7 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame,
 
     positions = ledger_positions(ledger).select(
         "group_id", "topic", "partition", F.col("offset").alias("position")
-    ).withColumn("_pbucket", F.floor(F.col("position") / F.lit(bucket_span)).cast("bigint"))
+    ).withColumn("_pbucket", bucket_of("position"))
     pos_small = bounded_broadcast(positions)
 
     later_buckets = (
@@ -121,15 +128,14 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame,
         .groupBy("group_id", "topic", "partition")
         .agg(F.sum("_n").alias("_later"))
     )
+    in_position_bucket = keys.select(
+        "topic", "partition", "offset", bucket_of("offset").alias("_pbucket")
+    ).join(pos_small, ["topic", "partition", "_pbucket"])
     same_bucket = (
-        msgs.join(
-            pos_small,
-            (msgs["topic"] == pos_small["topic"])
-            & (msgs["partition"] == pos_small["partition"])
-            & (msgs["_bucket"] == pos_small["_pbucket"]),
-        )
-        .where(F.col("offset") >= F.col("position"))
-        .groupBy("group_id", msgs["topic"], msgs["partition"])
+        in_position_bucket.where(F.col("offset") >= F.col("position"))
+        .select("group_id", "topic", "partition", "offset")
+        .distinct()
+        .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("_within"))
     )
     return (

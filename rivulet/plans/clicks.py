@@ -128,7 +128,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group's position is behind the end of each partition."""
     keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset")
-    return offs.consumer_lag(keys.distinct(), read_table(spark, data_dir, "offset_ledger"))
+    return offs.consumer_lag(keys, read_table(spark, data_dir, "offset_ledger"))
 
 
 def publish_click_totals(spark: SparkSession, data_dir: str, topic: str = "click_totals",

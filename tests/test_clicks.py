@@ -41,3 +41,22 @@ def test_job_matches_sql(spark, request, tables, job, sql):
 def test_summaries_match_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_lag_does_not_depend_on_bucket_width(spark, sf001):
+    from rivulet.operators.offsets import consumer_lag
+
+    keys = spark.read.parquet(f"{sf001}/click_log.parquet").select("topic", "partition", "offset")
+    ledger = spark.read.parquet(f"{sf001}/offset_ledger.parquet")
+    wide = sorted(consumer_lag(keys, ledger, bucket_span=10**12).collect())
+    narrow = sorted(consumer_lag(keys, ledger, bucket_span=97).collect())
+    assert wide == narrow
+
+
+def test_capped_batches_do_not_depend_on_bucket_width(spark, sf001):
+    from rivulet.operators.offsets import capped_batches
+
+    keys = spark.read.parquet(f"{sf001}/click_log.parquet").select("topic", "partition", "offset").distinct()
+    wide = sorted(capped_batches(keys, 300, bucket_span=10**12).collect())
+    narrow = sorted(capped_batches(keys, 300, bucket_span=101).collect())
+    assert wide == narrow
