@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.config import cut_lineage
 from rivulet.operators import feed as ops
 from rivulet.operators.joins import batch_self_join
 from rivulet.operators.windows import assign_sliding, fill_empty_windows, sliding_sum, window_end
@@ -37,8 +38,12 @@ def batch_word_count(spark: SparkSession, data_dir: str, interval="5 seconds") -
 
 
 def batch_word_self_join(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
-    """Each batch's word counts joined with themselves within the batch."""
-    counts = batch_word_count(spark, data_dir, interval)
+    """Each batch's word counts joined with themselves within the batch.
+
+    The counts are written once and both sides of the join read them, so the
+    feed is scanned, de-duplicated and tokenized a single time.
+    """
+    counts = cut_lineage(batch_word_count(spark, data_dir, interval), "batch_word_counts")
     return batch_self_join(counts, "batch_end", "word", "count")
 
 
