@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.config import to_micros
+from rivulet.config import cut_lineage, to_micros
 
 
 def _col(c: Column | str) -> Column:
@@ -95,10 +95,12 @@ def fill_empty_windows(counts: DataFrame, slide, end_col: str = "window_end",
                        value_col: str = "count") -> DataFrame:
     """Add a zero row for every window end between the first and the last one.
 
-    Only the two bounds reach the driver; the grid of ends is a distributed
-    ``range`` left-joined to the counts. For bounded data.
+    The counts are written once (they are read for the bounds and for the
+    join). Only the two bounds reach the driver; the grid of ends is a
+    distributed ``range`` left-joined to the counts. For bounded data.
     """
     spark = counts.sparkSession
+    counts = cut_lineage(counts, "window_counts")
     slide_us = to_micros(slide)
     lo, hi = counts.agg(
         F.min(F.unix_micros(end_col)), F.max(F.unix_micros(end_col))
