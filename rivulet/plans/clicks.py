@@ -181,6 +181,31 @@ def click_totals_per_os(spark: SparkSession, data_dir: str, interval="1 day") ->
     )
 
 
+def late_message_report(spark: SparkSession, data_dir: str, delay="10 minutes",
+                        interval="1 day") -> DataFrame:
+    """Per topic and window of log time, how many parsed messages carry an event
+    time more than ``delay`` behind their log time (``late``), more than
+    ``delay`` ahead of it (``early``), within it (``on_time``), or none
+    (``no_event_time``); for sizing watermarks."""
+    from rivulet.config import to_micros
+    from rivulet.operators.windows import window_end
+
+    records = ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True)).where("is_object")
+    lag_us = F.unix_micros("timestamp") - F.col("event_time") * F.lit(1000)
+    bound = F.lit(to_micros(delay))
+    has_time = F.col("event_time").isNotNull()
+
+    def flag(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return records.groupBy(window_end("timestamp", interval).alias("window_end"), "topic").agg(
+        flag(has_time & (lag_us > bound)).alias("late"),
+        flag(has_time & (lag_us < -bound)).alias("early"),
+        flag(has_time & (F.abs(lag_us) <= bound)).alias("on_time"),
+        flag(~has_time).alias("no_event_time"),
+    )
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 # Distinct messages of the log with their value as text.
@@ -359,3 +384,19 @@ SELECT make_timestamp((et * 1000 // 86400000000 + 1) * 86400000000) AS window_en
        count(*) AS messages, CAST(sum(click_count) AS BIGINT) AS clicks
 FROM timed GROUP BY ALL
 """
+
+LATE_MESSAGE_REPORT_SQL = "WITH " + MESSAGES_SQL + """,
+timed AS (
+    SELECT "timestamp", topic,
+           CASE WHEN json_type(json_extract(ov, '$.event_time')) IN ('BIGINT', 'UBIGINT')
+                THEN epoch_us("timestamp") - CAST(json_extract_string(ov, '$.event_time') AS BIGINT) * 1000
+           END AS lag_us
+    FROM parsed WHERE is_object
+)
+SELECT make_timestamp((epoch_us("timestamp") // 86400000000 + 1) * 86400000000) AS window_end, topic,
+       CAST(sum(CASE WHEN lag_us > 600000000 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       CAST(sum(CASE WHEN lag_us < -600000000 THEN 1 ELSE 0 END) AS BIGINT) AS early,
+       CAST(sum(CASE WHEN abs(lag_us) <= 600000000 THEN 1 ELSE 0 END) AS BIGINT) AS on_time,
+       CAST(sum(CASE WHEN lag_us IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS no_event_time
+FROM timed GROUP BY ALL
+"""

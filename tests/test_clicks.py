@@ -36,7 +36,8 @@ def test_job_matches_sql(spark, request, tables, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (clicks.quarantine_summary, clicks.QUARANTINE_SUMMARY_SQL),
     (clicks.click_totals_per_os, clicks.CLICK_TOTALS_PER_OS_SQL),
-], ids=["quarantine_summary", "click_totals_per_os"])
+    (clicks.late_message_report, clicks.LATE_MESSAGE_REPORT_SQL),
+], ids=["quarantine_summary", "click_totals_per_os", "late_message_report"])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_summaries_match_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
