@@ -9,7 +9,7 @@ after de-duplicating gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import (
@@ -133,3 +133,34 @@ def click_total_records(per_user: DataFrame, topic: str = "click_totals",
         F.lit(topic).alias("topic"), F.col("uid").alias("key"), value.alias("value"),
         partition.alias("partition"),
     )
+
+
+def sessions_per_user(records: DataFrame, gap="30 minutes") -> DataFrame:
+    """Clicks per user and session of log time: a session ends once a user is
+    silent for ``gap``; it spans ``[first message, last message + gap)``.
+
+    Messages are first compacted per user into buckets ``gap`` wide (first and
+    last time, message and click counts, with map-side partial aggregation).
+    Two neighbouring messages in one bucket are less than ``gap`` apart, so a
+    session can only break between buckets, and the sessions are found on the
+    compacted rows: a user contributes at most one row per ``gap`` of time,
+    however many messages it sends.
+    """
+    from rivulet.config import to_micros
+
+    gap_us = to_micros(gap)
+    us = F.unix_micros("timestamp")
+    compact = records.groupBy("uid", F.floor(us / F.lit(gap_us)).cast("bigint").alias("_bucket")).agg(
+        F.min(us).alias("_first"), F.max(us).alias("_last"),
+        F.count(F.lit(1)).alias("_messages"), F.sum("click_count").cast("bigint").alias("_clicks"),
+    )
+    by_user = Window.partitionBy("uid").orderBy("_bucket")
+    starts = compact.withColumn(
+        "_new", F.when(F.col("_first") - F.lag("_last").over(by_user) < F.lit(gap_us), 0).otherwise(1)
+    ).withColumn("_session", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.groupBy("uid", "_session").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"),
+        F.timestamp_micros(F.max("_last") + F.lit(gap_us)).alias("session_end"),
+        F.sum("_messages").cast("bigint").alias("messages"),
+        F.sum("_clicks").cast("bigint").alias("clicks"),
+    ).drop("_session")

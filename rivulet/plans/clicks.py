@@ -206,6 +206,11 @@ def late_message_report(spark: SparkSession, data_dir: str, delay="10 minutes",
     )
 
 
+def session_clicks_per_user(spark: SparkSession, data_dir: str, gap="30 minutes") -> DataFrame:
+    """Clicks per user and session of log time separated by ``gap`` of silence."""
+    return ops.sessions_per_user(click_records(spark, data_dir), gap)
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 # Distinct messages of the log with their value as text.
@@ -400,3 +405,22 @@ SELECT make_timestamp((epoch_us("timestamp") // 86400000000 + 1) * 86400000000)
        CAST(sum(CASE WHEN lag_us IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS no_event_time
 FROM timed GROUP BY ALL
 """
+
+SESSION_CLICKS_PER_USER_SQL = "WITH " + MESSAGES_SQL + """,
+flagged AS (
+    SELECT uid, "timestamp", topic, "partition", "offset", click_count,
+           CASE WHEN epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) < 1800000000
+                THEN 0 ELSE 1 END AS new_session
+    FROM records
+    WINDOW w AS (PARTITION BY uid ORDER BY "timestamp", topic, "partition", "offset")
+),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY uid ORDER BY "timestamp", topic, "partition", "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM flagged
+)
+SELECT uid, min("timestamp") AS session_start,
+       make_timestamp(epoch_us(max("timestamp")) + 1800000000) AS session_end,
+       count(*) AS messages, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM numbered GROUP BY uid, session
+"""

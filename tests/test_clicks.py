@@ -37,7 +37,8 @@ def test_job_matches_sql(spark, request, tables, job, sql):
     (clicks.quarantine_summary, clicks.QUARANTINE_SUMMARY_SQL),
     (clicks.click_totals_per_os, clicks.CLICK_TOTALS_PER_OS_SQL),
     (clicks.late_message_report, clicks.LATE_MESSAGE_REPORT_SQL),
-], ids=["quarantine_summary", "click_totals_per_os", "late_message_report"])
+    (clicks.session_clicks_per_user, clicks.SESSION_CLICKS_PER_USER_SQL),
+], ids=["quarantine_summary", "click_totals_per_os", "late_message_report", "session_clicks_per_user"])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_summaries_match_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
@@ -61,3 +62,16 @@ def test_capped_batches_do_not_depend_on_bucket_width(spark, sf001):
     wide = sorted(capped_batches(keys, 300, bucket_span=10**12).collect())
     narrow = sorted(capped_batches(keys, 300, bucket_span=101).collect())
     assert wide == narrow
+
+
+def test_sessions_break_only_at_a_full_gap(spark):
+    import datetime as dt
+
+    from rivulet.operators.clicks import sessions_per_user
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up clicks of one user: 0 s, 59 s, 118 s (each < 60 s apart), then 178 s (exactly 60 s later).
+    rows = [("u", t0 + dt.timedelta(seconds=s), 1) for s in (0, 59, 118, 178)] + [(None, t0, 2)]
+    records = spark.createDataFrame(rows, "uid string, timestamp timestamp, click_count int")
+    got = sorted((r.uid or "", r.messages, r.clicks) for r in sessions_per_user(records, 60).collect())
+    assert got == [("", 1, 2), ("u", 1, 1), ("u", 3, 3)]
