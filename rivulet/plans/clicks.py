@@ -74,14 +74,14 @@ def scale_clicks(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFra
     return ops.scale_clicks(click_records(spark, data_dir), factor)
 
 
-def observed_click_sum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def observed_click_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the parsed messages and total their clicks in the same pass.
 
     The total is gathered by an ``Observation`` on the write itself, so the
     data is read once; observed metrics come from the tasks of the finished
     job, so a retried task is not counted twice.
     """
-    out_dir = out_dir or new_work_dir(spark, "observed_click_sum")
+    out_dir = new_work_dir(spark, "observed_click_sum")
     observation = Observation("click_sum")
     records = click_records(spark, data_dir).observe(
         observation, F.coalesce(F.sum("click_count"), F.lit(0)).cast("bigint").alias("total")
@@ -132,7 +132,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_click_totals(spark: SparkSession, data_dir: str, topic: str = "click_totals",
-                         partitions: int | None = None, out_dir: str | None = None) -> DataFrame:
+                         partitions: int | None = None, servers: str | None = None) -> DataFrame:
     """Publish per-user batch totals as key/value records and return what was published.
 
     Without a broker the records land in a Parquet stand-in of the topic; the
@@ -141,8 +141,7 @@ def publish_click_totals(spark: SparkSession, data_dir: str, topic: str = "click
     from rivulet.streaming.sinks import write_topic_records
 
     records = ops.click_total_records(clicks_per_user(spark, data_dir), topic, partitions)
-    out_dir = out_dir or new_work_dir(spark, "publish_click_totals")
-    return write_topic_records(records, out_dir)
+    return write_topic_records(records, new_work_dir(spark, "publish_click_totals"), servers)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, interval="1 day") -> DataFrame:

@@ -90,6 +90,7 @@ class ClickBatchSink:
                 .agg(F.sum("click_count").cast("bigint").alias("clicks"))
             )
             write_batch(totals, f"{self.out_dir}/totals", batch_id)
+            preview(totals, self.preview_rows, f"micro-batch {batch_id}: clicks per user")
             ranges = offset_ranges(parsed, [])
             write_batch(ranges, f"{self.out_dir}/offset_ranges", batch_id)
             preview(ranges.orderBy("topic", "partition"), self.preview_rows,

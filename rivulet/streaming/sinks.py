@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import int_to_cell_bytes
-
+# Column family and qualifier of the cell that holds a user's click total.
 CELL_FAMILY = "stat"
 CELL_QUALIFIER = "clickStat"
 
@@ -51,43 +50,17 @@ def preview_table(df: DataFrame, n: int = 20) -> None:
 
 
 def write_topic_records(records: DataFrame, out_dir: str, servers: str | None = None) -> DataFrame:
-    """Publish ``topic, key, value[, partition]`` records.
+    """Publish ``topic, key, value[, partition]`` records and return them as published.
 
-    With ``servers`` they go to Kafka; otherwise to a Parquet stand-in of the
-    topic at ``out_dir``, which is read back and returned.
+    The records land at ``out_dir`` (a Parquet copy of the topic, read back and
+    returned); with ``servers`` that copy is then sent to Kafka, so the topic
+    receives exactly the rows that were kept.
     """
-    if servers is not None:
-        cols = [c for c in ("topic", "key", "value", "partition") if c in records.columns]
-        (records.select(*cols).where(F.lit(True))
-         .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
     records.write.mode("overwrite").parquet(out_dir)
-    return records.sparkSession.read.parquet(out_dir)
-
-
-def cell_rows(per_user: DataFrame, batch_id_col: str = "batch_id") -> DataFrame:
-    """Cells ``(row_key, family, qualifier, value, cell_bytes)`` for per-user totals."""
-    return per_user.select(
-        F.col("uid").alias("row_key"),
-        F.lit(CELL_FAMILY).alias("family"),
-        F.lit(CELL_QUALIFIER).alias("qualifier"),
-        F.col("clicks").cast("bigint").alias("value"),
-        int_to_cell_bytes("clicks").alias("cell_bytes"),
-        "batch_end",
-        F.col(batch_id_col).alias("batch_id") if batch_id_col in per_user.columns else F.lit(None).cast("bigint").alias("batch_id"),
-    )
-
-
-def current_cells(cells: DataFrame) -> DataFrame:
-    """The store's current view: per cell the value of the latest write.
-
-    Writes are ordered by the window they total (``batch_end``), then by the
-    micro-batch that wrote them; a later write replaces the value, it never
-    adds to it.
-    """
-    latest = F.max_by(F.struct("value", "batch_end"), F.struct("batch_end", "batch_id"))
-    return (
-        cells.groupBy("row_key", "family", "qualifier")
-        .agg(latest.alias("_v"))
-        .select("row_key", "family", "qualifier", F.col("_v.value").alias("value"),
-                F.col("_v.batch_end").alias("batch_end"))
-    )
+    published = records.sparkSession.read.parquet(out_dir)
+    if servers is not None:
+        cols = [c for c in ("topic", "key", "value", "partition") if c in published.columns]
+        if "partition" in cols and published.where(F.col("partition").isNotNull()).limit(1).count() == 0:
+            cols.remove("partition")  # no chosen partitions: the producer picks by key
+        published.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    return published
