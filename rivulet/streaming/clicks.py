@@ -141,17 +141,19 @@ def _run(stream: DataFrame, sink: ClickBatchSink) -> None:
 
 def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           interval="5 seconds", dedupe: str = "exact",
-                          preview_rows: int = 10) -> DataFrame:
+                          preview_rows: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log and keep one cell per user holding its latest batch total."""
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_cells")
     sink = ClickBatchSink(out_dir, interval, preview_rows=preview_rows)
-    _run(parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink)
+    log = click_log_stream(spark, data_dir, max_files_per_trigger)
+    _run(parsed_click_stream(log, dedupe), sink)
     return cells_view(window_totals(out_dir, spark))
 
 
 def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               interval="5 seconds", dedupe: str = "exact",
-                              group_id: str = "clicks_to_docs", preview_rows: int = 10) -> DataFrame:
+                              group_id: str = "clicks_to_docs", preview_rows: int = 10,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log and keep one ``{uid, clicks}`` document per user and batch.
 
     Documents are keyed by ``(batch_end, uid)``: delivering a micro-batch again
@@ -161,13 +163,14 @@ def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_documents")
     sink = ClickBatchSink(out_dir, interval, group_id=group_id, ledger_dir=f"{out_dir}/ledger",
                           preview_rows=preview_rows)
-    _run(parsed_click_stream(click_log_stream(spark, data_dir), dedupe), sink)
+    log = click_log_stream(spark, data_dir, max_files_per_trigger)
+    _run(parsed_click_stream(log, dedupe), sink)
     return _writable(window_totals(out_dir, spark)).select("batch_end", "uid", "clicks")
 
 
 def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv",
                         out_dir: str | None = None, interval="5 seconds", dedupe: str = "exact",
-                        preview_rows: int = 10) -> DataFrame:
+                        preview_rows: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Resume the log at a consumer group's stored positions and total clicks per
     user and batch; end offsets are appended to the group's ledger after each
     micro-batch's output.
@@ -180,7 +183,7 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     ledger = read_table(spark, data_dir, "offset_ledger")
     positions = F.broadcast(group_positions(ledger, group))
     base = ledger.where(F.col("group_id") == group).agg(F.max("batch_id")).first()[0]
-    log = click_log_stream(spark, data_dir)
+    log = click_log_stream(spark, data_dir, max_files_per_trigger)
     unread = log.join(positions, ["topic", "partition"], "left").where(
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))
     ).drop("position")

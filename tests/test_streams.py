@@ -120,3 +120,25 @@ def test_capped_ingest_stops_after_the_current_batch_on_request(spark, sf0001):
     assert ingest.drain_capped(spark, log, out_dir, cap=20, preview_rows=0, stop_event=stop) == 1
     assert ingest.last_committed(spark, f"{out_dir}/ledger") == 0
     assert ingest.drain_capped(spark, log, out_dir, cap=20, preview_rows=0) >= 1
+
+
+def test_streams_over_many_micro_batches_equal_the_batch_jobs(spark, sf0001, tmp_path):
+    """The log split over several files, one per micro-batch, with copies of a
+    message in different files: windows span micro-batches and copies cross
+    them, and the results still equal the batch jobs."""
+    from rivulet.plans import clicks as batch_clicks
+
+    data_dir = str(tmp_path / "tables")
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    log.repartition(4).write.parquet(f"{data_dir}/click_log.parquet")
+    spark.read.parquet(f"{sf0001}/offset_ledger.parquet").write.parquet(f"{data_dir}/offset_ledger.parquet")
+
+    docs = sclicks.click_totals_to_documents(spark, data_dir, preview_rows=0, max_files_per_trigger=1)
+    expected = batch_clicks.clicks_per_user(spark, sf0001).where("uid IS NOT NULL AND uid <> ''")
+    assert sorted(docs.collect()) == sorted(expected.collect())
+
+    cells = sclicks.click_totals_to_cells(spark, data_dir, preview_rows=0, max_files_per_trigger=1)
+    assert_same(cells, sf0001, sclicks.CLICK_TOTALS_TO_CELLS_SQL)
+
+    resumed = sclicks.resume_click_totals(spark, data_dir, preview_rows=0, max_files_per_trigger=1)
+    assert_same(resumed, sf0001, sclicks.RESUME_CLICK_TOTALS_SQL)
