@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import field
 
-# Fields of a click message. uid and click_count are read as text so that every
-# JSON type survives parsing and is converted by the rules below; event_time
-# must be a JSON integer, anything else (a string, a decimal) reads as null.
-CLICK_JSON_FIELDS = "uid string, click_count string, event_time bigint"
+# Fields of a click message, read as text so that every JSON type survives
+# parsing (and is converted by the rules below); the corrupt-record column is
+# then set only for text that is not a JSON object.
+CLICK_JSON_FIELDS = "uid string, click_count string"
+CORRUPT_FIELD = "_corrupt"
+
+# event_time must be a JSON integer; anything else (a string, a decimal) reads as null.
+EVENT_TIME_FIELD = "event_time bigint"
 
 # A plain decimal or exponent number with optional surrounding blanks.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -37,9 +41,28 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(_col(text)).isNotNull()
 
 
-def click_fields(text: Column | str) -> Column:
-    """The click message parsed into a struct of text fields ``uid, click_count, event_time``."""
-    return F.from_json(_col(text), CLICK_JSON_FIELDS)
+def click_fields(text: Column | str, extra_fields: tuple[str, ...] = ()) -> Column:
+    """The click message parsed once into a struct of text fields ``uid,
+    click_count`` (plus ``extra_fields``) and ``_corrupt``, which holds the text
+    when it is not a JSON object."""
+    schema = ", ".join([CLICK_JSON_FIELDS, *[f"`{n}` string" for n in extra_fields],
+                        f"{CORRUPT_FIELD} string"])
+    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def is_object_record(parsed: Column, text: Column | str) -> Column:
+    """Whether a message parsed by :func:`click_fields` is a JSON object: it
+    parsed, nothing was set aside as corrupt, and it is not the literal null."""
+    return (
+        parsed.isNotNull()
+        & parsed[CORRUPT_FIELD].isNull()
+        & (F.trim(_col(text)) != F.lit("null"))
+    )
+
+
+def event_time_millis(text: Column | str) -> Column:
+    """The message's event_time when it is a JSON integer, else null."""
+    return F.from_json(_col(text), EVENT_TIME_FIELD)["event_time"]
 
 
 def click_count_value(raw: Column | str) -> Column:
@@ -49,11 +72,6 @@ def click_count_value(raw: Column | str) -> Column:
     return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
 
 
-def epoch_millis_value(raw: Column | str) -> Column:
-    """Epoch milliseconds, from a field parsed as a JSON integer (null otherwise)."""
-    return _col(raw).cast("bigint")
-
-
 def number_or_null(text: Column) -> Column:
     """A double from a field that holds a plain decimal or exponent number, else null."""
     return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.records import (
     click_count_value,
     click_fields,
-    epoch_millis_value,
-    is_json_object,
+    event_time_millis,
+    is_object_record,
     message_text,
 )
 from rivulet.operators.offsets import MESSAGE_KEY
@@ -30,22 +30,24 @@ def parse_click_log(log: DataFrame, dedupe: bool = True, extra_fields: tuple[str
     """One row per message: key, ``timestamp``, ``is_object`` and the parsed
     ``uid``, ``click_count`` and ``event_time`` (null unless the value is a JSON
     object), plus ``value_text`` for the messages that are not. ``extra_fields``
-    adds more payload fields, as text."""
-    text = message_text("value")
-    ok = is_json_object(text)
-    fields = click_fields(text)
-    extras = [
-        F.when(ok, F.from_json(text, f"`{name}` string")[name]).alias(name) for name in extra_fields
-    ]
-    parsed = log.select(
+    adds more payload fields, as text.
+
+    The text is decoded and parsed once, in a projection of its own, so the
+    fields read from it share one parse; ``event_time`` has its own typed
+    parse, which jobs that do not use it never run.
+    """
+    decoded = log.select(*MESSAGE_KEY, "timestamp", message_text("value").alias("_text"))
+    with_json = decoded.withColumn("_json", click_fields("_text", extra_fields))
+    ok = is_object_record(F.col("_json"), "_text")
+    parsed = with_json.select(
         *MESSAGE_KEY,
         "timestamp",
         ok.alias("is_object"),
-        F.when(ok, fields["uid"]).alias("uid"),
-        F.when(ok, click_count_value(fields["click_count"])).alias("click_count"),
-        F.when(ok, epoch_millis_value(fields["event_time"])).alias("event_time"),
-        F.when(~ok, text).alias("value_text"),
-        *extras,
+        F.when(ok, F.col("_json.uid")).alias("uid"),
+        F.when(ok, click_count_value(F.col("_json.click_count"))).alias("click_count"),
+        F.when(ok, event_time_millis("_text")).alias("event_time"),
+        F.when(~ok, F.col("_text")).alias("value_text"),
+        *[F.when(ok, F.col("_json")[name]).alias(name) for name in extra_fields],
     )
     return parsed.dropDuplicates(MESSAGE_KEY) if dedupe else parsed
 
