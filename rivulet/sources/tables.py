@@ -73,12 +73,15 @@ def stream_table(
 
     A folder of part files is streamed file by file (``max_files_per_trigger``
     bounds each micro-batch); a single file is picked out of its folder with a
-    glob filter, because the file source reads folders.
+    glob filter, because the file source reads folders, and its rows are spread
+    round-robin over the session's parallelism, since one file arrives as one
+    or two partitions. (A topic reader sets ``minPartitions`` instead.)
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
