@@ -2,8 +2,9 @@
 
 Each feed is replayed from its landed table as a stream. A redelivered line
 (same ``seq``) is dropped by streaming de-duplication on ``seq``; with
-``dedupe="exact"`` every ``seq`` seen stays in state, with ``"none"`` the
-source is trusted not to repeat.
+``dedupe="exact"`` every ``seq`` seen stays in state, ``"watermark"`` bounds
+that state by arrival time, and with ``"none"`` the source is trusted not to
+repeat.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import new_work_dir
+from rivulet.config import new_work_dir, to_interval_string
 from rivulet.operators import joins
 from rivulet.operators.feed import tokens
 from rivulet.sources.tables import FEED_SCHEMA, LINES_SCHEMA, read_table, stream_table
@@ -22,9 +23,14 @@ from rivulet.plans import goods as goods_plans
 from rivulet.streaming.sinks import preview, read_batches, write_batch
 
 
-def _distinct(stream: DataFrame, dedupe: str) -> DataFrame:
+def _distinct(stream: DataFrame, dedupe: str, watermark="1 hour") -> DataFrame:
+    """Drop redelivered lines: ``exact`` keeps every seq in state, ``watermark``
+    forgets seqs older than ``watermark`` of arrival time (bounded state; Spark
+    drops rows older than the watermark), ``none`` trusts the source."""
     if dedupe == "exact":
         return stream.dropDuplicates(["seq"])
+    if dedupe == "watermark":
+        return stream.withWatermark("ts", to_interval_string(watermark)).dropDuplicatesWithinWatermark(["seq"])
     if dedupe == "none":
         return stream
     raise ValueError(f"unknown dedupe mode {dedupe!r}")

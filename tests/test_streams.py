@@ -142,3 +142,9 @@ def test_streams_over_many_micro_batches_equal_the_batch_jobs(spark, sf0001, tmp
 
     resumed = sclicks.resume_click_totals(spark, data_dir, preview_rows=0, max_files_per_trigger=1)
     assert_same(resumed, sf0001, sclicks.RESUME_CLICK_TOTALS_SQL)
+
+
+def test_watermark_dedupe_gives_the_same_result_on_in_order_replays(spark, sf0001):
+    exact = sfeed.blacklist_filter(spark, sf0001, preview_rows=0)
+    bounded = sfeed.blacklist_filter(spark, sf0001, preview_rows=0, dedupe="watermark")
+    assert sorted(exact.collect()) == sorted(bounded.collect())
