@@ -148,3 +148,21 @@ def test_watermark_dedupe_gives_the_same_result_on_in_order_replays(spark, sf000
     exact = sfeed.blacklist_filter(spark, sf0001, preview_rows=0)
     bounded = sfeed.blacklist_filter(spark, sf0001, preview_rows=0, dedupe="watermark")
     assert sorted(exact.collect()) == sorted(bounded.collect())
+
+
+def test_capped_ingest_rewrites_a_batch_that_crashed_before_its_commit(spark, sf0001):
+    from rivulet.streaming import ingest
+
+    out_dir = new_work_dir(spark, "test_capped_crash")
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    assert ingest.drain_capped(spark, log, out_dir, cap=40, stop_after=1, preview_rows=0) == 1
+    # Made-up partial output of batch 1, as if the job died after writing it and before committing.
+    bogus = spark.createDataFrame([("t", 0, 0, 1, 999)], ingest.RANGES_SCHEMA)
+    bogus.write.mode("overwrite").parquet(f"{out_dir}/ranges/batch_no=1")
+    assert ingest.last_committed(spark, f"{out_dir}/ledger") == 0
+    ingest.drain_capped(spark, log, out_dir, cap=40, preview_rows=0)
+    ranges = ingest.read_ranges(spark, out_dir)
+    assert ranges.where("records = 999").count() == 0
+    fresh_dir = new_work_dir(spark, "test_capped_clean")
+    ingest.drain_capped(spark, log, fresh_dir, cap=40, preview_rows=0)
+    assert sorted(ranges.collect()) == sorted(ingest.read_ranges(spark, fresh_dir).collect())
