@@ -66,7 +66,10 @@ def test_streamed_running_totals_equal_the_batch_form(spark, sf0001):
 
     streamed = sfeed.word_running_total_stream(spark, sf0001)
     batch = feed.word_running_total(spark, sf0001)
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    def key(r):
+        return (r.window_end, r.uid is None, r.uid or "", r.clicks)
+
+    assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
 
 
 def test_streamed_running_totals_continue_across_micro_batches(spark, tmp_path):
@@ -166,3 +169,30 @@ def test_capped_ingest_rewrites_a_batch_that_crashed_before_its_commit(spark, sf
     fresh_dir = new_work_dir(spark, "test_capped_clean")
     ingest.drain_capped(spark, log, fresh_dir, cap=40, preview_rows=0)
     assert sorted(ranges.collect()) == sorted(ingest.read_ranges(spark, fresh_dir).collect())
+
+
+def test_cell_stream_restarts_on_a_growing_log(spark, sf0001, tmp_path):
+    """Stop after the first files, add more, restart on the same folder: no
+    micro-batch is lost or counted twice."""
+    data_dir = str(tmp_path / "tables")
+    out_dir = str(tmp_path / "job")
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    first, second = log.where("offset % 2 = 0"), log.where("offset % 2 = 1")
+    first.coalesce(1).write.parquet(f"{data_dir}/click_log.parquet/part=a")
+    sclicks.click_totals_to_cells(spark, data_dir, out_dir=out_dir, preview_rows=0)
+    second.coalesce(1).write.parquet(f"{data_dir}/click_log.parquet/part=b")
+    cells = sclicks.click_totals_to_cells(spark, data_dir, out_dir=out_dir, preview_rows=0)
+    assert_same(cells, sf0001, sclicks.CLICK_TOTALS_TO_CELLS_SQL)
+
+
+def test_watermarked_windows_equal_the_batch_form_when_nothing_is_late(spark, sf0001):
+    from rivulet.operators.clicks import clicks_per_user_event_window, parse_click_log
+
+    streamed = sclicks.event_time_clicks_watermarked(spark, sf0001, window="1 minute",
+                                                     watermark="3650 days")
+    batch = clicks_per_user_event_window(
+        parse_click_log(spark.read.parquet(f"{sf0001}/click_log.parquet")), "1 minute")
+    def key(r):
+        return (r.window_end, r.uid is None, r.uid or "", r.clicks)
+
+    assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
