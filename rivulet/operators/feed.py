@@ -58,9 +58,10 @@ def batch_index(batch_ends: DataFrame, bucket_seconds: int = BATCH_INDEX_BUCKET_
     return with_idx.withColumn("last_idx", last_idx)
 
 
-# Most batch ends spread from one array shipped with the plan; beyond this the
+# Most batch ends spread from one array shipped with every task (200,000
+# timestamps are 1.6 MB, about 11 days of 5-second batches); beyond this the
 # spread is joined to the distributed batch index instead.
-MAX_SPREAD_BATCHES = 2_000_000
+MAX_SPREAD_BATCHES = 200_000
 
 
 def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:

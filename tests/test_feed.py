@@ -45,3 +45,12 @@ def test_running_total_buckets_do_not_change_the_result(spark, sf0001):
     one = feed.word_running_total(spark, sf0001, bucket_span=10**12)
     many = feed.word_running_total(spark, sf0001, bucket_span=7)
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_snapshot_join_fallback_equals_the_array_spread(spark, sf0001, monkeypatch):
+    from rivulet.operators import feed as feed_ops
+
+    by_array = sorted(feed.word_state_snapshot(spark, sf0001).collect())
+    monkeypatch.setattr(feed_ops, "MAX_SPREAD_BATCHES", 0)
+    by_join = sorted(feed.word_state_snapshot(spark, sf0001).collect())
+    assert by_array == by_join
