@@ -124,4 +124,7 @@ def json_document_problem(text: Column | str, allow_leading_zeros: bool = True)
         "columnNameOfCorruptRecord": "_corrupt",
     }
     probe = F.from_json(_col(text), "_unused string, _corrupt string", opts)
-    return probe.isNull() | probe["_corrupt"].isNotNull()
+    # A null probe (null or blank text) stands in as a struct marked corrupt, so
+    # the parse appears once in the expression.
+    marked = F.struct(F.lit(None).cast("string").alias("_unused"), F.lit("").alias("_corrupt"))
+    return F.coalesce(probe, marked)["_corrupt"].isNotNull()

@@ -24,10 +24,13 @@ CITY_FIELDS = ["id", "cityId", "cityName", "address"]
 def parse_city_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """``doc_id`` and the four declared fields; all four are null for a body that
     is not one well-formed JSON object."""
-    parsed = F.from_json(F.col(body), CITY_SCHEMA, {"allowNumericLeadingZeros": "true"})
-    bad = json_document_problem(body)
-    return docs.select(
-        "doc_id", *[F.when(~bad, parsed[f]).alias(f) for f in CITY_FIELDS]
+    parsed = docs.select(
+        "doc_id",
+        F.from_json(F.col(body), CITY_SCHEMA, {"allowNumericLeadingZeros": "true"}).alias("_doc"),
+        json_document_problem(body).alias("_bad"),
+    )
+    return parsed.select(
+        "doc_id", *[F.when(~F.col("_bad"), F.col("_doc")[f]).alias(f) for f in CITY_FIELDS]
     )
 
 

@@ -67,3 +67,18 @@ def test_partition_columns_prune_partitions(spark, sf0001, tmp_path):
 def test_plain_scan_filters_reach_parquet(spark, sf0001):
     text = plan_text(gateway.select_where(spark, sf0001))
     assert "PushedFilters: [IsNotNull(dt), IsNotNull(call_name), EqualTo(dt,20260305), EqualTo(call_name,27_FUND)]" in text
+
+
+def optimized_text(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_message_and_document_is_parsed_once(spark, sf0001):
+    per_user = optimized_text(clicks.clicks_per_user(spark, sf0001))
+    assert per_user.count("from_json(") == 1
+    flat = optimized_text(gateway.json_flatten(spark, sf0001))
+    assert flat.count("from_json(") == 1 and flat.count("get_json_object(") == 1
+    from rivulet.plans import city
+
+    assert optimized_text(city.city_docs_rejects(spark, sf0001)).count("from_json(") == 1
+    assert optimized_text(city.city_json_load(spark, sf0001, preview_rows=0)).count("from_json(") == 2
