@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import field
+from rivulet.functions.text import fields
 
 # Fields of a click message, read as text so that every JSON type survives
 # parsing (and is converted by the rules below); the corrupt-record column is
@@ -77,16 +77,25 @@ def number_or_null(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
+GOODS_NUMERIC_FIELDS = ["views", "stay", "favorite", "bought"]
+
+
+def goods_parts(line: Column | str) -> Column:
+    """A ``::``-delimited goods line cut into its fields (trailing empties dropped)."""
+    return fields(_col(line), "::")
+
+
+def goods_columns_of(parts: Column) -> list[Column]:
+    """``goods_id, views, stay, favorite, bought`` from the fields of a goods line;
+    give it a column holding :func:`goods_parts` so the line is split once."""
+    return [F.get(parts, 0).alias("goods_id")] + [
+        number_or_null(F.get(parts, i + 1)).alias(name) for i, name in enumerate(GOODS_NUMERIC_FIELDS)
+    ]
+
+
 def goods_columns(line: Column | str) -> list[Column]:
     """``goods_id, views, stay, favorite, bought`` from a ``::``-delimited line."""
-    line = _col(line)
-    return [
-        field(line, 0, "::").alias("goods_id"),
-        number_or_null(field(line, 1, "::")).alias("views"),
-        number_or_null(field(line, 2, "::")).alias("stay"),
-        number_or_null(field(line, 3, "::")).alias("favorite"),
-        number_or_null(field(line, 4, "::")).alias("bought"),
-    ]
+    return goods_columns_of(goods_parts(line))
 
 
 # Weights of the attention score, applied left to right:

@@ -45,16 +45,18 @@ def token_array(line: Column | str, rule: str = "comma_or_space", drop_empty: bo
     return tokens
 
 
-def field(line: Column | str, index: int, separator: str = " ") -> Column:
-    """Field ``index`` (0-based) of ``line`` cut at each literal ``separator``.
-
-    Trailing empty fields are dropped first, so ``'10 '`` has no second field;
-    a missing field is null instead of an error.
-    """
+def fields(line: Column | str, separator: str = " ") -> Column:
+    """``line`` cut at each literal ``separator`` into an array, trailing empty
+    fields dropped (so ``'10 '`` has one field)."""
     line = F.col(line) if isinstance(line, str) else line
     sep = _regex_literal(separator)
-    parts = F.split(F.regexp_replace(line, f"(?:{sep})+\\z", ""), sep, -1)
-    return F.get(parts, index)
+    return F.split(F.regexp_replace(line, f"(?:{sep})+\\z", ""), sep, -1)
+
+
+def field(line: Column | str, index: int, separator: str = " ") -> Column:
+    """Field ``index`` (0-based) of ``line`` cut at each literal ``separator``;
+    a missing field is null instead of an error."""
+    return F.get(fields(line, separator), index)
 
 
 def contains_literal(text: Column | str, needle: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import attention_score, goods_columns, two_decimals
+from rivulet.functions.records import attention_score, goods_columns_of, goods_parts, two_decimals
 from rivulet.operators.feed import distinct_lines
 from rivulet.sources.tables import read_table
 
@@ -13,12 +13,18 @@ NUMERIC_FIELDS = ["views", "stay", "favorite", "bought"]
 
 
 def goods_record_rows(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """``seq, goods_id, views, stay, favorite, bought`` (and ``line`` on request)."""
+    """``seq, goods_id, views, stay, favorite, bought`` (and ``line`` on request).
+
+    The line is split once, in a projection of its own, and the five fields
+    are read from the parts.
+    """
     extra = ["line"] if keep_line else []
-    return lines.select("seq", *goods_columns("line"), *extra)
+    split = lines.select("seq", goods_parts("line").alias("_parts"), *extra)
+    return split.select("seq", *goods_columns_of(F.col("_parts")), *extra)
 
 
 def unusable(records: DataFrame) -> F.Column:
+    """True when any numeric field of a goods record is null."""
     cond = None
     for c in NUMERIC_FIELDS:
         term = F.col(c).isNull()
