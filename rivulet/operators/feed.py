@@ -25,8 +25,16 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 def tokens(lines: DataFrame, rule: str = "comma_or_space", keep: tuple[str, ...] = ("seq", "ts")) -> DataFrame:
-    """One row per token: ``*keep, pos, word`` (``pos`` is 0-based in its line)."""
-    return lines.select(*keep, F.posexplode(token_array("line", rule)).alias("pos", "word"))
+    """One row per token: ``*keep, pos, word`` (``pos`` is 0-based in its line).
+
+    Each line is tokenized once, in a projection of its own. The outer explode
+    keeps Spark from adding an inferred ``size(tokens) > 0`` filter below that
+    projection (which would tokenize every line a second time); the one row it
+    yields for a line without tokens has a null position and is dropped after.
+    """
+    split = lines.select(*keep, token_array("line", rule).alias("_tokens"))
+    exploded = split.select(*keep, F.posexplode_outer("_tokens").alias("pos", "word"))
+    return exploded.where(F.col("pos").isNotNull())
 
 
 def lines_containing(lines: DataFrame, needle: str) -> DataFrame:
@@ -117,15 +125,17 @@ def window_texts(lines: DataFrame, length="3 seconds", slide="1 second",
     window; by default nothing is dropped.
     """
     group_cols = group_cols or []
-    toks = token_array("line")
-    per_line = lines.where(F.size(toks) > 0).select(
-        *group_cols, "seq", "ts",
-        (toks if max_tokens else F.array_join(toks, separator)).alias("_piece"),
-    )
+    split = lines.select(*group_cols, "seq", "ts", token_array("line").alias("_tokens"))
+    toks = F.col("_tokens")
+    # A line without tokens gives a null piece, which the collection skips; no
+    # filter here, as one would be pushed below the tokenizing projection.
+    piece = F.when(F.size(toks) > 0, toks if max_tokens else F.array_join(toks, separator))
+    per_line = split.select(*group_cols, "seq", "ts", piece.alias("_piece"))
     windowed = assign_sliding(per_line, "ts", length, slide)
     grouped = windowed.groupBy("window_end", *group_cols).agg(
-        F.array_sort(F.collect_list(F.struct("seq", "_piece"))).alias("_pieces")
-    )
+        F.array_sort(F.collect_list(F.when(F.col("_piece").isNotNull(), F.struct("seq", "_piece"))))
+        .alias("_pieces")
+    ).where(F.size("_pieces") > 0)
     pieces = F.transform("_pieces", lambda p: p["_piece"])
     if max_tokens:
         text = F.array_join(F.slice(F.flatten(pieces), 1, int(max_tokens)), separator)

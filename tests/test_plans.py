@@ -82,3 +82,9 @@ def test_each_message_and_document_is_parsed_once(spark, sf0001):
 
     assert optimized_text(city.city_docs_rejects(spark, sf0001)).count("from_json(") == 1
     assert optimized_text(city.city_json_load(spark, sf0001, preview_rows=0)).count("from_json(") == 2
+
+
+def test_each_line_is_tokenized_once(spark, sf0001):
+    for job in (feed.tokenize, feed.batch_word_count, feed.sliding_token_concat):
+        text = optimized_text(job(spark, sf0001))
+        assert text.count("split(") == 1, job.__name__
