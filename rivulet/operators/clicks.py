@@ -94,12 +94,16 @@ def sliding_clicks_per_user(records: DataFrame, length="60 seconds", slide="10 s
 
 
 def expand_clicks(records: DataFrame) -> DataFrame:
-    """One row per click: a message with n >= 1 clicks gives ``click_no`` 1..n."""
+    """One row per click: a message with n >= 1 clicks gives ``click_no`` 1..n.
+
+    Messages without clicks are dropped first, so each range is non-empty and
+    is exploded in the outer form (a plain explode makes Spark add a
+    ``size > 0`` filter that builds each range twice).
+    """
     n = F.col("click_count")
-    return records.select(
+    return records.where(n >= 1).select(
         "topic", "partition", "offset", "uid",
-        F.explode(F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")))
-        .alias("click_no"),
+        F.explode_outer(F.sequence(F.lit(1), n)).alias("click_no"),
     )
 
 

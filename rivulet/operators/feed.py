@@ -81,8 +81,10 @@ def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:
     occurrence (or the last batch). The per-(word, batch) counts are written
     once and reused; the spread reads batch ends from one sorted array when
     the number of batches is bounded (it grows with the time span, not with
-    the data), else from a join with the batch index. Nothing is computed for
-    batches without tokens.
+    the data), else from a join with the batch index. A span is never empty,
+    so it is exploded with the outer form, which spares the ``size > 0``
+    filter Spark infers for a plain explode (and with it building every span
+    twice). Nothing is computed for batches without tokens.
     """
     counts = cut_lineage(
         toks.groupBy("word", window_end("ts", interval).alias("batch_end")).agg(
@@ -104,11 +106,12 @@ def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:
     if n_batches <= MAX_SPREAD_BATCHES:
         ends = index.agg(F.sort_array(F.collect_list("batch_end")).alias("e")).scalar()
         return spans.select(
-            F.explode(F.slice(ends, F.col("idx") + 1, F.col("_upto") - F.col("idx") + 1)).alias("batch_end"),
+            F.explode_outer(F.slice(ends, F.col("idx") + 1, F.col("_upto") - F.col("idx") + 1))
+            .alias("batch_end"),
             "word",
             F.col("total").cast("bigint").alias("total"),
         )
-    spread = spans.select("word", "total", F.explode(F.sequence("idx", "_upto")).alias("idx"))
+    spread = spans.select("word", "total", F.explode_outer(F.sequence("idx", "_upto")).alias("idx"))
     return spread.join(index.select("batch_end", "idx"), "idx").select(
         "batch_end", "word", F.col("total").cast("bigint").alias("total")
     )

@@ -13,10 +13,15 @@ def append_suffix(df: DataFrame, col: str, suffix: str, out: str = "value") -> D
 
 
 def expand_range(df: DataFrame, col: str, out: str = "value") -> DataFrame:
-    """One row per integer 1..n of ``col``; n < 1 gives no rows."""
+    """One row per integer 1..n of ``col``; n < 1 (or null) gives no rows.
+
+    Rows with n < 1 are dropped first, so every range is non-empty and the
+    outer explode is exact; it spares the ``size > 0`` filter Spark infers for
+    a plain explode, which would build every range twice.
+    """
     n = F.col(col)
-    seq = F.when(n >= 1, F.sequence(F.lit(1), n.cast("int"))).otherwise(F.array().cast("array<int>"))
-    return df.select(*[c for c in df.columns if c != out], F.explode(seq).alias(out))
+    keep = [c for c in df.columns if c != out]
+    return df.where(n >= 1).select(*keep, F.explode_outer(F.sequence(F.lit(1), n.cast("int"))).alias(out))
 
 
 def broadcast_scale(df: DataFrame, col: str, factor, out: str = "scaled") -> DataFrame:

@@ -49,8 +49,15 @@ def sliding_window_ends(ts: Column | str, length, slide) -> Column:
 
 
 def assign_sliding(df: DataFrame, ts: str, length, slide, out: str = "window_end") -> DataFrame:
-    """One row per input row and sliding window holding its ``ts``."""
-    return df.withColumn(out, F.explode(sliding_window_ends(ts, length, slide)))
+    """One row per input row and sliding window holding its ``ts``.
+
+    The ends are never empty for a timestamp, so an outer explode is used: it
+    spares the ``size > 0`` filter Spark infers for a plain explode, which
+    would build every array twice. A null timestamp's single null row is
+    dropped.
+    """
+    exploded = df.withColumn(out, F.explode_outer(sliding_window_ends(ts, length, slide)))
+    return exploded.where(F.col(out).isNotNull())
 
 
 def sliding_sum(
@@ -79,7 +86,7 @@ def sliding_sum(
     per_pane = length_us // slide_us
     spread = panes.withColumn(
         "window_end",
-        F.explode(
+        F.explode_outer(
             F.transform(
                 F.sequence(F.lit(0), F.lit(per_pane - 1)),
                 lambda k: F.timestamp_micros(
