@@ -43,11 +43,12 @@ def feed_stream(spark: SparkSession, data_dir: str, table: str = "sentence_feed"
 
 
 def blacklist_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     dedupe: str = "exact", preview_rows: int = 20) -> DataFrame:
+                     dedupe: str = "exact", preview_rows: int = 20,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the access log and drop the lines of users the deny list flags
     true; each micro-batch's passing lines are shown and written."""
     out_dir = out_dir or new_work_dir(spark, "blacklist_filter")
-    lines = _distinct(feed_stream(spark, data_dir, "request_lines"), dedupe)
+    lines = _distinct(feed_stream(spark, data_dir, "request_lines", max_files_per_trigger), dedupe)
     deny = read_table(spark, data_dir, "deny_list")
     passing = joins.blacklist_filter(access_plans.keyed_lines(lines), deny).select("seq", "line")
 
@@ -62,11 +63,12 @@ def blacklist_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def goods_attention_score(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          dedupe: str = "exact", preview_rows: int = 20) -> DataFrame:
+                          dedupe: str = "exact", preview_rows: int = 20,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream goods lines and score each one; lines with an unusable field get a
     null score and are also set aside in a quarantine folder."""
     out_dir = out_dir or new_work_dir(spark, "goods_attention_score")
-    lines = _distinct(feed_stream(spark, data_dir, "goods_lines"), dedupe)
+    lines = _distinct(feed_stream(spark, data_dir, "goods_lines", max_files_per_trigger), dedupe)
     records = goods_plans.goods_record_rows(lines, keep_line=True)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -87,11 +89,12 @@ def goods_attention_score(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def running_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       dedupe: str = "exact", preview_rows: int = 20) -> DataFrame:
+                       dedupe: str = "exact", preview_rows: int = 20,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed and keep a count of every word since the start, queried
     through a SQL view; each trigger replaces the output with the whole table."""
     out_dir = out_dir or new_work_dir(spark, "running_word_count")
-    lines = _distinct(feed_stream(spark, data_dir), dedupe)
+    lines = _distinct(feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger), dedupe)
     tokens(lines, "comma_or_space", keep=()).createOrReplaceTempView("feed_words")
     counts = spark.sql("SELECT word AS value, count(*) AS count FROM feed_words GROUP BY word")
 

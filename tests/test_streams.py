@@ -194,3 +194,18 @@ def test_watermarked_windows_equal_the_batch_form_when_nothing_is_late(spark, sf
         return (r.window_end, r.uid is None, r.uid or "", r.clicks)
 
     assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
+
+
+def test_feed_streams_over_many_micro_batches_equal_the_batch_statements(spark, sf0001, tmp_path):
+    """Feed tables split over several files, one per micro-batch, with redelivered
+    lines in different files."""
+    data_dir = str(tmp_path / "tables")
+    for name in ("request_lines", "goods_lines", "sentence_feed"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{data_dir}/{name}.parquet")
+    spark.read.parquet(f"{sf0001}/deny_list.parquet").write.parquet(f"{data_dir}/deny_list.parquet")
+    assert_same(sfeed.blacklist_filter(spark, data_dir, preview_rows=0, max_files_per_trigger=1),
+                sf0001, sfeed.BLACKLIST_FILTER_SQL)
+    assert_same(sfeed.goods_attention_score(spark, data_dir, preview_rows=0, max_files_per_trigger=1),
+                sf0001, sfeed.GOODS_ATTENTION_SCORE_SQL)
+    assert_same(sfeed.running_word_count(spark, data_dir, preview_rows=0, max_files_per_trigger=1),
+                sf0001, sfeed.RUNNING_WORD_COUNT_SQL)
