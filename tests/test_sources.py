@@ -54,3 +54,27 @@ def test_collection_source_slices_like_parallelize(spark):
     rng = collection_source(spark, 1, 11, 3)
     sizes = sorted(len(p) for p in rng.rdd.glom().collect())
     assert sizes == [3, 3, 4]
+
+
+def test_line_stream_reads_a_folder_of_text_files(spark, tmp_path):
+    from rivulet.streaming.runner import drain, to_console
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text("a b\nc\n", encoding="utf-8")
+    (folder / "b.txt").write_text("\nd e f\n", encoding="utf-8")
+    from rivulet.sources.readers import line_stream
+
+    out = str(tmp_path / "out")
+    drain(line_stream(spark, path=str(folder)), str(tmp_path / "ckpt"), sink_path=out)
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["", "a b", "c", "d e f"]
+    query = to_console(line_stream(spark, path=str(folder)), str(tmp_path / "ckpt_console"), rows=5)
+    query.awaitTermination()
+    assert query.exception() is None
+
+
+def test_line_stream_needs_a_source(spark):
+    from rivulet.sources.readers import line_stream
+
+    with pytest.raises(ValueError):
+        line_stream(spark)
