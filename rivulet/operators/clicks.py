@@ -93,18 +93,37 @@ def sliding_clicks_per_user(records: DataFrame, length="60 seconds", slide="10 s
                        value=F.col("click_count"), out="clicks")
 
 
-def expand_clicks(records: DataFrame) -> DataFrame:
+# Clicks one task expands for one message; larger messages are cut into
+# chunks of this many clicks that are spread over the cluster first.
+EXPAND_CHUNK = 100_000
+
+
+def expand_clicks(records: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per click: a message with n >= 1 clicks gives ``click_no`` 1..n.
 
-    Messages without clicks are dropped first, so each range is non-empty and
-    is exploded in the outer form (a plain explode makes Spark add a
-    ``size > 0`` filter that builds each range twice).
+    A message with up to ``chunk`` clicks is expanded where it is. A larger one
+    (a single message can carry a million clicks) is first cut into chunk rows,
+    which are spread round-robin over the session's parallelism, and each chunk
+    is expanded by its own task, so no task expands a whole hot message.
+    Messages without clicks give no rows. Ranges are never empty here, so the
+    outer explode is exact and spares the ``size > 0`` filter Spark infers for
+    a plain explode (which would build each range twice).
     """
     n = F.col("click_count")
-    return records.where(n >= 1).select(
-        "topic", "partition", "offset", "uid",
-        F.explode_outer(F.sequence(F.lit(1), n)).alias("click_no"),
+    keys = ["topic", "partition", "offset", "uid"]
+    positive = records.where(n >= 1).select(*keys, "click_count")
+    small = positive.where(n <= chunk).select(
+        *keys, F.explode_outer(F.sequence(F.lit(1), n)).alias("click_no")
+    )
+    last_chunk = F.floor((n - F.lit(1)) / F.lit(chunk)).cast("int")
+    chunks = positive.where(n > chunk).select(
+        *keys, "click_count", F.explode_outer(F.sequence(F.lit(0), last_chunk)).alias("_chunk")
     )
+    spread = chunks.repartition(records.sparkSession.sparkContext.defaultParallelism)
+    first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
+    last = F.least(n, (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
+    big = spread.select(*keys, F.explode_outer(F.sequence(first, last)).alias("click_no"))
+    return small.unionByName(big)
 
 
 def scale_clicks(records: DataFrame, factor: int = 3) -> DataFrame:

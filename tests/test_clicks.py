@@ -75,3 +75,17 @@ def test_sessions_break_only_at_a_full_gap(spark):
     records = spark.createDataFrame(rows, "uid string, timestamp timestamp, click_count int")
     got = sorted((r.uid or "", r.messages, r.clicks) for r in sessions_per_user(records, 60).collect())
     assert got == [("", 1, 2), ("u", 1, 1), ("u", 3, 3)]
+
+
+def test_large_messages_expand_in_chunks_to_the_same_rows(spark):
+    from rivulet.operators.clicks import expand_clicks
+
+    # Made-up parsed messages: no clicks, a few, exactly a chunk, and several chunks.
+    counts = [0, -2, 1, 3, 4, 5, 11]
+    records = spark.createDataFrame(
+        [("t", 0, i, f"u{i}", c) for i, c in enumerate(counts)],
+        "topic string, partition int, offset bigint, uid string, click_count int",
+    )
+    got = sorted((r.offset, r.click_no) for r in expand_clicks(records, chunk=4).collect())
+    expected = sorted((i, k) for i, c in enumerate(counts) for k in range(1, c + 1))
+    assert got == expected
