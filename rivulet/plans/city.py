@@ -82,3 +82,27 @@ WHERE NOT coalesce(json_valid(regexp_replace(body, '([:\\[,]\\s*)0+(\\d)', '\\1\
    OR json_type(CASE WHEN json_valid(regexp_replace(body, '([:\\[,]\\s*)0+(\\d)', '\\1\\2', 'g'))
                 THEN regexp_replace(body, '([:\\[,]\\s*)0+(\\d)', '\\1\\2', 'g') END) <> 'OBJECT'
 """
+
+# Numbers with leading zeros are unpadded first (DuckDB's JSON reader rejects
+# them); a field keeps its value only when its JSON type fits the declared one.
+CITY_JSON_LOAD_SQL = r"""
+WITH fixed AS (
+    SELECT doc_id, regexp_replace(body, '([:\[,]\s*)0+(\d)', '\1\2', 'g') AS b FROM city_docs
+),
+checked AS (
+    SELECT doc_id, CASE WHEN coalesce(json_valid(b), false)
+                             AND json_type(CASE WHEN json_valid(b) THEN b END) = 'OBJECT'
+                        THEN b END AS ok
+    FROM fixed
+)
+SELECT doc_id,
+       CASE WHEN json_type(ok, '$.id') IN ('BIGINT', 'UBIGINT')
+                 AND TRY_CAST(json_extract_string(ok, '$.id') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract_string(ok, '$.id') AS INTEGER) END AS id,
+       CASE WHEN json_type(ok, '$.cityId') IN ('BIGINT', 'UBIGINT')
+                 AND TRY_CAST(json_extract_string(ok, '$.cityId') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract_string(ok, '$.cityId') AS INTEGER) END AS cityId,
+       CASE WHEN json_type(ok, '$.cityName') = 'VARCHAR' THEN json_extract_string(ok, '$.cityName') END AS cityName,
+       CASE WHEN json_type(ok, '$.address') = 'VARCHAR' THEN json_extract_string(ok, '$.address') END AS address
+FROM checked
+"""

@@ -93,3 +93,9 @@ def test_city_load_keeps_good_fields_and_nulls_bad_documents(spark, sf001):
         if r.doc_id in rejects:
             assert (r.id, r.cityId, r.cityName, r.address) == (None, None, None, None)
     assert any(r.id is not None for r in rows)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_city_load_matches_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_same(city.city_json_load(spark, data_dir, preview_rows=0), data_dir, city.CITY_JSON_LOAD_SQL)
