@@ -18,6 +18,8 @@ BATCH_JOBS = [
     clicks.click_running_total_per_user, clicks.consumer_lag, clicks.capped_batch_plan,
     feed.tokenize, feed.batch_word_count, feed.sliding_token_concat, feed.word_running_total,
     access.lookup_left_join, access.blocked_line_counts, goods.goods_records, gateway.json_flatten,
+    clicks.session_clicks_per_user, clicks.late_message_report, clicks.quarantine_summary,
+    clicks.click_totals_per_os, clicks.expand_clicks, feed.word_state_snapshot,
 ]
 
 
