@@ -29,6 +29,9 @@ SETTINGS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=2, target_length=32,
     window_log=17, chain_log=16, hash_log=16, write_content_size=False,
 )
+# Put before each passage: a run that always compresses, so that zstandard does not
+# store a short text as it is, and the dictionary's matches show in its size.
+LEAD = b"~" * 64
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -75,10 +78,10 @@ def _classifier(dictionaries: dict[str, bytes]):
         coders.append((lang, zstandard.ZstdCompressor(dict_data=data, compression_params=SETTINGS)))
 
     def classify(text: str | None):
-        raw = _letters(text or "").strip().encode()
-        if not coders or not raw:
+        raw = _letters(f" {text or ''} ").encode()
+        if not coders or raw.isspace():
             return UNKNOWN, 0.0, 0.0
-        passages = [raw[i:i + PASSAGE_BYTES] for i in range(0, len(raw), PASSAGE_BYTES)]
+        passages = [LEAD + raw[i:i + PASSAGE_BYTES] for i in range(0, len(raw), PASSAGE_BYTES)]
         sizes = sorted(
             (sum(len(coder.compress(p)) for p in passages), lang) for lang, coder in coders
         )
