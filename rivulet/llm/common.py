@@ -40,6 +40,23 @@ def per_text(prepare: Callable[[], Callable], returns: str) -> Callable[[Column]
     return F.arrow_udf(run, returnType=kind)
 
 
+def _chosen(rows: DataFrame, per_class: int) -> tuple[DataFrame, dict]:
+    """About ``per_class`` rows (id, label, ...) of each class by a hash of their id, and the classes' sizes."""
+    rows = rows.where("label is not null")
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = F.lit(False)
+    for label, size in sizes.items():
+        chosen = chosen | ((F.col("label") == F.lit(label)) & (spot < F.lit(per_class / size)))
+    return rows.where(chosen), sizes
+
+
+def _fetched(rows: DataFrame, max_chars: int) -> list[Row]:
+    texts = rows.where(F.length("text").between(1, max_chars))
+    return sorted(texts.select("label", "text", F.xxhash64("id").alias("at")).collect(),
+                  key=lambda r: (str(r["label"]), r["at"]))
+
+
 def class_sample(
     df: DataFrame, id_col: str, class_col: str, text_col: str, per_class: int, max_chars: int
 ) -> list[Row]:
@@ -47,21 +64,30 @@ def class_sample(
 
     Rows are chosen by a hash of their id, so the same table always gives the
     same sample and its size does not grow with the table. Rows whose class or
-    text is null, and texts above ``max_chars`` characters, are left out.
+    text is null, empty texts and texts above ``max_chars`` characters are left out.
     """
-    rows = df.select(
+    rows, _ = _chosen(df.select(
         F.col(id_col).alias("id"), F.col(class_col).alias("label"), F.col(text_col).alias("text")
-    ).where("label is not null")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not sizes:
-        return []
-    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = F.lit(False)
-    for label, size in sizes.items():
-        chosen = chosen | ((F.col("label") == F.lit(label)) & (spot < F.lit(per_class / size)))
-    picked = rows.where(chosen).where(F.length("text").between(1, max_chars))
-    return sorted(picked.select("label", "text", F.xxhash64("id").alias("at")).collect(),
-                  key=lambda r: (str(r["label"]), r["at"]))
+    ), per_class)
+    return _fetched(rows, max_chars)
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, text_col: str,
+    per_class: int, max_chars: int,
+) -> tuple[list[Row], list[float]]:
+    """As :func:`class_sample`, for 0/1 labels in a table of their own; near-copies are left out.
+
+    Also gives each row's weight: how many labelled rows of its class it stands for.
+    """
+    picked, sizes = _chosen(
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), per_class
+    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The picked ids number about per_class a class, however many labels there are.
+    rows = without_near_copies(_fetched(texts.join(F.broadcast(picked), "id"), max_chars))
+    drawn = {label: sum(r["label"] == label for r in rows) for label in sizes}
+    return rows, [sizes[r["label"]] / drawn[r["label"]] for r in rows]
 
 
 def without_near_copies(rows: list[Row], width: int = 5, samples: int = 8) -> list[Row]:

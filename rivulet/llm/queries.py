@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, language, lines, simhash, tokens
+from rivulet.llm import (
+    decontaminate, language, lines, pseudonyms, quality, simhash, tokens, toxicity, urls, vectors,
+)
 from rivulet.sources.tables import read_table
 
 
+# Rules of the page filter; a page without one is judged by its host.
+PAGE_RULES = (
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+)
+# Stands for the secret that a deployment passes to the operator.
+SAMPLE_KEY = "sample-key"
+
+
 def _remainder(parts: int) -> Column:
     """A stable part number of a document, for holding rows out of training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
@@ -54,3 +68,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.benchmark_matches(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def _scored(spark: SparkSession, data_dir: str, operator, threshold: float) -> DataFrame:
+    """Scores of ``operator``, fitted to labels of four fifths of the documents, for all of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = operator.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return operator.score(docs, model, into="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of the labels is held out."""
+    return _scored(spark, data_dir, toxicity, 0.5)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality; a fifth of the labels is held out."""
+    return _scored(spark, data_dir, quality, 0.3)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rules or by its host's links."""
+    return urls.judge(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms for the personal data in it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, SAMPLE_KEY)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))

@@ -28,7 +28,7 @@ SPLIT = (
 # sentencepiece's own space mark and of characters a normaliser would touch.
 BYTE_BASE = 0x4E00
 # Encoded pre-tokens a task remembers, and the longest it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 40
 
 
