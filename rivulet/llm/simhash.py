@@ -127,7 +127,7 @@ _LEAF_SCHEMA = (
 
 
 def _near(codes: np.ndarray, radius: int) -> np.ndarray:
-    """Which pairs of ``codes`` (in Gray order) differ in at most ``radius`` bits."""
+    """Which pairs of unsigned ``codes`` (in Gray order) differ in at most ``radius`` bits."""
     if len(codes) <= 2 * GROUP_CODES:
         return np.bitwise_count(codes[:, None] ^ codes[None, :]) <= radius
     near = np.zeros((len(codes), len(codes)), bool)
@@ -148,7 +148,7 @@ def _leaf_links(radius: int):
             left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 codes = np.frombuffer(a if b is None else a + b, np.int64)
-                i, j = spanning_edges(_near(codes, radius))
+                i, j = spanning_edges(_near(codes.view(np.uint64), radius))
                 left.append(codes[i])
                 right.append(codes[j])
             yield pa.RecordBatch.from_arrays(
