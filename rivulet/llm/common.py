@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
-# Texts turned into Python strings at a time, so that a batch of long documents
-# is not held twice.
+# Texts turned into Python strings, and results handed back, at a time: a batch of
+# long documents is never held more than once.
 SLICE_ROWS = 256
 
 
@@ -29,12 +29,9 @@ def per_text(prepare: Callable[[], Callable], returns: str) -> Callable[[Column]
         arrow = to_arrow_type(kind)
         value_of = prepare()
         for batch in batches:
-            values = []
             for start in range(0, len(batch), SLICE_ROWS):
-                for text in batch.slice(start, SLICE_ROWS).to_pylist():
-                    value = value_of(text)
-                    values.append(dict(zip(names, value, strict=True)) if names else value)
-            yield pa.array(values, type=arrow)
+                values = map(value_of, batch.slice(start, SLICE_ROWS).to_pylist())
+                yield pa.array([dict(zip(names, v, strict=True)) for v in values] if names else list(values), arrow)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returnType=kind)
