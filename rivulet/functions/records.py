@@ -8,19 +8,22 @@ unreadable records aside as a quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import fields
 
 # Fields of a click message, read as text so that every JSON type survives
-# parsing (and is converted by the rules below); the corrupt-record column is
-# then set only for text that is not a JSON object.
-CLICK_JSON_FIELDS = "uid string, click_count string"
-CORRUPT_FIELD = "_corrupt"
+# parsing and is converted by the rules below.
+CLICK_JSON_FIELDS = ("uid", "click_count")
 
-# event_time must be a JSON integer; anything else (a string, a decimal) reads as null.
-EVENT_TIME_FIELD = "event_time bigint"
+# Follows a text inside an array. It is only read as the second element if the
+# text before it is one complete value with nothing after it.
+END_MARK = '{"_end":"1"}'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Epoch milliseconds of the years 1 to 9999.
+EVENT_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 # A plain decimal or exponent number with optional surrounding blanks.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -35,40 +38,45 @@ def message_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` holds a JSON object; false for null, broken text,
-    arrays, bare words and other JSON values."""
-    return F.json_object_keys(_col(text)).isNotNull()
+def object_in(text: Column | str, fields: str, **options: str) -> Column:
+    """``fields`` (``name:type,...``) of the JSON object that ``text`` is, parsed strictly and
+    once; null unless the text is exactly one well-formed object."""
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f",{END_MARK}]"))
+    read = F.from_json(wrapped, f"array<struct<{fields},_end:string>>", STRICT_JSON | options)
+    whole = lambda r: F.when((F.size(r) == 2) & (F.get(r, 1)["_end"] == "1"), F.get(r, 0))
+    return F.get(F.transform(F.array(read), whole), 0)
 
 
-def click_fields(text: Column | str, extra_fields: tuple[str, ...] = ()) -> Column:
-    """The click message parsed once into a struct of text fields ``uid,
-    click_count`` (plus ``extra_fields``) and ``_corrupt``, which holds the text
-    when it is not a JSON object."""
-    schema = ", ".join([CLICK_JSON_FIELDS, *[f"`{n}` string" for n in extra_fields],
-                        f"{CORRUPT_FIELD} string"])
-    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+def with_object(df: DataFrame, text: str, fields: str, into: str, **options: str) -> DataFrame:
+    """``df`` with :func:`object_in` as the column ``into``.
 
+    Exploding the single value keeps filters on it above the parse; pushed below,
+    they would parse every text again.
+    """
+    return df.select("*", F.explode_outer(F.array(object_in(text, fields, **options))).alias(into))
 
-def is_object_record(parsed: Column, text: Column | str) -> Column:
-    """Whether a message parsed by :func:`click_fields` is a JSON object: it
-    parsed, nothing was set aside as corrupt, and it is not the literal null."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & (F.trim(_col(text)) != F.lit("null"))
-    )
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object; false for null."""
+    return object_in(text, "_none:string").isNotNull()
 
 
-def event_time_millis(text: Column | str) -> Column:
-    """The message's event_time when it is a JSON integer, else null."""
-    return F.from_json(_col(text), EVENT_TIME_FIELD)["event_time"]
+def click_fields(extra_fields: tuple[str, ...] = ()) -> str:
+    """The fields of a click message for :func:`with_object`: text, but for the event time."""
+    texts = ",".join(f"`{n}`:string" for n in (*CLICK_JSON_FIELDS, *extra_fields))
+    return f"{texts},event_time:variant"
+
+
+def event_time_millis(value: Column) -> Column:
+    """An event time (a variant) if it is a JSON integer within the years 1 to 9999, else null."""
+    millis = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.when(millis.between(*EVENT_TIME_RANGE), millis)
 
 
 def click_count_value(raw: Column | str) -> Column:
     """A click count from its JSON text: integers as is, decimals truncated toward
     zero, numeric strings read as numbers, anything else 0."""
-    as_decimal = _col(raw).try_cast("decimal(38,10)")
+    as_decimal = _col(raw).try_cast("decimal(38,18)")
     return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
 
 
@@ -122,18 +130,3 @@ def int_to_cell_bytes(n: Column | str) -> Column:
     """A number as the 4-byte big-endian integer a wide-column store cell holds."""
     as_int = _col(n).cast("int")
     return F.unhex(F.lpad(F.right(F.hex(as_int), F.lit(8)), 8, "0"))
-
-
-def json_document_problem(text: Column | str, allow_leading_zeros: bool = True) -> Column:
-    """True when ``text`` is not exactly one well-formed JSON object (numbers
-    with leading zeros and line breaks between tokens allowed); wrong field
-    types and missing fields do not count."""
-    opts = {
-        "allowNumericLeadingZeros": str(allow_leading_zeros).lower(),
-        "columnNameOfCorruptRecord": "_corrupt",
-    }
-    probe = F.from_json(_col(text), "_unused string, _corrupt string", opts)
-    # A null probe (null or blank text) stands in as a struct marked corrupt, so
-    # the parse appears once in the expression.
-    marked = F.struct(F.lit(None).cast("string").alias("_unused"), F.lit("").alias("_corrupt"))
-    return F.coalesce(probe, marked)["_corrupt"].isNotNull()

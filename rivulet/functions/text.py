@@ -49,8 +49,14 @@ def fields(line: Column | str, separator: str = " ") -> Column:
     """``line`` cut at each literal ``separator`` into an array, trailing empty
     fields dropped (so ``'10 '`` has one field)."""
     line = F.col(line) if isinstance(line, str) else line
-    sep = _regex_literal(separator)
-    return F.split(F.regexp_replace(line, f"(?:{sep})+\\z", ""), sep, -1)
+    parts = F.split(line, _regex_literal(separator), -1)
+
+    def filled(parts: Column) -> Column:
+        ends = F.transform(parts, lambda part, at: F.when(part != "", at + 1))
+        return F.slice(parts, 1, F.when(line == "", 1).otherwise(F.coalesce(F.array_max(ends), F.lit(0))))
+
+    # Bound in an array, so that the line is cut once.
+    return F.get(F.transform(F.array(parts), filled), 0)
 
 
 def field(line: Column | str, index: int, separator: str = " ") -> Column:

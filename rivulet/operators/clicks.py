@@ -16,8 +16,8 @@ from rivulet.functions.records import (
     click_count_value,
     click_fields,
     event_time_millis,
-    is_object_record,
     message_text,
+    with_object,
 )
 from rivulet.operators.offsets import MESSAGE_KEY
 from rivulet.operators.windows import sliding_sum, window_end
@@ -30,26 +30,25 @@ def parse_click_log(log: DataFrame, dedupe: bool = True, extra_fields: tuple[str
     """One row per message: key, ``timestamp``, ``is_object`` and the parsed
     ``uid``, ``click_count`` and ``event_time`` (null unless the value is a JSON
     object), plus ``value_text`` for the messages that are not. ``extra_fields``
-    adds more payload fields, as text.
+    adds more payload fields, as text. A job that needs only some rows or columns
+    parses without ``dedupe``, picks them, and removes copies afterwards.
 
-    The text is decoded and parsed once, in a projection of its own, so the
-    fields read from it share one parse; ``event_time`` has its own typed
-    parse, which jobs that do not use it never run.
+    The text is decoded and parsed once; all fields share that parse.
     """
     decoded = log.select(*MESSAGE_KEY, "timestamp", message_text("value").alias("_text"))
-    with_json = decoded.withColumn("_json", click_fields("_text", extra_fields))
-    ok = is_object_record(F.col("_json"), "_text")
+    with_json = with_object(decoded, "_text", click_fields(extra_fields), "_json")
+    ok = F.col("_json").isNotNull()
     parsed = with_json.select(
         *MESSAGE_KEY,
         "timestamp",
         ok.alias("is_object"),
         F.when(ok, F.col("_json.uid")).alias("uid"),
         F.when(ok, click_count_value(F.col("_json.click_count"))).alias("click_count"),
-        F.when(ok, event_time_millis("_text")).alias("event_time"),
+        event_time_millis(F.col("_json.event_time")).alias("event_time"),
         F.when(~ok, F.col("_text")).alias("value_text"),
         *[F.when(ok, F.col("_json")[name]).alias(name) for name in extra_fields],
     )
-    return parsed.dropDuplicates(MESSAGE_KEY) if dedupe else parsed
+    return parsed.distinct() if dedupe else parsed
 
 
 def click_records(parsed: DataFrame) -> DataFrame:
@@ -93,37 +92,30 @@ def sliding_clicks_per_user(records: DataFrame, length="60 seconds", slide="10 s
                        value=F.col("click_count"), out="clicks")
 
 
-# Clicks one task expands for one message; larger messages are cut into
-# chunks of this many clicks that are spread over the cluster first.
+# Clicks one task expands at a time.
 EXPAND_CHUNK = 100_000
 
 
 def expand_clicks(records: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per click: a message with n >= 1 clicks gives ``click_no`` 1..n.
 
-    A message with up to ``chunk`` clicks is expanded where it is. A larger one
-    (a single message can carry a million clicks) is first cut into chunk rows,
-    which are spread round-robin over the session's parallelism, and each chunk
-    is expanded by its own task, so no task expands a whole hot message.
-    Messages without clicks give no rows. Ranges are never empty here, so the
-    outer explode is exact and spares the ``size > 0`` filter Spark infers for
-    a plain explode (which would build each range twice).
+    Every message is cut into chunks of ``chunk`` clicks, which are spread by
+    message and chunk before they are expanded, so a message of a million clicks
+    is shared out. Messages without clicks give no rows. Ranges are never empty
+    here, so the outer explode is exact and spares the ``size > 0`` filter Spark
+    infers for a plain explode (which would build each range twice).
     """
     n = F.col("click_count")
     keys = ["topic", "partition", "offset", "uid"]
-    positive = records.where(n >= 1).select(*keys, "click_count")
-    small = positive.where(n <= chunk).select(
-        *keys, F.explode_outer(F.sequence(F.lit(1), n)).alias("click_no")
-    )
     last_chunk = F.floor((n - F.lit(1)) / F.lit(chunk)).cast("int")
-    chunks = positive.where(n > chunk).select(
+    chunks = records.where(n >= 1).select(
         *keys, "click_count", F.explode_outer(F.sequence(F.lit(0), last_chunk)).alias("_chunk")
     )
-    spread = chunks.repartition(records.sparkSession.sparkContext.defaultParallelism)
     first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     last = F.least(n, (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
-    big = spread.select(*keys, F.explode_outer(F.sequence(first, last)).alias("click_no"))
-    return small.unionByName(big)
+    return chunks.repartition("topic", "partition", "offset", "_chunk").select(
+        *keys, F.explode_outer(F.sequence(first, last)).alias("click_no")
+    )
 
 
 def scale_clicks(records: DataFrame, factor: int = 3) -> DataFrame:

@@ -21,7 +21,7 @@ BATCH_INDEX_BUCKET_SECONDS = 86_400
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per delivered line; a redelivery (same ``seq``) counts once."""
-    return feed.dropDuplicates(["seq"])
+    return feed.distinct()
 
 
 def tokens(lines: DataFrame, rule: str = "comma_or_space", keep: tuple[str, ...] = ("seq", "ts")) -> DataFrame:
@@ -66,55 +66,37 @@ def batch_index(batch_ends: DataFrame, bucket_seconds: int = BATCH_INDEX_BUCKET_
     return with_idx.withColumn("last_idx", last_idx)
 
 
-# Most batch ends spread from one array shipped with every task (200,000
-# timestamps are 1.6 MB, about 11 days of 5-second batches); beyond this the
-# spread is joined to the distributed batch index instead.
-MAX_SPREAD_BATCHES = 200_000
+def total_history(toks: DataFrame, interval="5 seconds") -> DataFrame:
+    """Each word's total after every batch it occurs in: ``word, batch_end, total``
+    and ``until``, the end of the batch that changes the total next (null for the
+    latest). A word's total after any batch is that of the row whose span holds it."""
+    counts = toks.groupBy("word", window_end("ts", interval).alias("batch_end")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    by_word = Window.partitionBy("word").orderBy("batch_end")
+    return counts.select(
+        "word", "batch_end",
+        F.sum("_n").over(by_word.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("total"),
+        F.lead("batch_end").over(by_word).alias("until"),
+    )
 
 
 def state_snapshots(toks: DataFrame, interval="5 seconds") -> DataFrame:
     """After each non-empty batch, every word seen so far with its total.
 
-    Per word, its totals change only in the batches it occurs in; between two
-    such batches the total is constant. Each (word, occurrence batch) row is
-    therefore spread over the non-empty batches up to the word's next
-    occurrence (or the last batch). The per-(word, batch) counts are written
-    once and reused; the spread reads batch ends from one sorted array when
-    the number of batches is bounded (it grows with the time span, not with
-    the data), else from a join with the batch index. A span is never empty,
-    so it is exploded with the outer form, which spares the ``size > 0``
-    filter Spark infers for a plain explode (and with it building every span
-    twice). Nothing is computed for batches without tokens.
+    The rows of :func:`total_history` are spread over the batches in their
+    spans. The result has words times batches rows; the history holds the same
+    and grows with the feed only. A span is never empty, so it is exploded with
+    the outer form, which spares the ``size > 0`` filter Spark infers for a
+    plain explode (and with it building every span twice).
     """
-    counts = cut_lineage(
-        toks.groupBy("word", window_end("ts", interval).alias("batch_end")).agg(
-            F.count(F.lit(1)).alias("_n")
-        ),
-        "state_snapshot_counts",
-    )
-    cum = counts.withColumn(
-        "total",
-        F.sum("_n").over(
-            Window.partitionBy("word").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    index = cut_lineage(batch_index(counts), "state_snapshot_batches")
-    with_idx = cum.join(index, "batch_end")
-    nxt = F.lead("idx").over(Window.partitionBy("word").orderBy("idx"))
-    spans = with_idx.withColumn("_upto", F.coalesce(nxt - F.lit(1), F.col("last_idx")))
-    n_batches = index.count()
-    if n_batches <= MAX_SPREAD_BATCHES:
-        ends = index.agg(F.sort_array(F.collect_list("batch_end")).alias("e")).scalar()
-        return spans.select(
-            F.explode_outer(F.slice(ends, F.col("idx") + 1, F.col("_upto") - F.col("idx") + 1))
-            .alias("batch_end"),
-            "word",
-            F.col("total").cast("bigint").alias("total"),
-        )
-    spread = spans.select("word", "total", F.explode_outer(F.sequence("idx", "_upto")).alias("idx"))
-    return spread.join(index.select("batch_end", "idx"), "idx").select(
-        "batch_end", "word", F.col("total").cast("bigint").alias("total")
-    )
+    history = cut_lineage(total_history(toks, interval), "total_history")
+    index = cut_lineage(batch_index(history), "state_snapshot_batches")
+    ends = index.select(F.col("batch_end").alias("until"), F.col("idx").alias("_next"))
+    spans = history.join(index, "batch_end").join(ends, "until", "left")
+    upto = F.coalesce(F.col("_next") - F.lit(1), F.col("last_idx"))
+    spread = spans.select("word", "total", F.explode_outer(F.sequence("idx", upto)).alias("idx"))
+    return spread.join(index.select("batch_end", "idx"), "idx").select("batch_end", "word", "total")
 
 
 def window_texts(lines: DataFrame, length="3 seconds", slide="1 second",

@@ -1,9 +1,7 @@
 """Joins of keyed lines with a flag list, and the per-batch self join.
 
-Flag lists are joined with ``broadcast`` only when their size has been
-measured under a bound; otherwise the join is left to the planner (a shuffle
-join, which adaptive execution may still turn into a broadcast once it sees
-runtime sizes).
+No join carries a hint: Spark broadcasts a side when its size in bytes is below
+its own threshold, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -11,28 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``row_limit`` rows, else ``df``.
-
-    The check counts at most ``row_limit + 1`` rows, so it stays cheap for a
-    large side.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def lookup_left_join(keyed: DataFrame, dim: DataFrame, key: str, dim_key: str,
-                     dim_cols: list[str], broadcast_dim: bool = True) -> DataFrame:
+                     dim_cols: list[str]) -> DataFrame:
     """Each row of ``keyed`` with the matching rows of ``dim`` (exact key
     equality); rows without a match, or with a null key, keep one row with null
     ``dim_cols``. A key listed n times gives n rows."""
     side = dim.select(F.col(dim_key).alias("_dim_key"), *dim_cols)
-    if broadcast_dim:
-        side = bounded_broadcast(side)
     return keyed.join(side, keyed[key] == side["_dim_key"], "left").drop("_dim_key")
 
 
@@ -41,22 +23,16 @@ def blocked_keys(dim: DataFrame, name: str = "name", flag: str = "flag") -> Data
     return dim.where(F.col(flag)).select(F.col(name).alias("_blocked")).distinct()
 
 
-def blacklist_filter(lines: DataFrame, dim: DataFrame, key: str = "key",
-                     broadcast_dim: bool = True) -> DataFrame:
+def blacklist_filter(lines: DataFrame, dim: DataFrame, key: str = "key") -> DataFrame:
     """Drop the rows whose ``key`` is flagged true at least once in ``dim``;
     all other rows (absent, false or null flags, null keys) pass once each."""
     blocked = blocked_keys(dim)
-    if broadcast_dim:
-        blocked = bounded_broadcast(blocked)
     return lines.join(blocked, lines[key] == blocked["_blocked"], "left_anti")
 
 
-def mark_blocked(lines: DataFrame, dim: DataFrame, key: str = "key",
-                 broadcast_dim: bool = True) -> DataFrame:
+def mark_blocked(lines: DataFrame, dim: DataFrame, key: str = "key") -> DataFrame:
     """Add a boolean ``blocked``; rows never multiply."""
     blocked = blocked_keys(dim)
-    if broadcast_dim:
-        blocked = bounded_broadcast(blocked)
     joined = lines.join(blocked, lines[key] == blocked["_blocked"], "left")
     return joined.withColumn("blocked", F.col("_blocked").isNotNull()).drop("_blocked")
 

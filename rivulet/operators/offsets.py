@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.config import cut_lineage
-from rivulet.operators.joins import bounded_broadcast
 from rivulet.operators.prefix import row_number_within
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -24,7 +23,7 @@ OFFSET_BUCKET_SPAN = 1_000_000
 
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message; copies of a message (a batch landed twice) collapse."""
-    return log.dropDuplicates(MESSAGE_KEY)
+    return log.distinct()
 
 
 def offset_ranges(messages: DataFrame, batch_cols: list[str]) -> DataFrame:
@@ -63,7 +62,7 @@ def group_positions(ledger: DataFrame, group: str) -> DataFrame:
 def unconsumed(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's position; partitions without a
     position are read from their earliest offset."""
-    pos = bounded_broadcast(positions.select("topic", "partition", "position"))
+    pos = positions.select("topic", "partition", "position")
     joined = messages.join(pos, ["topic", "partition"], "left")
     return joined.where(
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))
@@ -78,18 +77,6 @@ def starting_offsets_json(positions_rows: list[tuple[str, int, int]]) -> str:
     return json.dumps(spec)
 
 
-# Most consumer groups one ledger may name; their ids are a small list of metadata.
-MAX_GROUPS = 10_000
-
-
-def _group_ids(ledger: DataFrame):
-    """The ledger's consumer group ids as an array literal (checked to be small)."""
-    rows = ledger.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"the ledger names more than {MAX_GROUPS} consumer groups")
-    return F.array(*[F.lit(r[0]) for r in rows]).cast("array<string>")
-
-
 def consumer_lag(keys: DataFrame, ledger: DataFrame,
                  bucket_span: int = OFFSET_BUCKET_SPAN) -> DataFrame:
     """Per consumer group and log partition: position, end offset and lag (the
@@ -115,22 +102,22 @@ def consumer_lag(keys: DataFrame, ledger: DataFrame,
     per_partition = per_bucket.groupBy("topic", "partition").agg(
         F.sum("_n").alias("_total"), (F.max("_max") + F.lit(1)).alias("end_offset")
     )
-    grid = per_partition.withColumn("group_id", F.explode(_group_ids(ledger)))
+    # The result has a row for every group and partition, so this product is its size.
+    grid = per_partition.crossJoin(ledger.select("group_id").distinct())
 
     positions = ledger_positions(ledger).select(
         "group_id", "topic", "partition", F.col("offset").alias("position")
     ).withColumn("_pbucket", bucket_of("position"))
-    pos_small = bounded_broadcast(positions)
 
     later_buckets = (
-        per_bucket.join(pos_small, ["topic", "partition"])
+        per_bucket.join(positions, ["topic", "partition"])
         .where(F.col("_bucket") > F.col("_pbucket"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.sum("_n").alias("_later"))
     )
     in_position_bucket = keys.select(
         "topic", "partition", "offset", bucket_of("offset").alias("_pbucket")
-    ).join(pos_small, ["topic", "partition", "_pbucket"])
+    ).join(positions, ["topic", "partition", "_pbucket"])
     same_bucket = (
         in_position_bucket.where(F.col("offset") >= F.col("position"))
         .select("group_id", "topic", "partition", "offset")

@@ -1,63 +1,11 @@
-"""Row-level and partition-level transforms: projections, predicates, views,
-limits, expansion, scaling, per-partition order and side metrics."""
+"""Row selections, limits and SQL over named views."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def append_suffix(df: DataFrame, col: str, suffix: str, out: str = "value") -> DataFrame:
-    """``col`` followed by a constant ``suffix``, byte for byte."""
-    return df.withColumn(out, F.concat(F.col(col), F.lit(suffix)))
-
-
-def expand_range(df: DataFrame, col: str, out: str = "value") -> DataFrame:
-    """One row per integer 1..n of ``col``; n < 1 (or null) gives no rows.
-
-    Rows with n < 1 are dropped first, so every range is non-empty and the
-    outer explode is exact; it spares the ``size > 0`` filter Spark infers for
-    a plain explode, which would build every range twice.
-    """
-    n = F.col(col)
-    keep = [c for c in df.columns if c != out]
-    return df.where(n >= 1).select(*keep, F.explode_outer(F.sequence(F.lit(1), n.cast("int"))).alias(out))
-
-
-def broadcast_scale(df: DataFrame, col: str, factor, out: str = "scaled") -> DataFrame:
-    """``col * factor`` as BIGINT. A Python number is inlined as a literal; a
-    one-row DataFrame factor (data, not a constant) becomes a scalar subquery,
-    evaluated once and shipped to every task with the plan."""
-    if isinstance(factor, DataFrame):
-        value = factor.select(F.col(factor.columns[0]).cast("bigint")).scalar()
-        return df.withColumn(out, F.col(col).cast("bigint") * value)
-    return df.withColumn(out, F.col(col).cast("bigint") * F.lit(int(factor)).cast("bigint"))
-
-
-def partition_tag(df: DataFrame, col: str, out: str = "value") -> DataFrame:
-    """``"<partition id>,<value>"`` for each row."""
-    return df.select(F.concat_ws(",", F.spark_partition_id(), F.col(col)).alias(out))
-
-
-def partition_pairs(df: DataFrame, col: str, seq_col: str) -> DataFrame:
-    """``(x, x)`` pairs with each row's position in *reverse* order within its
-    partition (``pos``), as an iterator that prepends would emit them."""
-    part = F.spark_partition_id()
-    tagged = df.withColumn("_part", part)
-    w = Window.partitionBy("_part").orderBy(F.col(seq_col).desc())
-    return tagged.select(
-        F.col("_part").alias("partition"),
-        (F.row_number().over(w) - 1).alias("pos"),
-        F.col(col).alias("left"),
-        F.col(col).alias("right"),
-    )
-
-
-def contains_filter(df: DataFrame, col: str, needle: str) -> DataFrame:
-    """Rows whose ``col`` holds ``needle`` as a case-sensitive substring."""
-    return df.where(F.col(col).contains(F.lit(needle)))
-
-
 def select_where(df: DataFrame, cols: list[str], equals: dict[str, object],
                  aliases: dict[str, str] | None = None) -> DataFrame:
     """Rows where every ``col = value`` holds (nulls never match), projected to
@@ -84,10 +32,3 @@ def limit_rows(df: DataFrame, n: int = 100, order_by: list[str] | None = None) -
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
-
-
-def observed_sum(df: DataFrame, col: str, name: str = "observed_sum") -> tuple[DataFrame, Observation]:
-    """Attach a sum of ``col`` that is gathered by the next action on the frame."""
-    obs = Observation(name)
-    observed = df.observe(obs, F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("total"))
-    return observed, obs

@@ -12,39 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import json_document_problem
+from rivulet.functions.records import with_object
 from rivulet.sources.readers import document_scan, jdbc_scan
 from rivulet.sources.tables import read_table
 from rivulet.streaming.sinks import preview_table
 
+# For readers of whole files; the landed documents are read field by field below.
 CITY_SCHEMA = "id INT, cityId INT, cityName STRING, address STRING"
-CITY_FIELDS = ["id", "cityId", "cityName", "address"]
+
+
+def read_city_documents(docs: DataFrame, body: str = "body") -> DataFrame:
+    """``docs`` with ``_doc``: the declared fields, null for a body that is not
+    one well-formed JSON object. Text fields are still of any JSON type."""
+    fields = "id:int,cityId:int,cityName:variant,address:variant"
+    return with_object(docs, body, fields, "_doc", allowNumericLeadingZeros="true")
 
 
 def parse_city_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """``doc_id`` and the four declared fields; all four are null for a body that
-    is not one well-formed JSON object."""
-    parsed = docs.select(
-        "doc_id",
-        F.from_json(F.col(body), CITY_SCHEMA, {"allowNumericLeadingZeros": "true"}).alias("_doc"),
-        json_document_problem(body).alias("_bad"),
-    )
-    return parsed.select(
-        "doc_id", *[F.when(~F.col("_bad"), F.col("_doc")[f]).alias(f) for f in CITY_FIELDS]
+    """``doc_id`` and the four declared fields; a field of another JSON type is
+    null, and all four are null for a body that is not one well-formed JSON object."""
+
+    def text(name: str) -> F.Column:
+        value = F.col("_doc")[name]
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    return read_city_documents(docs, body).select(
+        "doc_id", "_doc.id", "_doc.cityId", text("cityName").alias("cityName"), text("address").alias("address")
     )
 
 
 def city_json_load(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
     """City documents under the declared schema."""
-    loaded = parse_city_documents(read_table(spark, data_dir, "city_docs", spread=True))
+    loaded = parse_city_documents(read_table(spark, data_dir, "city_docs"))
     preview_table(loaded, preview_rows)
     return loaded
 
 
 def city_docs_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """City documents that are not one well-formed JSON object."""
-    docs = read_table(spark, data_dir, "city_docs", spread=True)
-    return docs.where(json_document_problem("body")).select("doc_id", "body")
+    docs = read_table(spark, data_dir, "city_docs")
+    return read_city_documents(docs).where("_doc is null").select("doc_id", "body")
 
 
 def load_document_collection(spark: SparkSession, path: str, preview_rows: int = 20,

@@ -23,17 +23,18 @@ RUNNING_TOTAL_BUCKET_SECONDS = 60
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True))
+    """The parsed log, copies of messages still in it."""
+    return ops.parse_click_log(read_table(spark, data_dir, "click_log"), dedupe=False)
 
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed click messages: one row per distinct message that is a JSON object."""
-    return ops.click_records(parsed_log(spark, data_dir))
+    return ops.click_records(parsed_log(spark, data_dir)).distinct()
 
 
 def malformed_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine beside ``click_records``: tombstones and non-object values."""
-    return ops.malformed_messages(parsed_log(spark, data_dir))
+    return ops.malformed_messages(parsed_log(spark, data_dir)).distinct()
 
 
 def clicks_per_user(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
@@ -43,7 +44,8 @@ def clicks_per_user(spark: SparkSession, data_dir: str, interval="5 seconds") ->
 
 def clicks_per_user_event_day(spark: SparkSession, data_dir: str, interval="1 day") -> DataFrame:
     """Clicks per user and UTC day of the message's own event time, late ones included."""
-    return ops.clicks_per_user_event_window(parsed_log(spark, data_dir), interval)
+    timed = parsed_log(spark, data_dir).select(*offs.MESSAGE_KEY, "is_object", "event_time", "uid", "click_count")
+    return ops.clicks_per_user_event_window(timed.distinct(), interval)
 
 
 def sliding_clicks_per_user(spark: SparkSession, data_dir: str, length="60 seconds",
@@ -93,21 +95,21 @@ def observed_click_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed log with copies of a message removed."""
-    return offs.distinct_messages(read_table(spark, data_dir, "click_log", spread=True))
+    return offs.distinct_messages(read_table(spark, data_dir, "click_log"))
 
 
 def topic_offset_report(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
     """Offset range and message count per batch of log time and partition."""
     from rivulet.operators.windows import window_end
 
-    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset", "timestamp")
+    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset", "timestamp")
     msgs = offs.distinct_messages(keys).withColumn("batch_end", window_end("timestamp", interval))
     return offs.offset_ranges(msgs, ["batch_end"])
 
 
 def capped_batch_plan(spark: SparkSession, data_dir: str, cap: int = 5000) -> DataFrame:
     """The batch each message falls in when the log is drained with a per-partition cap."""
-    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset")
+    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset")
     return offs.capped_batches(keys.distinct(), cap).select("topic", "partition", "offset", "batch_no")
 
 
@@ -118,7 +120,7 @@ def ledger_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv") -> DataFrame:
     """The log messages a consumer group has not consumed yet."""
-    log = offs.distinct_messages(read_table(spark, data_dir, "click_log", spread=True))
+    log = offs.distinct_messages(read_table(spark, data_dir, "click_log"))
     positions = offs.group_positions(read_table(spark, data_dir, "offset_ledger"), group)
     return offs.unconsumed(log, positions).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
@@ -127,7 +129,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group's position is behind the end of each partition."""
-    keys = read_table(spark, data_dir, "click_log", spread=True).select("topic", "partition", "offset")
+    keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset")
     return offs.consumer_lag(keys, read_table(spark, data_dir, "offset_ledger"))
 
 
@@ -168,9 +170,9 @@ def click_totals_per_os(spark: SparkSession, data_dir: str, interval="1 day") ->
     time; a missing or null os_type is its own group (null)."""
     from rivulet.operators.windows import window_end
 
-    parsed = ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True),
-                                 extra_fields=("os_type",))
-    timed = parsed.where("is_object AND event_time IS NOT NULL").select(
+    parsed = ops.parse_click_log(read_table(spark, data_dir, "click_log"), False, ("os_type",))
+    columns = [*offs.MESSAGE_KEY, "is_object", "event_time", "os_type", "click_count"]
+    timed = parsed.select(*columns).distinct().where("is_object AND event_time IS NOT NULL").select(
         window_end(F.timestamp_millis("event_time"), interval).alias("window_end"),
         F.lower(F.trim("os_type")).alias("os_type"),
         "click_count",
@@ -189,7 +191,8 @@ def late_message_report(spark: SparkSession, data_dir: str, delay="10 minutes",
     from rivulet.config import to_micros
     from rivulet.operators.windows import window_end
 
-    records = ops.parse_click_log(read_table(spark, data_dir, "click_log", spread=True)).where("is_object")
+    parsed = parsed_log(spark, data_dir).where("is_object")
+    records = parsed.select(*offs.MESSAGE_KEY, "timestamp", "event_time").distinct()
     lag_us = F.unix_micros("timestamp") - F.col("event_time") * F.lit(1000)
     bound = F.lit(to_micros(delay))
     has_time = F.col("event_time").isNotNull()
@@ -232,7 +235,7 @@ records AS (
     SELECT topic, "partition", "offset", "timestamp",
            json_extract_string(ov, '$.uid') AS uid,
            coalesce(try_cast(trunc(try_cast(trim(json_extract_string(ov, '$.click_count'))
-                    AS DECIMAL(38, 10))) AS INTEGER), 0) AS click_count,
+                    AS DECIMAL(38, 18))) AS INTEGER), 0) AS click_count,
            json_extract(ov, '$.event_time') AS event_time_json
     FROM parsed WHERE is_object
 )
@@ -379,7 +382,7 @@ CLICK_TOTALS_PER_OS_SQL = "WITH " + MESSAGES_SQL + """,
 timed AS (
     SELECT lower(trim(json_extract_string(ov, '$.os_type'))) AS os_type,
            coalesce(try_cast(trunc(try_cast(trim(json_extract_string(ov, '$.click_count'))
-                    AS DECIMAL(38, 10))) AS INTEGER), 0) AS click_count,
+                    AS DECIMAL(38, 18))) AS INTEGER), 0) AS click_count,
            try_cast(json_extract_string(ov, '$.event_time') AS BIGINT) AS et
     FROM parsed
     WHERE is_object AND json_type(json_extract(ov, '$.event_time')) IN ('BIGINT', 'UBIGINT')

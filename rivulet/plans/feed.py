@@ -19,7 +19,7 @@ from rivulet.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.distinct_lines(read_table(spark, data_dir, "sentence_feed", spread=True))
+    return ops.distinct_lines(read_table(spark, data_dir, "sentence_feed").select("seq", "ts", "line"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,11 @@ def word_state_snapshot(spark: SparkSession, data_dir: str, interval="5 seconds"
     return ops.state_snapshots(ops.tokens(lines(spark, data_dir), "whitespace"), interval)
 
 
+def word_total_history(spark: SparkSession, data_dir: str, interval="5 seconds") -> DataFrame:
+    """Each word's total after every batch it occurs in, and until when it holds."""
+    return ops.total_history(ops.tokens(lines(spark, data_dir), "whitespace"), interval)
+
+
 def word_running_total(spark: SparkSession, data_dir: str,
                        bucket_span: int = ops.SEQ_BUCKET_SPAN) -> DataFrame:
     """Each word occurrence with its word's running total in delivery order."""
@@ -61,13 +66,13 @@ def word_running_total(spark: SparkSession, data_dir: str,
 
 def matching_line_count(spark: SparkSession, data_dir: str, needle: str = "Spark") -> DataFrame:
     """Number of lines holding ``needle`` (case-sensitive substring)."""
-    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed", spread=True), needle)
+    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed"), needle)
     return hits.agg(F.count_distinct("seq").alias("count"))
 
 
 def contains_filter(spark: SparkSession, data_dir: str, needle: str = "Spark") -> DataFrame:
     """The lines holding ``needle`` (case-sensitive substring), unchanged."""
-    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed", spread=True), needle)
+    hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed"), needle)
     return ops.distinct_lines(hits).select("seq", "ts", "source", "line")
 
 
@@ -182,6 +187,16 @@ FROM batches JOIN per ON per.b <= batches.b
 GROUP BY ALL
 """
 
+WORD_TOTAL_HISTORY_SQL = "WITH " + WS_TOKENS_SQL + """,
+per AS (
+    SELECT (epoch_us(ts) // 5000000 + 1) * 5000000 AS b, word, count(*) AS n FROM tokens GROUP BY ALL
+)
+SELECT word, make_timestamp(b) AS batch_end,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY b) AS BIGINT) AS total,
+       make_timestamp(lead(b) OVER (PARTITION BY word ORDER BY b)) AS until
+FROM per
+"""
+
 WORD_RUNNING_TOTAL_SQL = "WITH " + WS_TOKENS_SQL + """
 SELECT seq, pos, word,
        count(*) OVER (PARTITION BY word ORDER BY seq, pos

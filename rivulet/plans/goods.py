@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import attention_score, goods_columns_of, goods_parts, two_decimals
@@ -32,17 +32,17 @@ def unusable(records: DataFrame) -> F.Column:
     return cond
 
 
-def scored(records: DataFrame) -> DataFrame:
-    """``seq, goods_id, score``: the attention score as a two-decimal string."""
+def scored(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``seq, goods_id, score`` (and ``keep``): the attention score as a two-decimal string."""
     return records.select(
-        "seq", "goods_id",
+        *keep, "seq", "goods_id",
         two_decimals(attention_score("views", "stay", "favorite", "bought")).alias("score"),
     )
 
 
 def goods_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct goods line as an id and four numeric fields."""
-    return goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines", spread=True)))
+    return goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines")))
 
 
 def goods_attention_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +52,40 @@ def goods_attention_score_batch(spark: SparkSession, data_dir: str) -> DataFrame
 
 def malformed_goods_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be scored because a numeric field is missing or not a number."""
-    records = goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines", spread=True)), True)
+    records = goods_record_rows(distinct_lines(read_table(spark, data_dir, "goods_lines")), True)
     return records.where(unusable(records)).select("seq", "line")
 
 
+def goods_attention_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` goods with the highest summed attention score of each UTC day,
+    ties by goods id: ``day, rank, goods_id, total_score``.
+
+    Scores are summed as written, with two decimals; lines that cannot be scored
+    do not count. Spark keeps only the first ``k`` of a day in each task before
+    it ranks them together.
+    """
+    lines = distinct_lines(read_table(spark, data_dir, "goods_lines").select("seq", "ts", "line"))
+    parts = lines.select("ts", "seq", goods_parts("line").alias("_parts"))
+    scores = scored(parts.select("ts", "seq", *goods_columns_of(F.col("_parts"))), keep=("ts",))
+    totals = (
+        scores.select(F.to_date("ts").alias("day"), "goods_id", F.col("score").try_cast("decimal(22,2)").alias("score"))
+        .where("score is not null")
+        .groupBy("day", "goods_id").agg(F.sum("score").cast("decimal(38,2)").alias("total_score"))
+    )
+    ranked = totals.withColumn("rank", F.row_number().over(
+        Window.partitionBy("day").orderBy(F.desc("total_score"), "goods_id")))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "goods_id", "total_score")
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
 _GOODS_SQL = r"""
 lines AS (SELECT * FROM goods_lines QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+cut AS (SELECT seq, line, string_split(line, '::') AS c FROM lines),
 parts AS (
     SELECT seq, line, CASE WHEN line = '' THEN [''] ELSE
-           string_split(regexp_replace(line, '(::)+$', ''), '::') END AS p
-    FROM lines
+           c[1:coalesce(list_max(list_transform(c, lambda x, i: CASE WHEN x <> '' THEN i END)), 0)] END AS p
+    FROM cut
 ),
 num AS (
     SELECT seq, line, p[1] AS goods_id,
@@ -90,3 +112,17 @@ SELECT seq, goods_id,
                   AS DECIMAL(38, 18)), 2) AS VARCHAR) AS score
 FROM records
 """
+
+GOODS_ATTENTION_TOP_K_SQL = "WITH " + _GOODS_SQL + """,
+scores AS (
+    SELECT CAST(lines.ts AS DATE) AS day, goods_id,
+           round(CAST(CAST(((0.8 * views + 0.6 * stay) + favorite) + bought AS VARCHAR) AS DECIMAL(38, 18)), 2) AS score
+    FROM records JOIN lines USING (seq)
+),
+totals AS (
+    SELECT day, goods_id, CAST(sum(score) AS DECIMAL(38, 2)) AS total_score
+    FROM scores WHERE score IS NOT NULL GROUP BY ALL
+)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY total_score DESC, goods_id) AS rank, goods_id, total_score
+FROM totals QUALIFY rank <= 10
+"""

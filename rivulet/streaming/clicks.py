@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import new_work_dir, to_interval_string
+from rivulet.config import new_work_dir, path_exists, to_interval_string
 from rivulet.operators.clicks import malformed_messages, parse_click_log
 from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
 from rivulet.operators.windows import window_end
@@ -96,7 +96,7 @@ class ClickBatchSink:
             preview(ranges.orderBy("topic", "partition"), self.preview_rows,
                     f"micro-batch {batch_id}: offset ranges")
             if self.ledger_dir is not None and self.group_id is not None:
-                committed = ranges.select(
+                committed = self._furthest(ranges, batch_id).select(
                     F.lit(self.group_id).alias("group_id"), "topic", "partition",
                     F.col("until_offset").alias("offset"),
                     F.lit(self.batch_id_base + batch_id).cast("bigint").alias("batch_id"),
@@ -106,6 +106,19 @@ class ClickBatchSink:
         finally:
             parsed.unpersist()
 
+    def _furthest(self, ranges: DataFrame, batch_id: int) -> DataFrame:
+        """``ranges`` with the largest end offset so far: files may arrive out of offset order."""
+        spark = ranges.sparkSession
+        if not path_exists(spark, self.ledger_dir):
+            return ranges
+        earlier = (
+            read_batches(spark, self.ledger_dir, LEDGER_SCHEMA + ", micro_batch bigint")
+            .where(F.col("micro_batch") < batch_id)
+            .groupBy("topic", "partition").agg(F.max("offset").alias("_before"))
+        )
+        return ranges.join(earlier, ["topic", "partition"], "left").withColumn(
+            "until_offset", F.greatest("until_offset", "_before"))
+
 
 def window_totals(out_dir: str, spark: SparkSession) -> DataFrame:
     """Clicks per window and uid, adding the shares of every micro-batch."""
@@ -175,13 +188,14 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     user and batch; end offsets are appended to the group's ledger after each
     micro-batch's output.
 
-    The stream is cut at the positions by a join with the (small, broadcast)
-    position table; a topic reader would take them as ``startingOffsets``
+    Positions come from the landed ledger and, when ``out_dir`` names an earlier
+    run's folder, from what that run appended. The stream is cut at them by a
+    join with the position table; a topic reader would take them as ``startingOffsets``
     (see :func:`rivulet.operators.offsets.starting_offsets_json`).
     """
     out_dir = out_dir or new_work_dir(spark, "resume_click_totals")
-    ledger = read_table(spark, data_dir, "offset_ledger")
-    positions = F.broadcast(group_positions(ledger, group))
+    ledger = _whole_ledger(spark, data_dir, out_dir)
+    positions = group_positions(ledger, group)
     base = ledger.where(F.col("group_id") == group).agg(F.max("batch_id")).first()[0]
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
     unread = log.join(positions, ["topic", "partition"], "left").where(
@@ -196,9 +210,16 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
 
 def stored_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions after a run: the landed ledger plus the rows the run appended."""
+    return ledger_positions(_whole_ledger(spark, data_dir, out_dir))
+
+
+def _whole_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The landed ledger and the rows that runs in ``out_dir`` appended."""
     landed = read_table(spark, data_dir, "offset_ledger")
+    if not path_exists(spark, f"{out_dir}/ledger"):
+        return landed
     appended = read_batches(spark, f"{out_dir}/ledger", LEDGER_SCHEMA + ", micro_batch bigint")
-    return ledger_positions(landed.unionByName(appended.select(*landed.columns)))
+    return landed.unionByName(appended.select(*landed.columns))
 
 
 def message_log_as_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -144,19 +144,25 @@ def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_sql_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    sql: str | None = None, dedupe: str = "exact") -> DataFrame:
+                    sql: str | None = None, dedupe: str = "exact",
+                    output_mode: str = "complete") -> DataFrame:
     """Register the feed stream as a view and run SQL over it; by default the
-    number of lines and tokens per feeder, emitted as a complete table."""
+    number of lines and tokens per feeder, emitted as a complete table.
+
+    SQL that does not aggregate needs ``output_mode="append"``: every micro-batch
+    then adds its rows.
+    """
     out_dir = out_dir or new_work_dir(spark, "stream_sql_view")
     lines = _distinct(feed_stream(spark, data_dir), dedupe)
     lines.createOrReplaceTempView("feed_lines")
     result = spark.sql(sql or FEED_PER_SOURCE_QUERY)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/result")
+        # A complete table replaces the one before it; appended rows have a folder a batch.
+        write_batch(batch, f"{out_dir}/result", batch_id if output_mode == "append" else 0)
 
-    drain(result, f"{out_dir}/_checkpoint", handler, output_mode="complete")
-    return spark.read.parquet(f"{out_dir}/result")
+    drain(result, f"{out_dir}/_checkpoint", handler, output_mode=output_mode)
+    return read_batches(spark, f"{out_dir}/result").drop("batch_id")
 
 
 # Lines and whitespace-separated tokens per feeder over the feed view.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -29,6 +30,12 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if v is pd.NaT:
+        return None
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):

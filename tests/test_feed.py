@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from rivulet.plans import feed
 from tests.oracle import assert_same, assert_same_via_files
 
@@ -47,10 +49,10 @@ def test_running_total_buckets_do_not_change_the_result(spark, sf0001):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
-def test_snapshot_join_fallback_equals_the_array_spread(spark, sf0001, monkeypatch):
-    from rivulet.operators import feed as feed_ops
-
-    by_array = sorted(feed.word_state_snapshot(spark, sf0001).collect())
-    monkeypatch.setattr(feed_ops, "MAX_SPREAD_BATCHES", 0)
-    by_join = sorted(feed.word_state_snapshot(spark, sf0001).collect())
-    assert by_array == by_join
+def test_totals_after_every_batch_follow_from_the_history(spark, sf0001):
+    history = feed.word_total_history(spark, sf0001)
+    assert_same(history, sf0001, feed.WORD_TOTAL_HISTORY_SQL)
+    ends = history.select(F.col("batch_end").alias("after")).distinct()
+    held = ends.join(history, F.expr("batch_end <= after and (until is null or after < until)"))
+    snapshots = feed.word_state_snapshot(spark, sf0001)
+    assert sorted(held.select("after", "word", "total").collect()) == sorted(snapshots.collect())

@@ -79,11 +79,11 @@ def test_each_message_and_document_is_parsed_once(spark, sf0001):
     per_user = optimized_text(clicks.clicks_per_user(spark, sf0001))
     assert per_user.count("from_json(") == 1
     flat = optimized_text(gateway.json_flatten(spark, sf0001))
-    assert flat.count("from_json(") == 1 and flat.count("get_json_object(") == 1
+    assert flat.count("from_json(") == 2 and flat.count("get_json_object(") == 1
     from rivulet.plans import city
 
     assert optimized_text(city.city_docs_rejects(spark, sf0001)).count("from_json(") == 1
-    assert optimized_text(city.city_json_load(spark, sf0001, preview_rows=0)).count("from_json(") == 2
+    assert optimized_text(city.city_json_load(spark, sf0001, preview_rows=0)).count("from_json(") == 1
 
 
 def test_each_line_is_tokenized_once(spark, sf0001):

@@ -80,8 +80,8 @@ def test_blocked_and_passed_add_up(spark, users, deny_rows):
     lines = spark.createDataFrame([(i, f"{i} {u}") for i, u in enumerate(users)], "seq bigint, line string")
     keyed = lines.select("seq", field("line", 1, " ").alias("key"), "line")
     deny = spark.createDataFrame(deny_rows or [("nobody", False)], "name string, flag boolean")
-    passed = joins.blacklist_filter(keyed, deny, broadcast_dim=False).count()
-    marked = joins.mark_blocked(keyed, deny, broadcast_dim=False)
+    passed = joins.blacklist_filter(keyed, deny).count()
+    marked = joins.mark_blocked(keyed, deny)
     assert marked.count() == len(users)
     assert passed + marked.where("blocked").count() == len(users)
     blocked_names = {n for n, f in deny_rows if f}

@@ -17,6 +17,8 @@ CASES = [
     (goods.goods_records, goods.GOODS_RECORDS_SQL),
     (goods.malformed_goods_lines, goods.MALFORMED_GOODS_LINES_SQL),
     (goods.goods_attention_score_batch, goods.GOODS_ATTENTION_SCORE_SQL),
+    (goods.goods_attention_top_k, goods.GOODS_ATTENTION_TOP_K_SQL),
+    (gateway.sql_view, gateway.SQL_VIEW_SQL),
     (gateway.select_where, gateway.SELECT_WHERE_SQL),
     (gateway.gateway_bad_responses, gateway.GATEWAY_BAD_RESPONSES_SQL),
     (gateway.partitioned_overwrite, gateway.PARTITIONED_OVERWRITE_SQL),
