@@ -54,12 +54,14 @@ def drain(stream: DataFrame, checkpoint: str, handler: BatchHandler | None = Non
           timeout_seconds: float | None = None) -> StreamingQuery:
     """Run ``stream`` until everything available has been processed, then stop.
 
-    Raises the query's own error if it failed.
+    Raises the query's own error if it failed, and TimeoutError if
+    ``timeout_seconds`` end first; a restart goes on from the checkpoint.
     """
     query = start(stream, checkpoint, handler, output_mode, sink_path)
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:
         query.stop()
+        raise TimeoutError(f"the stream was not drained within {timeout_seconds} seconds")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
