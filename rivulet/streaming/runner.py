@@ -68,12 +68,6 @@ def drain(stream: DataFrame, checkpoint: str, handler: BatchHandler | None = Non
     return query
 
 
-def stop(query: StreamingQuery) -> None:
-    """Stop a query. A micro-batch cut short is not committed; it runs again on
-    restart, where the per-batch sinks overwrite its partial output."""
-    query.stop()
-
-
 def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append",
                rows: int = 20, available_now: bool = True) -> StreamingQuery:
     """Print each micro-batch's first ``rows`` rows (append, update or complete mode)."""
@@ -87,19 +81,3 @@ def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append",
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def to_topic(records: DataFrame, servers: str, checkpoint: str, topic: str | None = None,
-             available_now: bool = True) -> StreamingQuery:
-    """Publish a stream of ``key, value[, topic, partition]`` string records to
-    Kafka (connector jar on the classpath); ``topic`` fixes one output topic."""
-    writer = (
-        records.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("checkpointLocation", checkpoint)
-    )
-    if topic is not None:
-        writer = writer.option("topic", topic)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
