@@ -127,6 +127,18 @@ def two_decimals(x: Column) -> Column:
 
 
 def int_to_cell_bytes(n: Column | str) -> Column:
-    """A number as the 4-byte big-endian integer a wide-column store cell holds."""
-    as_int = _col(n).cast("int")
-    return F.unhex(F.lpad(F.right(F.hex(as_int), F.lit(8)), 8, "0"))
+    """A number as the 4-byte big-endian integer a wide-column store cell holds; a
+    larger one keeps its low 32 bits."""
+    return F.unhex(F.right(F.lpad(F.hex(_col(n).cast("bigint")), 16, "0"), F.lit(8)))
+
+
+def cell_bytes_to_int(cell: Column | str) -> Column:
+    """The number in a cell that :func:`int_to_cell_bytes` wrote."""
+    unsigned = F.conv(F.hex(_col(cell)), 16, 10).cast("bigint")
+    return F.when(unsigned >= 1 << 31, unsigned - F.lit(1 << 32)).otherwise(unsigned).cast("int")
+
+
+def amount_or_null(text: Column) -> Column:
+    """A plain decimal or exponent number rounded to two decimals, halves away from
+    zero; null for anything else and from 17 digits before the point."""
+    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("decimal(18,2)"))

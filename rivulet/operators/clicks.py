@@ -65,6 +65,16 @@ def malformed_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_user(rows: DataFrame) -> DataFrame:
+    """The rows that name a user: ``uid`` is neither null nor empty."""
+    return rows.where(F.col("uid") != "")
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def clicks_per_user(records: DataFrame, interval="5 seconds", ts: str = "timestamp",
                     end_col: str = "batch_end") -> DataFrame:
     """Sum of ``click_count`` per tumbling window of ``ts`` and exact ``uid``."""
@@ -133,7 +143,7 @@ def click_total_records(per_user: DataFrame, topic: str = "click_totals",
     The value is JSON ``{"uid", "batch_end" (epoch ms), "clicks"}``. With
     ``partitions``, records of one uid always go to the same partition.
     """
-    rows = per_user.where(F.col("uid").isNotNull() & (F.col("uid") != ""))
+    rows = with_user(per_user)
     value = F.to_json(
         F.struct(
             F.col("uid"),

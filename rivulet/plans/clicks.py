@@ -8,19 +8,15 @@ compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.config import new_work_dir
 from rivulet.operators import clicks as ops
 from rivulet.operators import offsets as offs
-from rivulet.operators.prefix import running_sum
+from rivulet.operators.prefix import running_max, running_sum
 from rivulet.sources.tables import read_table
 
-# Width of the time buckets that split one user's running total across tasks: a
-# minute of one hot user is a bounded unit of work at any volume.
-RUNNING_TOTAL_BUCKET_SECONDS = 60
-
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed log, copies of messages still in it."""
@@ -54,18 +50,51 @@ def sliding_clicks_per_user(spark: SparkSession, data_dir: str, length="60 secon
     return ops.sliding_clicks_per_user(click_records(spark, data_dir), length, slide)
 
 
-def click_running_total_per_user(spark: SparkSession, data_dir: str,
-                                 bucket_seconds: int = RUNNING_TOTAL_BUCKET_SECONDS) -> DataFrame:
+def click_running_total_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with its user's running click total in log order."""
-    records = click_records(spark, data_dir)
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
     totals = running_sum(
-        records, ["uid"], ["timestamp", "topic", "partition", "offset"], bucket,
-        value=F.col("click_count"), out="total",
+        click_records(spark, data_dir), ["uid"], ["timestamp", *offs.MESSAGE_KEY], value=F.col("click_count"),
     )
     return totals.select("topic", "partition", "offset", "uid", "total")
 
 
+def click_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen on a day are active ``day_no`` days later.
+
+    A user is active on each UTC day of log time with a message of theirs, and counts
+    once a day. Messages without a user are left out.
+    """
+    active = ops.with_user(ops.click_records(parsed_log(spark, data_dir))).select(
+        "uid", ops.utc_day("timestamp").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("uid"))
+    return active.withColumn("first_day", first).groupBy(
+        "first_day", F.date_diff("day", "first_day").alias("day_no")
+    ).agg(F.count(F.lit(1)).alias("users"))
+
+
+def web_clicks_with_last_app_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web click message with the same user's latest app click message at or before it.
+
+    Both topics are put in one order per user, in which the latest app message so far
+    is a running maximum; app messages come before web messages of the same moment.
+    Web messages without a user, or without an earlier app message, have no match.
+    """
+    records = click_records(spark, data_dir)
+    from_web = F.col("topic") == "web_clicks"
+    position = F.struct("timestamp", "partition", "offset")
+    known = ops.with_user(records.where(F.col("topic").isin("web_clicks", "app_clicks"))).withColumn("_web", from_web)
+    matched = running_max(
+        known, ["uid"], ["timestamp", "_web", "partition", "offset"], F.when(~F.col("_web"), position), "_app"
+    ).where("_web")
+    without_user = records.where(from_web & ~F.coalesce(F.col("uid") != "", F.lit(False)))
+    return matched.unionByName(without_user, allowMissingColumns=True).select(
+        "partition", "offset", "timestamp", "uid",
+        F.col("_app.partition").alias("app_partition"),
+        F.col("_app.offset").alias("app_offset"),
+        F.col("_app.timestamp").alias("app_timestamp"),
+    )
+
+
 def expand_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per click of each parsed message."""
     return ops.expand_clicks(click_records(spark, data_dir))
@@ -283,6 +312,29 @@ SELECT topic, "partition", "offset", uid,
 FROM records
 """
 
+CLICK_USER_RETENTION_SQL = "WITH " + MESSAGES_SQL + """,
+active AS (
+    SELECT DISTINCT uid, CAST("timestamp" AS DATE) AS day FROM records WHERE uid <> ''
+),
+firsts AS (SELECT uid, min(day) AS first_day FROM active GROUP BY uid)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, count(*) AS users
+FROM active JOIN firsts USING (uid) GROUP BY ALL
+"""
+
+WEB_CLICKS_WITH_LAST_APP_CLICK_SQL = "WITH " + MESSAGES_SQL + """,
+matches AS (
+    SELECT w."partition", w."offset",
+           max(row(a."timestamp", a."partition", a."offset")) AS app
+    FROM records w JOIN records a ON w.uid = a.uid AND a."timestamp" <= w."timestamp"
+    WHERE w.topic = 'web_clicks' AND a.topic = 'app_clicks' AND w.uid <> ''
+    GROUP BY ALL
+)
+SELECT w."partition", w."offset", w."timestamp", w.uid, m.app[2] AS app_partition,
+       m.app[3] AS app_offset, m.app[1] AS app_timestamp
+FROM records w LEFT JOIN matches m USING ("partition", "offset")
+WHERE w.topic = 'web_clicks'
+"""
+
 EXPAND_CLICKS_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", uid, CAST(n.click_no AS INTEGER) AS click_no
 FROM records, LATERAL (SELECT unnest(range(1, click_count + 1)) AS click_no) n

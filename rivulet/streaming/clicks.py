@@ -6,15 +6,16 @@ writes, each to the micro-batch's own folder (so a replayed micro-batch
 overwrites its earlier attempt):
 
 * ``quarantine``     - messages that are not JSON objects, with their log position;
-* ``totals``         - clicks per (window of log time, uid) seen in the micro-batch;
+* ``totals``         - clicks so far per (window of log time, uid) seen in the micro-batch;
+* ``cells``          - for jobs that keep a cell store, each such user's latest total as 4 bytes;
 * ``offset_ranges``  - per partition the offsets read and the message count;
 * the ledger         - only after the outputs above are complete, the end
   offset per partition, so positions never run ahead of the output.
 
-A window of log time can span micro-batches; each micro-batch contributes its
-share, and the store views add the shares of one window (a window's cell is
-replaced by a later window, never added to). Spark's checkpoint commits the
-micro-batch after the handler returns.
+A window of log time can span micro-batches; a micro-batch adds what it holds to what
+earlier ones stored for the window, so every stored total is whole and the latest one
+counts (a user's cell is replaced by a later window, never added to). Spark's checkpoint
+commits the micro-batch after the handler returns.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.config import new_work_dir, path_exists, to_interval_string
-from rivulet.operators.clicks import malformed_messages, parse_click_log
+from rivulet.operators.clicks import clicks_per_user, malformed_messages, parse_click_log, with_user
 from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
-from rivulet.operators.windows import window_end
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, LEDGER_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
 from rivulet.streaming.sinks import (
@@ -37,10 +37,11 @@ from rivulet.streaming.sinks import (
     read_batches,
     write_batch,
 )
-from rivulet.functions.records import int_to_cell_bytes, message_text
+from rivulet.functions.records import cell_bytes_to_int, int_to_cell_bytes, message_text
 from rivulet.plans import clicks as click_plans
 
 TOTALS_SCHEMA = "batch_end timestamp, uid string, clicks bigint"
+CELLS_SCHEMA = "row_key string, family string, qualifier string, cell binary, batch_end timestamp"
 
 
 def click_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,24 +73,27 @@ class ClickBatchSink:
     """``foreachBatch`` handler that writes one micro-batch of parsed messages."""
 
     def __init__(self, out_dir: str, interval="5 seconds", group_id: str | None = None,
-                 ledger_dir: str | None = None, batch_id_base: int = 0, preview_rows: int = 10):
+                 ledger_dir: str | None = None, batch_id_base: int = 0, preview_rows: int = 10,
+                 users_only: bool = False, keep_cells: bool = False):
         self.out_dir = out_dir
         self.interval = interval
         self.group_id = group_id
         self.ledger_dir = ledger_dir
         self.batch_id_base = batch_id_base
         self.preview_rows = preview_rows
+        self.users_only = users_only
+        self.keep_cells = keep_cells
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.dropDuplicates(MESSAGE_KEY).persist()
         try:
             write_batch(malformed_messages(parsed), f"{self.out_dir}/quarantine", batch_id)
-            totals = (
-                parsed.where("is_object")
-                .groupBy(window_end("timestamp", self.interval).alias("batch_end"), "uid")
-                .agg(F.sum("click_count").cast("bigint").alias("clicks"))
-            )
-            write_batch(totals, f"{self.out_dir}/totals", batch_id)
+            records = parsed.where("is_object")
+            shares = clicks_per_user(with_user(records) if self.users_only else records, self.interval)
+            write_batch(self._with_earlier(shares, batch_id), f"{self.out_dir}/totals", batch_id)
+            totals = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{self.out_dir}/totals/batch_id={batch_id}")
+            if self.keep_cells:
+                write_batch(cells_of(totals), f"{self.out_dir}/cells", batch_id)
             preview(totals, self.preview_rows, f"micro-batch {batch_id}: clicks per user")
             ranges = offset_ranges(parsed, [])
             write_batch(ranges, f"{self.out_dir}/offset_ranges", batch_id)
@@ -106,6 +110,17 @@ class ClickBatchSink:
         finally:
             parsed.unpersist()
 
+    def _with_earlier(self, shares: DataFrame, batch_id: int) -> DataFrame:
+        """``shares`` plus what earlier micro-batches stored for the same window and user."""
+        if batch_id == 0 or not path_exists(shares.sparkSession, f"{self.out_dir}/totals"):
+            return shares
+        stored = read_batches(shares.sparkSession, f"{self.out_dir}/totals", TOTALS_SCHEMA + ", batch_id bigint")
+        before = _latest_totals(stored.where(F.col("batch_id") < batch_id).join(
+            shares.select("batch_end").distinct(), "batch_end", "left_semi"))
+        same = (F.col("s.batch_end") == F.col("b.batch_end")) & F.col("s.uid").eqNullSafe(F.col("b.uid"))
+        return shares.alias("s").join(before.alias("b"), same, "left").select(
+            "s.batch_end", "s.uid", (F.col("s.clicks") + F.coalesce("b.clicks", F.lit(0))).alias("clicks"))
+
     def _furthest(self, ranges: DataFrame, batch_id: int) -> DataFrame:
         """``ranges`` with the largest end offset so far: files may arrive out of offset order."""
         spark = ranges.sparkSession
@@ -120,32 +135,31 @@ class ClickBatchSink:
             "until_offset", F.greatest("until_offset", "_before"))
 
 
-def window_totals(out_dir: str, spark: SparkSession) -> DataFrame:
-    """Clicks per window and uid, adding the shares of every micro-batch."""
-    shares = read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", batch_id bigint")
-    return shares.groupBy("batch_end", "uid").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+def _latest_totals(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("batch_end", "uid").agg(F.max_by("clicks", "batch_id").alias("clicks"))
 
 
-def _writable(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("uid").isNotNull() & (F.col("uid") != ""))
+def window_totals(out_dir: str, spark: SparkSession) -> DataFrame:
+    """Clicks per window and uid, as the last micro-batch that holds them stored them."""
+    return _latest_totals(read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", batch_id bigint"))
 
 
-def cells_view(totals: DataFrame) -> DataFrame:
-    """Each user's cell: the total of the latest window holding the user."""
-    latest = F.max_by(F.struct("clicks", "batch_end"), F.col("batch_end"))
-    per_user = _writable(totals).groupBy("uid").agg(latest.alias("_v"))
-    return per_user.select(
-        F.col("uid").alias("row_key"),
-        F.lit(CELL_FAMILY).alias("family"),
-        F.lit(CELL_QUALIFIER).alias("qualifier"),
-        F.col("_v.clicks").cast("bigint").alias("value"),
-        F.col("_v.batch_end").alias("batch_end"),
+def cells_of(totals: DataFrame) -> DataFrame:
+    """Each user's cell, ``clicks`` of the latest window as a 4-byte big-endian integer."""
+    return totals.groupBy("uid").agg(
+        F.max_by("clicks", "batch_end").alias("_clicks"), F.max("batch_end").alias("batch_end")
+    ).select(
+        F.col("uid").alias("row_key"), F.lit(CELL_FAMILY).alias("family"), F.lit(CELL_QUALIFIER).alias("qualifier"),
+        int_to_cell_bytes("_clicks").alias("cell"), "batch_end",
     )
 
 
-def cell_bytes_view(cells: DataFrame) -> DataFrame:
-    """The cells as stored: the value as a 4-byte big-endian integer."""
-    return cells.withColumn("cell_bytes", int_to_cell_bytes("value"))
+def stored_cells(out_dir: str, spark: SparkSession) -> DataFrame:
+    """The cell store: per row key the cell of the latest window, as last written."""
+    versions = read_batches(spark, f"{out_dir}/cells", CELLS_SCHEMA + ", batch_id bigint")
+    return versions.groupBy("row_key", "family", "qualifier").agg(
+        F.max_by("cell", F.struct("batch_end", "batch_id")).alias("cell"), F.max("batch_end").alias("batch_end")
+    )
 
 
 def _run(stream: DataFrame, sink: ClickBatchSink) -> None:
@@ -157,10 +171,11 @@ def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
                           preview_rows: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log and keep one cell per user holding its latest batch total."""
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_cells")
-    sink = ClickBatchSink(out_dir, interval, preview_rows=preview_rows)
+    sink = ClickBatchSink(out_dir, interval, preview_rows=preview_rows, users_only=True, keep_cells=True)
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
     _run(parsed_click_stream(log, dedupe), sink)
-    return cells_view(window_totals(out_dir, spark))
+    return stored_cells(out_dir, spark).select(
+        "row_key", "family", "qualifier", cell_bytes_to_int("cell").cast("bigint").alias("value"), "batch_end")
 
 
 def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -175,10 +190,26 @@ def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_documents")
     sink = ClickBatchSink(out_dir, interval, group_id=group_id, ledger_dir=f"{out_dir}/ledger",
-                          preview_rows=preview_rows)
+                          preview_rows=preview_rows, users_only=True)
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
     _run(parsed_click_stream(log, dedupe), sink)
-    return _writable(window_totals(out_dir, spark)).select("batch_end", "uid", "clicks")
+    return window_totals(out_dir, spark)
+
+
+def click_store_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per user, the cell as stored and its number beside the count and sum of the
+    user's documents.
+
+    The log is streamed into both stores; the report reads nothing but them.
+    """
+    out_dir = out_dir or new_work_dir(spark, "click_store_report")
+    sink = ClickBatchSink(out_dir, preview_rows=0, users_only=True, keep_cells=True)
+    _run(parsed_click_stream(click_log_stream(spark, data_dir)), sink)
+    documents = window_totals(out_dir, spark).groupBy("uid").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("clicks").alias("total_clicks"))
+    cells = stored_cells(out_dir, spark).select(F.col("row_key").alias("uid"), "cell")
+    return cells.join(documents, "uid").select(
+        "uid", "cell", cell_bytes_to_int("cell").alias("latest_clicks"), "batches", "total_clicks")
 
 
 def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv",
@@ -194,7 +225,7 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     (see :func:`rivulet.operators.offsets.starting_offsets_json`).
     """
     out_dir = out_dir or new_work_dir(spark, "resume_click_totals")
-    ledger = _whole_ledger(spark, data_dir, out_dir)
+    ledger = whole_ledger(spark, data_dir, out_dir)
     positions = group_positions(ledger, group)
     base = ledger.where(F.col("group_id") == group).agg(F.max("batch_id")).first()[0]
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
@@ -210,10 +241,10 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
 
 def stored_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions after a run: the landed ledger plus the rows the run appended."""
-    return ledger_positions(_whole_ledger(spark, data_dir, out_dir))
+    return ledger_positions(whole_ledger(spark, data_dir, out_dir))
 
 
-def _whole_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def whole_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The landed ledger and the rows that runs in ``out_dir`` appended."""
     landed = read_table(spark, data_dir, "offset_ledger")
     if not path_exists(spark, f"{out_dir}/ledger"):
@@ -281,6 +312,13 @@ SELECT uid AS row_key, 'stat' AS family, 'clickStat' AS qualifier,
 FROM (""" + CLICK_TOTALS_TO_DOCUMENTS_SQL + """) GROUP BY uid
 """
 
+CLICK_STORE_REPORT_SQL = """
+SELECT uid, unhex(printf('%08X', arg_max(clicks, batch_end))) AS cell,
+       CAST(arg_max(clicks, batch_end) AS INTEGER) AS latest_clicks,
+       count(*) AS batches, CAST(sum(clicks) AS BIGINT) AS total_clicks
+FROM (""" + CLICK_TOTALS_TO_DOCUMENTS_SQL + """) GROUP BY uid
+"""
+
 RESUME_CLICK_TOTALS_SQL = "WITH " + click_plans.MESSAGES_SQL.replace(
     "FROM click_log\n",
     """FROM click_log LEFT JOIN (

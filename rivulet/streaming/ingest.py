@@ -1,20 +1,17 @@
 """Replay-safe, rate-capped ingestion of a partitioned log.
 
-Draining a log from its start with at most ``cap`` messages per partition and
-batch puts message k of a partition (in offset order) into batch
-``floor(k / cap)``. The assignment is computed once, on the cluster, and
-written as a plan table partitioned by ``batch_no``: it is the durable record
-of which messages form which batch, and it cuts the lineage so a lost
-executor never recomputes the numbering.
-
-Batches then run in order. Each batch's outputs are written to the batch's own
-folders (a re-run overwrites them) and only then is the batch committed to the
-ledger. A restart reads the ledger and resumes after the last committed batch;
-a batch whose outputs were written but not committed runs again. Stopping
-(``stop_after``) always finishes the batch in progress first.
+Draining a log with at most ``cap`` messages per partition and batch puts message k
+of a partition, counted in offset order from where the drain starts, into the k /
+``cap``-th of its batches. All unread messages are numbered at once on the cluster, and
+one Spark job handles any number of batches, with ``batch_no`` as a column.
+
+The ledger is the only state between runs: a group's positions move to the end of the
+last batch once the outputs are written, in one small file. A restart numbers what lies
+at or after the positions, so it sees messages that arrived in between, and starts a new
+batch for them. Outputs of batches that never got committed are overwritten.
 
 With a topic reader the same cap is ``maxOffsetsPerTrigger`` (cap x partitions)
-and the commit is the query checkpoint; the plan form keeps the exact
+and the commit is the query checkpoint; this form keeps the exact
 per-partition cap and makes the batches checkable.
 """
 
@@ -27,74 +24,84 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import new_work_dir, path_exists
-from rivulet.operators.clicks import click_records, clicks_per_user, parse_click_log
-from rivulet.operators.offsets import capped_batches, offset_ranges
-from rivulet.sources.tables import read_table
+from rivulet.config import cut_lineage, new_work_dir, path_exists
+from rivulet.operators.clicks import parse_click_log
+from rivulet.operators.offsets import MESSAGE_KEY, capped_batches, group_positions, offset_ranges, unconsumed
+from rivulet.operators.windows import window_end
+from rivulet.sources.tables import LEDGER_SCHEMA, read_table
 from rivulet.streaming.sinks import preview, write_batch
 
-RANGES_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
-LEDGER_COLUMNS = "group_id string, topic string, partition int, offset bigint, batch_id bigint, committed_at timestamp"
+RANGES_SCHEMA = "batch_no bigint, topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
 
 
-def build_plan(parsed: DataFrame, plan_dir: str, cap: int) -> None:
-    """Number every message into its capped batch and write the plan table."""
-    planned = capped_batches(parsed, cap)
-    planned.write.mode("overwrite").partitionBy("batch_no").parquet(plan_dir)
+def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    if not path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
 
 
 def last_committed(spark: SparkSession, ledger_dir: str) -> int:
     """The last batch the ledger holds, or -1."""
-    if not path_exists(spark, ledger_dir):
-        return -1
-    ledger = spark.read.schema(LEDGER_COLUMNS + ", batch_no bigint").parquet(ledger_dir)
-    value = ledger.agg(F.max("batch_no")).first()[0]
+    value = _ledger(spark, ledger_dir).agg(F.max("batch_id")).first()[0]
     return -1 if value is None else int(value)
 
 
+def plan_unread(log: DataFrame, ledger: DataFrame, group_id: str, cap: int, first_batch: int) -> DataFrame:
+    """The parsed messages that ``group_id`` has not read, with the ``batch_no`` of each."""
+    parsed = parse_click_log(unconsumed(log, group_positions(ledger, group_id)), dedupe=False)
+    messages = parsed.select(*MESSAGE_KEY, "timestamp", "is_object", "uid", "click_count").distinct()
+    numbered = capped_batches(messages, cap).withColumn("batch_no", F.col("batch_no") + F.lit(first_batch))
+    # In batch order, a job that handles some batches reads their files only.
+    return cut_lineage(numbered.repartitionByRange("batch_no", *MESSAGE_KEY), "capped_ingest_plan")
+
+
 def drain_capped(spark: SparkSession, log: DataFrame, out_dir: str, cap: int = 5000,
                  group_id: str = "capped_ingest", interval="5 seconds",
                  stop_after: int | None = None, preview_rows: int = 10,
-                 stop_event: threading.Event | None = None) -> int:
-    """Process the log in capped batches, committing each after its outputs.
-
-    The drain stops after ``stop_after`` batches, or once ``stop_event`` is set
-    (for example from a SIGTERM handler, see :func:`stop_on_signal`); either
-    way the batch in progress is finished and committed first. Returns the
-    number of batches processed by this call.
+                 stop_event: threading.Event | None = None, batches_per_job: int | None = None) -> int:
+    """Process the unread log in capped batches, committing them after their outputs.
+
+    Each Spark job handles ``batches_per_job`` batches: by default all of them, or one
+    where a ``stop_event`` may ask for an early end (for example from a SIGTERM handler,
+    see :func:`stop_on_signal`). A stop lets the job in progress finish and commit.
+    ``stop_after`` ends the drain after that many batches. Returns the number of
+    batches processed by this call.
     """
-    plan_dir, ledger_dir = f"{out_dir}/plan", f"{out_dir}/ledger"
-    if not path_exists(spark, f"{plan_dir}/_SUCCESS"):
-        build_plan(parse_click_log(log), plan_dir, cap)
-    plan = spark.read.parquet(plan_dir)
+    ledger_dir = f"{out_dir}/ledger"
+    first = last_committed(spark, ledger_dir) + 1
+    plan = plan_unread(log, _ledger(spark, ledger_dir), group_id, cap, first)
     last = plan.agg(F.max("batch_no")).first()[0]
     if last is None:
         return 0
-    done = 0
-    for batch_no in range(last_committed(spark, ledger_dir) + 1, int(last) + 1):
-        batch = plan.where(F.col("batch_no") == F.lit(batch_no)).persist()
-        ranges = offset_ranges(batch, []).persist()
-        try:
-            write_batch(ranges, f"{out_dir}/ranges", batch_no, part_name="batch_no")
-            totals = clicks_per_user(click_records(batch), interval)
-            write_batch(totals, f"{out_dir}/totals", batch_no, part_name="batch_no")
-            preview(ranges.orderBy("topic", "partition"), preview_rows, f"batch {batch_no}: offset ranges")
-            commit = ranges.select(
-                F.lit(group_id).alias("group_id"), "topic", "partition",
-                F.col("until_offset").alias("offset"),
-                F.lit(batch_no).cast("bigint").alias("batch_id"),
-                F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
-            )
-            write_batch(commit, ledger_dir, batch_no, part_name="batch_no")
-        finally:
-            ranges.unpersist()
-            batch.unpersist()
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            break
+    end = last + 1 if stop_after is None else min(last + 1, first + stop_after)
+    step = batches_per_job or (end - first if stop_event is None else 1)
+    for start in range(first, end, step):
+        stop = min(start + step, end)
+        _handle(plan.where(F.col("batch_no").between(start, stop - 1)), out_dir, start, stop - 1,
+                group_id, interval, preview_rows)
         if stop_event is not None and stop_event.is_set():
-            break
-    return done
+            return stop - first
+    return end - first
+
+
+def _handle(batches: DataFrame, out_dir: str, first: int, last: int, group_id: str, interval,
+            preview_rows: int) -> None:
+    """Write the outputs of the batches ``first`` to ``last``, then commit their ends."""
+    spark = batches.sparkSession
+    write_batch(offset_ranges(batches, ["batch_no"]), f"{out_dir}/ranges", first, part_name="first_batch")
+    totals = batches.where("is_object").groupBy(
+        "batch_no", window_end("timestamp", interval).alias("batch_end"), "uid"
+    ).agg(F.sum("click_count").cast("bigint").alias("clicks"))
+    write_batch(totals, f"{out_dir}/totals", first, part_name="first_batch")
+    ranges = spark.read.schema(RANGES_SCHEMA).parquet(f"{out_dir}/ranges/first_batch={first}")
+    preview(ranges.orderBy("batch_no", "topic", "partition"), preview_rows, f"batches {first} to {last}: offset ranges")
+    ends = ranges.groupBy("topic", "partition").agg(F.max("until_offset").alias("offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "offset",
+        F.lit(last).cast("bigint").alias("batch_id"),
+        F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
+    )
+    # One row per partition of the log, in one file, so that the commit happens whole or not at all.
+    write_batch(ends.repartition(1), f"{out_dir}/ledger", first, part_name="first_batch")
 
 
 def stop_on_signal(signum: int = signal.SIGTERM) -> threading.Event:
@@ -108,11 +115,10 @@ def stop_on_signal(signum: int = signal.SIGTERM) -> threading.Event:
 def read_ranges(spark: SparkSession, out_dir: str) -> DataFrame:
     """``batch_no, topic, partition, from_offset, until_offset, records`` of the
     committed batches."""
-    ranges = spark.read.schema(RANGES_SCHEMA + ", batch_no bigint").parquet(f"{out_dir}/ranges")
-    committed = spark.read.schema(LEDGER_COLUMNS + ", batch_no bigint").parquet(
-        f"{out_dir}/ledger"
-    ).select("batch_no").distinct()
-    return ranges.join(committed, "batch_no", "left_semi").select(
+    if not path_exists(spark, f"{out_dir}/ranges"):
+        return spark.createDataFrame([], RANGES_SCHEMA)
+    ranges = spark.read.schema(RANGES_SCHEMA).parquet(f"{out_dir}/ranges")
+    return ranges.where(F.col("batch_no") <= last_committed(spark, f"{out_dir}/ledger")).select(
         "batch_no", "topic", "partition", "from_offset", "until_offset", "records"
     )
 

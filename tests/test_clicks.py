@@ -14,6 +14,8 @@ CASES = [
     (clicks.clicks_per_user_event_day, clicks.CLICKS_PER_USER_EVENT_DAY_SQL),
     (clicks.sliding_clicks_per_user, clicks.SLIDING_CLICKS_PER_USER_SQL),
     (clicks.click_running_total_per_user, clicks.CLICK_RUNNING_TOTAL_PER_USER_SQL),
+    (clicks.click_user_retention, clicks.CLICK_USER_RETENTION_SQL),
+    (clicks.web_clicks_with_last_app_click, clicks.WEB_CLICKS_WITH_LAST_APP_CLICK_SQL),
     (clicks.expand_clicks, clicks.EXPAND_CLICKS_SQL),
     (clicks.scale_clicks, clicks.SCALE_CLICKS_SQL),
     (clicks.observed_click_sum, clicks.OBSERVED_CLICK_SUM_SQL),

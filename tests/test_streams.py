@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from rivulet.config import new_work_dir
 from rivulet.streaming import clicks as sclicks
+from rivulet.streaming import daily
 from rivulet.streaming import feed as sfeed
 from tests.oracle import assert_same
 
 CASES = [
     (sclicks.click_totals_to_cells, sclicks.CLICK_TOTALS_TO_CELLS_SQL),
     (sclicks.click_totals_to_documents, sclicks.CLICK_TOTALS_TO_DOCUMENTS_SQL),
+    (sclicks.click_store_report, sclicks.CLICK_STORE_REPORT_SQL),
+    (daily.daily_click_runs, daily.DAILY_CLICK_RUNS_SQL),
     (sclicks.resume_click_totals, sclicks.RESUME_CLICK_TOTALS_SQL),
     (sclicks.message_log_as_text, sclicks.MESSAGE_LOG_AS_TEXT_SQL),
     (sfeed.blacklist_filter, sfeed.BLACKLIST_FILTER_SQL),
@@ -157,8 +160,8 @@ def test_capped_ingest_rewrites_a_batch_that_crashed_before_its_commit(spark, sf
     log = spark.read.parquet(f"{sf0001}/click_log.parquet")
     assert ingest.drain_capped(spark, log, out_dir, cap=40, stop_after=1, preview_rows=0) == 1
     # Made-up partial output of batch 1, as if the job died after writing it and before committing.
-    bogus = spark.createDataFrame([("t", 0, 0, 1, 999)], ingest.RANGES_SCHEMA)
-    bogus.write.mode("overwrite").parquet(f"{out_dir}/ranges/batch_no=1")
+    bogus = spark.createDataFrame([(1, "t", 0, 0, 1, 999)], ingest.RANGES_SCHEMA)
+    bogus.write.mode("overwrite").parquet(f"{out_dir}/ranges/first_batch=1")
     assert ingest.last_committed(spark, f"{out_dir}/ledger") == 0
     ingest.drain_capped(spark, log, out_dir, cap=40, preview_rows=0)
     ranges = ingest.read_ranges(spark, out_dir)
@@ -168,6 +171,40 @@ def test_capped_ingest_rewrites_a_batch_that_crashed_before_its_commit(spark, sf
     assert sorted(ranges.collect()) == sorted(ingest.read_ranges(spark, fresh_dir).collect())
 
 
+def test_capped_ingest_reads_messages_that_arrive_between_runs(spark, sf0001):
+    from rivulet.streaming import ingest
+
+    out_dir = new_work_dir(spark, "test_capped_growth")
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    middle = log.groupBy("topic", "partition").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").alias("m"))
+    early = log.join(middle, ["topic", "partition"]).where("offset <= m").select(log.columns)
+    assert ingest.drain_capped(spark, early, out_dir, cap=40, preview_rows=0) >= 1
+    assert ingest.drain_capped(spark, early, out_dir, cap=40, preview_rows=0) == 0
+    before = ingest.read_ranges(spark, out_dir).collect()
+    assert ingest.drain_capped(spark, log, out_dir, cap=60, preview_rows=0, batches_per_job=2) >= 1
+    ranges = ingest.read_ranges(spark, out_dir)
+    assert set(before) < set(ranges.collect())
+    assert ranges.agg(F.sum("records")).first()[0] == log.select("topic", "partition", "offset").distinct().count()
+
+
+def test_capped_ingest_runs_as_many_jobs_for_many_batches_as_for_few(spark, sf0001):
+    from rivulet.streaming import ingest
+
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(cap):
+        group = f"capped-{cap}"
+        spark.sparkContext.setJobGroup(group, group)
+        batches = ingest.drain_capped(spark, log, new_work_dir(spark, "test_capped_jobs"), cap=cap, preview_rows=0)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return batches, len(tracker.getJobIdsForGroup(group))
+
+    few, many = jobs(1000), jobs(5)
+    assert many[0] > 10 * few[0]
+    assert many[1] <= few[1] + 3  # the adaptive planner may split a job's stages differently
+
+
 def test_cell_stream_restarts_on_a_growing_log(spark, sf0001, tmp_path):
     """Stop after the first files, add more, restart on the same folder: no
     micro-batch is lost or counted twice."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -21,6 +22,8 @@ CASES = [
     (gateway.sql_view, gateway.SQL_VIEW_SQL),
     (gateway.select_where, gateway.SELECT_WHERE_SQL),
     (gateway.gateway_bad_responses, gateway.GATEWAY_BAD_RESPONSES_SQL),
+    (gateway.application_profiles, gateway.APPLICATION_PROFILES_SQL),
+    (gateway.gateway_pay_records, gateway.GATEWAY_PAY_RECORDS_SQL),
     (gateway.partitioned_overwrite, gateway.PARTITIONED_OVERWRITE_SQL),
     (city.city_docs_rejects, city.CITY_DOCS_REJECTS_SQL),
 ]
@@ -80,6 +83,38 @@ def test_etl_keeps_at_most_limit_rows_of_the_chosen_partition(spark, sf001):
     assert out.columns == gateway.FLAT_COLUMNS
 
 
+def test_etl_reads_one_partition_of_a_partitioned_source(spark, sf001):
+    gateway.partitioned_overwrite(spark, sf001, "calls_for_etl")
+    out = gateway.gateway_basic_info_etl(spark, sf001, "20260304", "41_TAX", 10, source="calls_for_etl")
+    assert {(r.dt, r.call_name) for r in out.collect()} == {("20260304", "41_TAX")}
+
+
+def test_profiles_and_payments_of_odd_responses(spark, tmp_path):
+    # Made-up responses of one application: later calls lack fields or hold values of other kinds.
+    def response(info, records):
+        return json.dumps({"C": {"response": {"data": {"result": {"basicInfo": info, "payRecords": records}}}}})
+
+    calls = [
+        ("a", "x", None, "20260302", "C", response({"idNum": "0", "name": "n0"}, None)),
+        ("a", "x", "2026-03-02 01:00:00", "20260302", "C", response(
+            {"idNum": "1", "cityPaid": "", "currentBalance": 12.345},
+            [{"month": "202601", "amount": "1.005", "unit": "u"}, 5, None, {"amount": 7, "month": None}])),
+        ("a", "x", "2026-03-03 01:00:00", "20260303", "C", response(
+            {"idNum": None, "currentBalance": "much"}, [{"amount": "12345678901234567", "month": 3}])),
+        ("b", "x", None, "20260303", "C", response(None, {"amount": 1})),
+        ("b", "x", None, "20260303", "C", "{"),
+    ]
+    schema = "app_no string, id_card string, send_time string, dt string, call_name string, gate_way string"
+    spark.createDataFrame(calls, schema).write.parquet(f"{tmp_path}/gateway_calls.parquet")
+    profiles = [tuple(r) for r in gateway.application_profiles(spark, str(tmp_path)).collect()]
+    assert profiles == [("a", "2026-03-03 01:00:00", "1", "n0", "", None, Decimal("12.35"))]
+    payments = gateway.gateway_pay_records(spark, str(tmp_path)).select("dt", "pos", "month", "amount", "unit")
+    assert sorted(map(tuple, payments.collect())) == [
+        ("20260302", 0, "202601", Decimal("1.01"), "u"), ("20260302", 1, None, None, None),
+        ("20260302", 2, None, None, None), ("20260302", 3, None, Decimal("7.00"), None),
+        ("20260303", 0, "3", None, None)]
+
+
 def test_limit_rows_returns_rows_of_the_table(spark, sf001):
     out = gateway.limit_rows(spark, sf001, 100)
     assert out.count() == 100
