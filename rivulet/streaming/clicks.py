@@ -271,7 +271,8 @@ def message_log_as_text(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  window="1 minute", watermark="10 minutes") -> DataFrame:
+                                  window="1 minute", watermark="10 minutes",
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks per user in event-time windows, with state bounded by a watermark.
 
     Messages whose event time is older than the watermark (the largest event
@@ -280,7 +281,7 @@ def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: s
     ``(window_end, uid)``.
     """
     out_dir = out_dir or new_work_dir(spark, "event_time_clicks_watermarked")
-    parsed = parse_click_log(click_log_stream(spark, data_dir), dedupe=False)
+    parsed = parse_click_log(click_log_stream(spark, data_dir, max_files_per_trigger), dedupe=False)
     timed = (
         parsed.where("is_object AND event_time IS NOT NULL")
         .withColumn("event_ts", F.timestamp_millis("event_time"))

@@ -53,8 +53,9 @@ def blacklist_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
     passing = joins.blacklist_filter(access_plans.keyed_lines(lines), deny).select("seq", "line")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        preview(batch, preview_rows, f"micro-batch {batch_id}: passing lines")
         write_batch(batch, f"{out_dir}/passed", batch_id)
+        written = spark.read.schema("seq bigint, line string").parquet(f"{out_dir}/passed/batch_id={batch_id}")
+        preview(written, preview_rows, f"micro-batch {batch_id}: passing lines")
 
     drain(passing, f"{out_dir}/_checkpoint", handler)
     return read_batches(spark, f"{out_dir}/passed", "seq bigint, line string, batch_id bigint").select(
@@ -100,7 +101,8 @@ def running_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/counts")
-        preview(batch.orderBy(F.desc("count")), preview_rows, f"trigger {batch_id}: word counts")
+        written = spark.read.schema("value string, count bigint").parquet(f"{out_dir}/counts")
+        preview(written.orderBy(F.desc("count")), preview_rows, f"trigger {batch_id}: word counts")
 
     drain(counts, f"{out_dir}/_checkpoint", handler, output_mode="complete")
     return spark.read.schema("value string, count bigint").parquet(f"{out_dir}/counts")

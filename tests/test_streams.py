@@ -233,6 +233,22 @@ def test_watermarked_windows_equal_the_batch_form_when_nothing_is_late(spark, sf
     assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
 
 
+def test_messages_behind_the_watermark_are_dropped(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up messages, one file and micro-batch each: an hour passes, then one comes an hour late.
+    # Spark drops by the watermark of the micro-batch before, so "c" lets that of "b" take effect.
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for offset, (uid, minute) in enumerate([("a", 0), ("b", 60), ("c", 60), ("late", 0), ("in_time", 55)]):
+        event_time = int((start + dt.timedelta(minutes=minute)).timestamp() * 1000)
+        value = f'{{"uid":"{uid}","event_time":{event_time},"click_count":1}}'.encode()
+        rows = [(None, value, "t", 0, offset, start, 0)]
+        spark.createDataFrame(rows, sclicks.CLICK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/click_log.parquet")
+    counted = sclicks.event_time_clicks_watermarked(spark, str(tmp_path), max_files_per_trigger=1)
+    assert {r.uid for r in counted.collect()} == {"a", "b", "c", "in_time"}
+
+
 def test_feed_streams_over_many_micro_batches_equal_the_batch_statements(spark, sf0001, tmp_path):
     """Feed tables split over several files, one per micro-batch, with redelivered
     lines in different files."""
