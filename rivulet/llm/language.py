@@ -6,6 +6,9 @@ texts use; a text is cut into passages, every passage is compressed with every
 dictionary, and the language with the smallest total wins. A text whose two
 smallest totals are nearly equal is not accepted. Only letters are compressed,
 in lower case, so that symbols and headings in capitals do not blur the totals.
+
+A language with few labelled texts has a short dictionary. What longer ones save
+on any text, by their length alone, is measured and added to their totals.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,13 +36,38 @@ SETTINGS = zstandard.ZstdCompressionParameters(
 # Put before each passage: a run that always compresses, so that zstandard does not
 # store a short text as it is, and the dictionary's matches show in its size.
 LEAD = b"~" * 64
+# Passages, over all languages, on which the dictionaries' lengths are compared.
+COMPARED = 200
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
+class Dictionary(NamedTuple):
+    """The words of one language, and the bytes its length saves per byte of a foreign text."""
+
+    content: bytes
+    advantage: float = 0.0
+
+
 def _letters(text: str) -> str:
     return _NO_LETTERS.sub(" ", text.lower())
 
 
+def _coder(content: bytes = b"") -> zstandard.ZstdCompressor:
+    if not content:
+        return zstandard.ZstdCompressor(compression_params=SETTINGS)
+    data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    data.precompute_compress(compression_params=SETTINGS)
+    return zstandard.ZstdCompressor(dict_data=data, compression_params=SETTINGS)
+
+
+def _total(coder: zstandard.ZstdCompressor, passages: list[bytes]) -> int:
+    return sum(len(coder.compress(p)) for p in passages)
+
+
+def _content(ranked: str) -> bytes:
+    return " ".join(reversed(ranked.split())).encode()
+
+
 def fit(
     labelled: DataFrame,
     id_col: str = "doc_id",
@@ -47,44 +76,54 @@ def fit(
     texts_per_language: int = 300,
     max_chars: int = 10_000,
     dictionary_bytes: int = 30_000,
-) -> dict[str, bytes]:
+) -> dict[str, Dictionary]:
     """One dictionary per language of ``labelled``, from a bounded sample of its texts.
 
     The words that most texts of the sample hold stand at the end, where a
-    match costs least. Texts with a null language are not used; a table without
-    any gives no dictionaries, and then every text is ``und``.
+    match costs least. Texts with a null language are not used, nor are languages
+    whose texts hold no letters; a table without any other gives no dictionaries,
+    and then every text is ``und``.
     """
     words: dict[str, Counter] = {}
+    passages: dict[str, list[bytes]] = {}
     for row in class_sample(labelled, id_col, lang_col, text_col, texts_per_language, max_chars):
-        words.setdefault(row["label"], Counter()).update(set(_letters(row["text"]).split()))
-    dictionaries = {}
+        text = _letters(row["text"])
+        if not text.isspace():
+            words.setdefault(row["label"], Counter()).update(set(text.split()))
+            passages.setdefault(row["label"], []).append(LEAD + text.encode()[:PASSAGE_BYTES])
+    ranked = {}
     for lang, counts in words.items():
-        ranked = sorted(counts, key=lambda word: (-counts[word], word))
-        dictionaries[lang] = " ".join(ranked)[:dictionary_bytes]
-    # Dictionaries of equal size, so that none wins by having seen more.
-    share = min(map(len, dictionaries.values()), default=0)
-    return {
-        lang: " ".join(reversed(ranked[:share].split())).encode()
-        for lang, ranked in dictionaries.items()
-    }
+        ranked[lang] = " ".join(sorted(counts, key=lambda word: (-counts[word], word)))[:dictionary_bytes]
+    shortest = min(map(len, ranked.values()), default=0)
+    each = math.ceil(COMPARED / max(1, len(ranked)))
+    dictionaries = {}
+    for lang, content in ranked.items():
+        advantage = 0.0
+        if len(content) > shortest:
+            foreign = [p for other in passages if other != lang for p in passages[other][:each]]
+            saved = _total(_coder(_content(content[:shortest])), foreign) - _total(_coder(_content(content)), foreign)
+            advantage = max(0.0, saved / sum(len(p) - len(LEAD) for p in foreign))
+        dictionaries[lang] = Dictionary(_content(content), advantage)
+    return dictionaries
 
 
-def _classifier(dictionaries: dict[str, bytes]):
+def _classifier(dictionaries: dict[str, Dictionary]):
     """A function of one text giving (language, score, margin)."""
-    coders = []
-    for lang, content in sorted(dictionaries.items()):
-        data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        data.precompute_compress(compression_params=SETTINGS)
-        coders.append((lang, zstandard.ZstdCompressor(dict_data=data, compression_params=SETTINGS)))
+    coders = [(lang, _coder(content), advantage) for lang, (content, advantage) in sorted(dictionaries.items())]
+    plain = _coder() if any(advantage for _, _, advantage in coders) else None
 
     def classify(text: str | None):
         raw = _letters(f" {text or ''} ").encode()
         if not coders or raw.isspace():
             return UNKNOWN, 0.0, 0.0
         passages = [LEAD + raw[i:i + PASSAGE_BYTES] for i in range(0, len(raw), PASSAGE_BYTES)]
-        sizes = sorted(
-            (sum(len(coder.compress(p)) for p in passages), lang) for lang, coder in coders
-        )
+        sizes = [(_total(coder, passages), lang) for lang, coder, _ in coders]
+        if plain:
+            # A dictionary that saved less than its length does by itself has saved nothing.
+            most = _total(plain, passages)
+            sizes = [(max(size, min(most, size + advantage * len(raw))), lang)
+                     for (size, lang), (_, _, advantage) in zip(sizes, coders)]
+        sizes.sort()
         best = sizes[0][0]
         score = 1.0 / sum(math.exp(max(-60.0, (best - size) / 4.0)) for size, _ in sizes)
         margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
@@ -94,7 +133,7 @@ def _classifier(dictionaries: dict[str, bytes]):
 
 
 def identify(
-    df: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", min_margin: float = 0.002
+    df: DataFrame, dictionaries: dict[str, Dictionary], text_col: str = "text", min_margin: float = 0.002
 ) -> DataFrame:
     """``df`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted``.
 

@@ -37,6 +37,24 @@ def test_language_of_unseen_texts(spark):
     assert not rows[6]["lang_accepted"] and rows[6]["lang_pred"] in ("n", "s")
 
 
+def test_rare_languages_and_labels_without_letters_leave_the_others_whole(spark):
+    # Texts made up of random syllables: three vocabularies, the rare one seen in one short text.
+    rng = random.Random(5)
+    vocabularies = {lang: ["".join(rng.choices(parts, k=3)) for _ in range(n)] for lang, parts, n in (
+        ("a", "ka lo mi ren tu sol".split(), 150), ("b", "ze vor pli gna hu dask".split(), 150),
+        ("rare", "oxy fej wub qir nys cav".split(), 12))}
+    rows = [(_text(vocabularies[lang], rng), lang) for lang in "ab" * 60]
+    rows += [(" ".join(vocabularies["rare"]), "rare"), ("12 + 30 = 42", "signs")]
+    labelled = spark.createDataFrame([(i, t, lang, "", 0) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    dictionaries = language.fit(labelled)
+    assert set(dictionaries) == {"a", "b", "rare"}
+    wanted = ["a", "b"] * 40 + ["rare"] * 20
+    texts = [_text(vocabularies[lang], rng, 8) for lang in wanted]
+    found = language.identify(documents(spark, [*texts, "x"]), dictionaries).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found[:-1]] == wanted
+    assert all(r["lang_accepted"] for r in found[:-1]) and not found[-1]["lang_accepted"]
+
+
 def test_language_without_labels_or_texts(spark):
     none = documents(spark, [])
     assert language.fit(none) == {}
