@@ -28,10 +28,23 @@ SLASH_DATE = r"\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
+BEFORE, AFTER = r"(?<![A-Za-z0-9_.+@-])", r"(?![A-Za-z0-9_@])"
+UNBROKEN, FOURS, SIXES = r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"
+# How cards are written, the likeliest first. Groups may have other numbers beside them, so
+# they must not begin as years do; digits grouped in another way must stand alone.
+NO_YEAR = r"(?!19|2[01])"
+CARD_FORMS = (
+    UNBROKEN, NO_YEAR + FOURS, NO_YEAR + SIXES, rf"{NO_YEAR}{FOURS}[ -]\d{{3}}",
+    rf"(?<!\d[ -])(?!(?:{ISO_DATE}|{SOCIAL}|[\d -]*(?<!\d)(?:{UNBROKEN}|{FOURS}|{SIXES}))(?!\d))"
+    rf"{CARD}(?![ -]?\d|[./]\d)",
+)
+# Put around valid cards before anything else is looked for, so that nothing takes their digits.
+OPEN, CLOSE = "\ue000", "\ue001"
 FOUND = (
-    r"(?<![A-Za-z0-9_.+@-])(?:"
-    + "|".join((EMAIL, SECRET, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SOCIAL, CARD, PHONE, r"\+\d{10,15}"))
-    + r")(?![A-Za-z0-9_@])"
+    f"{OPEN}{CARD}{CLOSE}|{BEFORE}(?:"
+    + "|".join((EMAIL, SECRET, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SOCIAL, UNBROKEN, FOURS, SIXES, PHONE,
+                r"\+\d{10,15}"))
+    + f"){AFTER}"
 )
 
 
@@ -102,6 +115,17 @@ def _card(text: Column, key: str) -> Column:
     return _bound(_shuffled(body, (string.digits,), key, "card"), checked)
 
 
+def _cards_marked(text: Column) -> Column:
+    """``text`` with ``OPEN`` and ``CLOSE`` around each card number that has a right check digit."""
+    # Looked for from every digit on, as a number before a card may seem to be its first group.
+    seen = F.concat(*(F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=({form}){AFTER})"), F.lit(1)) for form in CARD_FORMS))
+    valid = F.array_distinct(F.filter(seen, lambda card: F.call_function("luhn_check", _digits(card))))
+    marked = lambda cards: F.when(F.size(cards) > 0, F.regexp_replace(
+        text, F.concat(F.lit(f"{BEFORE}("), F.array_join(cards, "|"), F.lit(f"){AFTER}")), F.lit(f"{OPEN}$1{CLOSE}")
+    )).otherwise(text)
+    return F.when(text.rlike(CARD), _bound(valid, marked)).otherwise(text)
+
+
 def _number(text: Column, key: str, kind: str, keep: int = 10) -> Column:
     """``text`` with its last ``keep`` digits permuted; a country code before them stays."""
     digits = _digits(text)
@@ -161,17 +185,16 @@ def pseudonymise(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     digit, no such day) stay. Null and empty texts stay as they are with
     ``replaced`` 0. An earlier column ``replaced`` is overwritten.
     """
-    text = F.col(text_col)
+    text, marked = F.col(text_col), F.col("_marked")
     # Cut only where something is found; most texts are passed on as they are.
-    hit = text.rlike(FOUND)
-    values = F.when(hit, F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)))
-    found = df.withColumn("_values", F.transform(values, lambda v: F.struct(
-        v.alias("old"), pseudonym(v, key).alias("new"))))
-    between = F.split(text, FOUND, -1)
+    values = F.when(marked.rlike(FOUND), F.regexp_extract_all(marked, F.lit(FOUND), F.lit(0)))
+    found = df.withColumn("_marked", _cards_marked(text)).withColumn("_values", F.transform(values, lambda v: F.struct(
+        v.alias("old"), pseudonym(F.translate(v, OPEN + CLOSE, ""), key).alias("new"))))
+    between = F.split(marked, FOUND, -1)
     filled = F.concat(F.transform("_values", lambda v: F.coalesce(v["new"], v["old"])), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(between, filled, lambda a, b: F.concat(a, b)), "")
     count = F.size(F.filter("_values", lambda v: v["new"].isNotNull()))
     return found.withColumns({
         text_col: F.when(F.col("_values").isNotNull(), joined).otherwise(text),
         "replaced": F.when(F.col("_values").isNotNull(), count).otherwise(0),
-    }).drop("_values")
+    }).drop("_values", "_marked")
