@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # Days from the first of January 1900 to the end of 2099, as 229 times 319.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (229, 319)
+MONTH_FIRST, DAY_FIRST = "MM/dd/yyyy", "dd/MM/yyyy"
+# Two of five days are below 13; so many in a row do not occur.
+MOST_STEPS = 64
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
@@ -41,7 +44,8 @@ CARD_FORMS = (
 # Put around valid cards before anything else is looked for, so that nothing takes their digits.
 OPEN, CLOSE = "\ue000", "\ue001"
 FOUND = (
-    f"{OPEN}{CARD}{CLOSE}|{BEFORE}(?:"
+    # A time may follow a date, as in 2001-02-03T04:05.
+    f"{OPEN}{CARD}{CLOSE}|{BEFORE}(?:{ISO_DATE}|{DOT_DATE}|{SLASH_DATE})(?=[Tt]\\d\\d)|{BEFORE}(?:"
     + "|".join((EMAIL, SECRET, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SOCIAL, UNBROKEN, FOURS, SIXES, PHONE,
                 r"\+\d{10,15}"))
     + f"){AFTER}"
@@ -144,22 +148,29 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str, pattern: str) -> Column:
-    """Another day of the same two centuries, written alike."""
+    """Another day of the same two centuries, written alike.
+
+    A day-first date with slashes stays one that cannot be read month first.
+    """
     day = F.datediff(F.try_to_timestamp(text, F.lit(pattern)), F.lit(FIRST_DAY).cast("date"))
     high, low = DAY_RADICES
-    parts = F.array(F.floor(day / low), day % low)
     radices = F.array(F.lit(high).cast("bigint"), F.lit(low).cast("bigint"))
-    return _bound(permuted(parts, radices, key, "date"), lambda new: F.date_format(
-        F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(new, F.lit(0)) * low + F.get(new, F.lit(1))).cast("int")),
-        pattern,
-    ))
+    date = lambda parts: F.date_add(
+        F.lit(FIRST_DAY).cast("date"), (F.get(parts, F.lit(0)) * low + F.get(parts, F.lit(1))).cast("int"))
+    new = permuted(F.array(F.floor(day / low), day % low), radices, key, "date")
+    if pattern == DAY_FIRST:
+        # Permuted on until the day is above 12, which keeps different dates different.
+        again = lambda parts, _: F.when(F.dayofmonth(date(parts)) > 12, parts).otherwise(
+            permuted(parts, radices, key, "date"))
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), new, again)
+    return _bound(new, lambda parts: F.date_format(date(parts), pattern))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found ``value``; null where it fails its format's validation."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digits = _digits(value)
-    dates = {ISO_DATE: "yyyy-MM-dd", DOT_DATE: "dd.MM.yyyy", SLASH_DATE: "MM/dd/yyyy"}
+    dates = ((ISO_DATE, "yyyy-MM-dd"), (DOT_DATE, "dd.MM.yyyy"), (SLASH_DATE, MONTH_FIRST), (SLASH_DATE, DAY_FIRST))
     out = F.when(whole(EMAIL), F.concat(
         _shuffled(F.substring_index(value, "@", 1), (string.digits, string.ascii_lowercase,
                                                      string.ascii_uppercase), key, "mail"),
@@ -168,7 +179,7 @@ def pseudonym(value: Column, key: str) -> Column:
         out = out.when(value.rlike(f"^[{digits_of}]{{32,128}}$"), _shuffled(value, (digits_of,), key, "secret"))
     out = out.when(whole(ADDRESS) & (F.array_max(F.split(value, r"\.").cast("array<int>")) < 256),
                    _address(value, key))
-    for pattern, written in dates.items():
+    for pattern, written in dates:
         real = F.try_to_timestamp(value, F.lit(written)).between("1900-01-01", "2099-12-31")
         out = out.when(whole(pattern) & real, _date(value, key, written))
     out = out.when(whole(SOCIAL) & ~value.rlike("^(?:000|666|9)|-00-|-0000$"), _number(value, key, "social"))
