@@ -51,6 +51,39 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(runs & _runs(passage, width)) / len(runs) if runs else 1.0
 
 
+def follows(part: list[str], other: list[str], passage: list[str]) -> float:
+    """The share of the words of ``part`` that stand in order right after ``other`` in ``passage``."""
+    width = min(OVERLAP_WORDS, len(other))
+    ends = {tuple(other[i:i + width]): i + width for i in range(len(other) - width + 1)}
+    found = [(ends.get(tuple(passage[i:i + width]), 0), i + width) for i in range(len(passage) - width + 1)]
+    reached = max((end for end, _ in found), default=0)
+    best = 0
+    for start in (at for end, at in found if reached and end == reached):
+        # The end of ``other`` may be changed, and words may be added to ``part``.
+        near = passage[start:start + len(other) - reached + len(part) + len(part) // 4 + 1]
+        common = [0] * (len(near) + 1)
+        for word in part:
+            before = 0
+            for k, there in enumerate(near, 1):
+                before, common[k] = common[k], before + 1 if there == word else max(common[k], common[k - 1])
+        best = max(best, common[-1])
+    return best / len(part)
+
+
+def overlaps(question: list[str], answer: list[str], passage: list[str]) -> tuple[float, float]:
+    """The shares of an item's two parts that ``passage`` holds.
+
+    The longer part is compared by word runs. In the shorter one a single changed
+    word can break all runs, so its words may also stand in order beside the other.
+    """
+    shares = overlap(question, passage), overlap(answer, passage)
+    if not answer or min(shares) == 1:
+        return shares
+    if len(answer) <= len(question):
+        return shares[0], max(shares[1], follows(answer, question, passage))
+    return max(shares[0], follows(question[::-1], answer[::-1], passage[::-1])), shares[1]
+
+
 class ItemIndex:
     """An inverted index of test items with block maxima."""
 
@@ -163,7 +196,7 @@ class ItemIndex:
             for number, score in self.search(np.unique(terms[inside]).tolist(), threshold):
                 passage = passage or words[k * half:(k + 2) * half]
                 question, answer = self.parts[number]
-                shares = overlap(question, passage), overlap(answer, passage)
+                shares = overlaps(question, answer, passage)
                 if min(shares) >= min_overlap and score > best.get(number, {"score": 0})["score"]:
                     best[number] = {"item": self.items[number], "score": score,
                                     "question_overlap": shares[0], "answer_overlap": shares[1]}

@@ -51,6 +51,16 @@ def test_benchmark_items_in_documents(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_a_changed_word_in_the_shorter_part():
+    filler = " ".join("word%d" % (i % 97) for i in range(300))
+    short_question = "Who mends the nets now? " + "After the storm the two sisters from the harbour mend all of the nets by hand."
+    index = decontaminate.ItemIndex([ITEMS[0], (9, short_question)])
+    held = lambda text: [m["item"] for m in index.matches(f"{filler} {text} {filler}", 0.6, 0.8)]
+    assert held(ITEMS[0][1].replace("bright", "dark")) == [0]
+    assert held(short_question.replace("mends", "repairs")) == [9]
+    assert held(ITEMS[0][1].replace("He paints it bright green", "Nobody there has ever known")) == []
+
+
 def test_search_finds_what_scoring_every_item_finds():
     rng = random.Random(4)
     words = ["t%d" % i for i in range(12)]
