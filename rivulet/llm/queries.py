@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.config import new_work_dir
 from rivulet.llm import (
-    decontaminate, language, lines, pseudonyms, quality, simhash, tokens, toxicity, urls, vectors,
+    centroids, decontaminate, language, lines, pseudonyms, quality, simhash, token_counts, tokens, toxicity, urls,
+    vectors,
 )
 from rivulet.sources.tables import read_table
 
@@ -104,3 +106,16 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings with equal labels."""
     return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with its distance to the centroid."""
+    return centroids.cluster(read_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document; ``cache`` keeps the counts for later runs."""
+    return token_counts.count_tokens(
+        read_table(spark, data_dir, "documents"), token_counts.default_tokenizer(),
+        cache or new_work_dir(spark, "token_cache"),
+    )
