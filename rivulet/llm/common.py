@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -38,20 +39,24 @@ def per_text(prepare: Callable[[], Callable], returns: str) -> Callable[[Column]
 
 
 def _chosen(rows: DataFrame, per_class: int) -> tuple[DataFrame, dict]:
-    """About ``per_class`` rows (id, label, ...) of each class by a hash of their id, and the classes' sizes."""
-    rows = rows.where("label is not null")
+    """About ``per_class`` different rows (id, label, ...) of each class, and the classes' sizes.
+
+    A row is drawn by a hash of all its columns; rows without an id are left out.
+    """
+    rows = rows.where("label is not null and id is not null")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    spot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = F.lit(False)
     for label, size in sizes.items():
         chosen = chosen | ((F.col("label") == F.lit(label)) & (spot < F.lit(per_class / size)))
-    return rows.where(chosen), sizes
+    # Repeated rows are drawn together, and count once.
+    return rows.where(chosen).distinct(), sizes
 
 
 def _fetched(rows: DataFrame, max_chars: int) -> list[Row]:
     texts = rows.where(F.length("text").between(1, max_chars))
     return sorted(texts.select("label", "text", F.xxhash64("id").alias("at")).collect(),
-                  key=lambda r: (str(r["label"]), r["at"]))
+                  key=lambda r: (str(r["label"]), r["at"], r["text"]))
 
 
 def class_sample(
@@ -59,9 +64,9 @@ def class_sample(
 ) -> list[Row]:
     """About ``per_class`` rows ``(label, text)`` of each class, for fitting a model.
 
-    Rows are chosen by a hash of their id, so the same table always gives the
-    same sample and its size does not grow with the table. Rows whose class or
-    text is null, empty texts and texts above ``max_chars`` characters are left out.
+    Rows are chosen by a hash of their id, class and text, so the same table always
+    gives the same sample and its size does not grow with the table. Rows whose id,
+    class or text is null, empty texts and texts above ``max_chars`` characters are left out.
     """
     rows, _ = _chosen(df.select(
         F.col(id_col).alias("id"), F.col(class_col).alias("label"), F.col(text_col).alias("text")
@@ -97,7 +102,7 @@ def without_near_copies(rows: list[Row], width: int = 5, samples: int = 8) -> li
     kept = []
     for row in rows:
         words = row["text"].lower().split()
-        runs = {hash(tuple(words[i:i + width])) for i in range(max(1, len(words) - width + 1))}
+        runs = {xxhash.xxh64_intdigest(" ".join(words[i:i + width])) for i in range(max(1, len(words) - width + 1))}
         lowest = sorted(runs)[:samples]
         if seen.isdisjoint(lowest):
             kept.append(row)

@@ -13,11 +13,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.config import cut_lineage
 from rivulet.llm.common import per_text
 
 # BM25's saturation of repeated terms and its normalisation by length.
@@ -84,12 +87,34 @@ def overlaps(question: list[str], answer: list[str], passage: list[str]) -> tupl
     return max(shares[0], follows(question[::-1], answer[::-1], passage[::-1])), shares[1]
 
 
+def item_terms(text: str) -> list[str]:
+    """The distinct terms of an item: its pairs of adjacent words, or its only word."""
+    question, answer = question_and_answer(text)
+    words = question + answer
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])} if len(words) > 1 else {f" {w}" for w in words})
+
+
+class Spread(NamedTuple):
+    """How terms are spread over all items: the items' number, their mean number of terms, and each term's items."""
+
+    items: int
+    mean_terms: float
+    items_with: dict[str, int]
+
+
 class ItemIndex:
-    """An inverted index of test items with block maxima."""
+    """An inverted index of test items with block maxima.
+
+    ``spread`` describes the whole set that ``items`` are a part of; by default they are all.
+    """
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], spread: Spread | None = None):
         parts = [(item, *question_and_answer(text)) for item, text in items]
         parts = [(item, q, a) for item, q, a in parts if q]
+        if spread is None:
+            terms = [item_terms(text) for _, text in items]
+            with_words = sum(map(bool, terms))
+            spread = Spread(with_words, sum(map(len, terms)) / max(1, with_words), Counter(t for each in terms for t in each))
         self.items = [item for item, _, _ in parts]
         self.parts = [(q, a) for _, q, a in parts]
         self.passage_words = 2 * max((len(q) + len(a) for q, a in self.parts), default=1)
@@ -97,15 +122,16 @@ class ItemIndex:
         self.word_ids = {w: i + 1 for i, w in enumerate(words)}
         self.base = len(self.word_ids) + 1
         found = [Counter(self.terms(q + a)[1].tolist()) for q, a in self.parts]
-        spread = Counter(t for counts in found for t in counts)
-        mean = sum(map(len, found)) / max(1, len(found))
+        names = ["", *words]
+
+        def rarity(term: int) -> float:
+            holding = spread.items_with[f"{names[term // self.base]} {names[term % self.base]}"]
+            return math.log(1 + (spread.items - holding + 0.5) / (holding + 0.5))
+
         lists: dict[int, list[tuple[int, float]]] = {}
         for number, counts in enumerate(found):
-            size = K1 * (1 - B + B * sum(counts.values()) / max(1.0, mean))
-            weights = {
-                t: math.log(1 + (len(found) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + size)
-                for t, n in counts.items()
-            }
+            size = K1 * (1 - B + B * sum(counts.values()) / max(1.0, spread.mean_terms))
+            weights = {t: rarity(t) * n * (K1 + 1) / (n + size) for t, n in counts.items()}
             total = sum(weights.values())
             for t, weight in weights.items():
                 lists.setdefault(t, []).append((number, weight / total))
@@ -203,13 +229,27 @@ class ItemIndex:
         return list(best.values())
 
 
-def _shards(items: DataFrame, id_col: str, text_col: str, shard_chars: int) -> list[list[Row]]:
-    """The items in groups of about ``shard_chars`` characters, one fetched at a time."""
-    rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = chars // shard_chars + 1
-    shard = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-    return (rows.where(shard == k).collect() for k in range(count))
+def _shards(items: DataFrame, id_col: str, text_col: str, shard_chars: int) -> Iterator[tuple[list[tuple], Spread]]:
+    """The items in groups of about ``shard_chars`` characters, one fetched at a time.
+
+    Each comes with the spread of its terms over the items of all groups, so that an item
+    is indexed alike whichever group it is in.
+    """
+    listed = cut_lineage(
+        items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+        .withColumn("terms", per_text(lambda: item_terms, "array<string>")(F.col("text"))).where(F.size("terms") > 0),
+        "benchmark",
+    )
+    number, mean_terms, chars = listed.agg(F.count("*"), F.avg(F.size("terms")), F.sum(F.length("text"))).first()
+    each = listed.select(F.explode("terms").alias("term"))
+    items_with = cut_lineage(each.groupBy("term").agg(F.count("*").alias("items")), "benchmark")
+    count = (chars or 0) // shard_chars + 1
+    for k in range(count):
+        shard = listed.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == k)
+        terms = shard.select(F.explode("terms").alias("term")).distinct()
+        known = {r["term"]: r["items"] for r in items_with.join(terms, "term", "left_semi").collect()}
+        yield ([(r["id"], r["text"]) for r in shard.select("id", "text").collect()],
+               Spread(number, mean_terms or 0.0, known))
 
 
 def benchmark_matches(
@@ -228,26 +268,23 @@ def benchmark_matches(
     Columns: ``id_col``, ``item_id_col``, ``score`` and the two overlaps (0 to
     1). Case and punctuation are not compared. Items are indexed in shards of
     ``shard_chars`` characters, each searched by every passage, so an index
-    always fits a task. Null and empty texts and items match nothing.
+    always fits a task; an item's score does not depend on its shard. Null and empty texts and items match nothing.
     """
     item_type = dict(items.dtypes)[item_id_col]
     found_type = (
         f"array<struct<item:{item_type},score:double,question_overlap:double,answer_overlap:double>>"
     )
-    parts = []
-    for rows in _shards(items, item_id_col, item_text_col, shard_chars):
-        listed = [(r["id"], r["text"]) for r in rows]
+    texts, found = df.select(id_col, text_col), None
+    for listed, spread in _shards(items, item_id_col, item_text_col, shard_chars):
 
-        def prepare(listed=listed):
-            index = ItemIndex(listed)
+        def prepare(listed=listed, spread=spread):
+            index = ItemIndex(listed, spread)
             return lambda text: index.matches(text, threshold, min_overlap)
 
-        parts.append(df.select(
-            F.col(id_col), F.explode(per_text(prepare, found_type)(F.col(text_col))).alias("_match")
-        ))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+        matches = texts.select(F.col(id_col), F.explode(per_text(prepare, found_type)(F.col(text_col))).alias("_match"))
+        # Written before the next shard is fetched, so that the driver holds one at a time.
+        part = cut_lineage(matches, "benchmark")
+        found = part if found is None else found.union(part)
     return found.select(
         id_col, F.col("_match.item").alias(item_id_col), "_match.score",
         "_match.question_overlap", "_match.answer_overlap",

@@ -14,10 +14,10 @@ on any text, by their length alone, is measured and added to their totals.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from typing import NamedTuple
 
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ SETTINGS = zstandard.ZstdCompressionParameters(
 LEAD = b"~" * 64
 # Passages, over all languages, on which the dictionaries' lengths are compared.
 COMPARED = 200
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 class Dictionary(NamedTuple):
@@ -137,7 +137,8 @@ def identify(
 ) -> DataFrame:
     """``df`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted``.
 
-    ``lang_accepted`` is false where the runner-up's total is within
+    Of languages that compress a text equally well, the first in the alphabet is
+    given. ``lang_accepted`` is false where the runner-up's total is within
     ``min_margin`` of the winner's, as a share of it. A text that is null or
     has no letter is ``und`` with score 0 and not accepted. Columns of ``df``
     with these three names are replaced.

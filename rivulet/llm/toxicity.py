@@ -27,6 +27,7 @@ EXCEPTIONS = (
     "trash can", "trash bin", "trash bag", "trash collection", "clown fish", "circus clown",
     "idiot proof", "pond scum", "soap scum", "sore loser",
 )
+# Terms are beginnings of words, of these lengths; shorter words count whole.
 PREFIX_CHARS = range(4, 11)
 # Texts with fewer words count as this long, so that one chance match does not decide.
 SHORT_WORDS = 20
@@ -88,6 +89,8 @@ def _terms(texts: list[str], toxic: np.ndarray, min_texts: int, min_ratio: float
         counts = Counter()
         folded = fold(text, table).split()
         for word, n in Counter(folded).items():
+            if len(word) < PREFIX_CHARS.start:
+                counts[f"{word} "] += n
             for size in PREFIX_CHARS:
                 if size > len(word):
                     break

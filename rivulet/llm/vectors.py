@@ -4,12 +4,15 @@ A rotation learned from a sample turns vectors into balanced binary codes in
 which similar vectors agree on most bits. Each table files the codes under one
 stretch of their bits; two vectors meet if they agree on any stretch, and are
 then compared by the cosine of the original vectors. A pair is counted in the
-first table in which it meets.
+first table in which it meets. Vectors of different lengths never meet: each length
+has a rotation of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,23 @@ from pyspark.sql import functions as F
 from rivulet.config import cut_lineage
 from rivulet.llm.components import connected_components, spanning_edges
 
+# Tables and the bits each files codes under, for up to about a million vectors. With more
+# vectors a table uses more bits, so that its nodes stay small; fewer near codes
+# then agree in it, which more tables make up for.
 TABLES, TABLE_BITS = 10, 10
+NODE_VECTORS = 1024
+BIT_AGREES = 0.86
 BLOCK_VECTORS = 512
+BITS = 64
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
+    # By the largest component first: squares of very small or large ones leave the range of doubles.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learn_rotation(sample: np.ndarray, bits: int = 64, rounds: int = 40, seed: int = 3) -> np.ndarray:
+def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 40, seed: int = 3) -> np.ndarray:
     """A projection (dimensions x bits) whose signs are codes with little quantisation error.
 
     Principal directions are rotated so that the projected vectors lie close to
@@ -44,30 +55,64 @@ def learn_rotation(sample: np.ndarray, bits: int = 64, rounds: int = 40, seed: i
     return directions @ rotation
 
 
-def table_masks(bits: int) -> list[int]:
-    """The stretch of code bits that each table uses, spread evenly and wrapping around."""
-    width = min(TABLE_BITS, bits)
-    starts = sorted({round(bits * i / TABLES) for i in range(TABLES)})
-    return [sum(1 << ((start + i) % bits) for i in range(width)) for start in starts]
+def projection_of(length: int, sample: list, seed: int = 3) -> np.ndarray:
+    """A projection (``length`` x ``BITS``) whose signs are the codes of vectors of this length.
 
+    What a short vector, or a sample too small to learn from, leaves open is filled with
+    random directions.
+    """
+    random = np.random.default_rng(seed).normal(size=(length, BITS))
+    if len(sample) <= length:
+        return random
+    learned = learn_rotation(_units(np.array(sample)), min(BITS, length))
+    return np.c_[learned, random[:, learned.shape[1]:]]
+
+
+def table_shape(vectors: int) -> tuple[int, int]:
+    """The number of tables and the bits of each for a number of vectors."""
+    width = max(TABLE_BITS, math.ceil(math.log2(max(vectors, 1) / NODE_VECTORS)))
+    return math.ceil(TABLES * BIT_AGREES ** (TABLE_BITS - width)), width
+
+
+@cache
+def table_masks(tables: int = TABLES, width: int = TABLE_BITS) -> tuple[int, ...]:
+    """The ``width`` code bits that each table uses.
+
+    The bits are shuffled and cut into stretches that share none, as often as tables are needed.
+    """
+    shuffle, masks = np.random.default_rng(0).permutation, []
+    while len(masks) < tables:
+        order = shuffle(BITS).tolist()
+        masks += [sum(1 << bit for bit in order[i:i + width]) for i in range(0, BITS - width + 1, width)]
+    return tuple(masks[:tables])
+
+
+def _coded(projections: dict[int, np.ndarray], shape: tuple[int, int]):
+    """Each vector's bytes and code, and the node it is filed under in each table."""
 
-def _coded(projection: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = np.left_shift(np.uint64(1), np.arange(projection.shape[1], dtype=np.uint64))
         for batch in batches:
-            flat = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(float)
-            units = _units(flat.reshape(batch.num_rows, -1)) if batch.num_rows else flat.reshape(0, len(projection))
-            codes = ((units @ projection >= 0) * powers).sum(axis=1, dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["label"], batch["copies"],
-                 pa.array([u.tobytes() for u in flat.reshape(batch.num_rows, -1)], pa.binary()), pa.array(codes)],
-                names=["id", "label", "copies", "vector", "code"],
-            )
+            lengths = batch["length"].to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == length))
+                vectors = part["vector"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, length)
+                if length not in projections:
+                    projections[length] = projection_of(length, [])
+                signs = _units(vectors) @ projections[length] >= 0
+                powers = np.left_shift(np.uint64(1), np.arange(BITS, dtype=np.uint64))
+                codes = (signs * powers).sum(axis=1, dtype=np.uint64)
+                nodes = codes[:, None] & np.array(table_masks(*shape), np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], part["label"], part["length"], part["copies"],
+                     pa.array([v.tobytes() for v in vectors], pa.binary()), pa.array(codes.view(np.int64)),
+                     pa.array(list(nodes.view(np.int64)), pa.list_(pa.int64()))],
+                    names=["id", "label", "length", "copies", "vector", "code", "nodes"],
+                )
 
     return run
 
 
-def _compare(ids, copies, vectors, codes, mask: int, masks: list[int], least: float, split: int | None = None):
+def _compare(ids, copies, vectors, codes, table: int, shape: tuple[int, int], least: float, split: int | None = None):
     """Rows (id, links, other): the linked copies of each vector, and edges that span the links.
 
     With ``split``, only pairs between the first ``split`` vectors and the rest count.
@@ -80,7 +125,7 @@ def _compare(ids, copies, vectors, codes, mask: int, masks: list[int], least: fl
     if not len(i):
         return []
     apart = codes[i] ^ codes[j]
-    for earlier in masks[:masks.index(mask)]:
+    for earlier in table_masks(*shape)[:table]:
         near[i, j] &= (apart & np.int64(_signed(earlier))) != 0
     links = near @ copies
     a, b = spanning_edges(near)
@@ -92,8 +137,10 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-_FOUND = "id bigint, links bigint, other bigint, label bigint, mask int, node bigint, first bigint, block binary"
-_FOUND_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+_FOUND = ("id bigint, links bigint, other bigint, label bigint, length int, table int, node bigint, first bigint, "
+          "block binary")
+_FOUND_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
+                pa.binary()]
 _FOUND_NAMES = [part.split()[0] for part in _FOUND.split(", ")]
 
 
@@ -118,7 +165,7 @@ def _joined(a, b):
     return [np.concatenate(pair) for pair in zip(a, b)]
 
 
-def _within_nodes(masks: list[int], least: float):
+def _within_nodes(shape: tuple[int, int], least: float):
     """Compares the vectors of each node that lies whole in a batch; hands on the others in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +173,12 @@ def _within_nodes(masks: list[int], least: float):
             size = batch.num_rows
             if not size:
                 continue
-            label, table, node, ids, copies, codes = (
-                batch[c].to_numpy(zero_copy_only=False) for c in ("label", "mask", "node", "id", "copies", "code")
+            label, length, table, node, ids, copies, codes = (
+                batch[c].to_numpy(zero_copy_only=False)
+                for c in ("label", "length", "table", "node", "id", "copies", "code")
             )
             raw = batch["vector"].to_pylist()
-            changes = (label[1:] != label[:-1]) | (table[1:] != table[:-1]) | (node[1:] != node[:-1])
+            changes = np.any([c[1:] != c[:-1] for c in (label, length, table, node)], axis=0)
             cuts = np.r_[0, np.flatnonzero(changes) + 1, size]
             rows = []
             for start, end in zip(cuts[:-1], cuts[1:]):
@@ -143,26 +191,26 @@ def _within_nodes(masks: list[int], least: float):
                     vectors = np.frombuffer(b"".join(raw[part])).reshape(part.stop - at, -1)
                     block = ids[part], copies[part], vectors, codes[part]
                     if whole:
-                        found = _compare(*block, masks[table[start]], masks, least)
-                        rows += [(*row, None, None, None, None, None) for row in found]
+                        found = _compare(*block, int(table[start]), shape, least)
+                        rows += [(*row, *[None] * 6) for row in found]
                     else:
-                        rows.append((None, None, None, int(label[start]), int(table[start]), int(node[start]),
-                                     int(ids[at]), _pack(*block)))
+                        rows.append((None, None, None, int(label[start]), int(length[start]), int(table[start]),
+                                     int(node[start]), int(ids[at]), _pack(*block)))
             yield _emit(rows)
 
     return run
 
 
-def _between_blocks(masks: list[int], least: float, dimensions: int):
+def _between_blocks(shape: tuple[int, int], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table, a, b in zip(*(batch[c].to_pylist() for c in ("mask", "a", "b"))):
+            for table, dimensions, a, b in zip(*(batch[c].to_pylist() for c in ("table", "length", "a", "b"))):
                 block, split = _unpack(a, dimensions), None
                 if b is not None:
                     split = len(block[0])
                     block = _joined(block, _unpack(b, dimensions))
-                found = _compare(*block, masks[table], masks, least, split)
-                yield _emit([(*row, None, None, None, None, None) for row in found])
+                found = _compare(*block, table, shape, least, split)
+                yield _emit([(*row, *[None] * 6) for row in found])
 
     return run
 
@@ -179,9 +227,9 @@ def near_duplicates(
 
     Vectors of equal, non-null labels link from ``min_cosine`` on. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest
-    id reachable over links, and ``kept`` marks the row that has it. Vectors
-    that are null, zero, of another length than most of the sample, or hold null
-    or non-finite components link with nothing. The rotation is learned from
+    id reachable over links, and ``kept`` marks the row that has it. Vectors of
+    different lengths do not link; those that are null, zero, or hold null or
+    non-finite components link with nothing. The rotations are learned from
     about ``sample_rows`` vectors; every vector is indexed.
     """
     vector = F.col("vector")
@@ -199,32 +247,32 @@ def near_duplicates(
     total = classes.count()
     share = sample_rows / max(total, 1)
     spot = F.pmod(F.xxhash64("first_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = [r["vector"] for r in classes.where(spot < share).select("vector").collect()]
-    lengths = [len(v) for v in sample]
-    dimensions = max(set(lengths), key=lengths.count) if lengths else 1
-    sample = [v for v in sample if len(v) == dimensions] or [[1.0] * dimensions]
-    projection = learn_rotation(_units(np.array(sample)), min(64, dimensions))
-    masks = table_masks(projection.shape[1])
-
-    coded = classes.where(F.size("vector") == dimensions).select(
-        F.col("first_id").alias("id"), "label", "copies", "vector"
-    ).mapInArrow(_coded(projection), "id bigint, label bigint, copies bigint, vector binary, code bigint")
-    stretches = F.array(*(F.lit(_signed(m)) for m in masks))
-    filed = coded.select("*", F.posexplode(stretches).alias("mask", "bits")).withColumn(
-        "node", F.col("code").bitwiseAND(F.col("bits"))).drop("bits")
-    order = ["label", "mask", "node", "id"]
+    by_length: dict[int, list] = {}
+    for row in classes.where(spot < share).select("vector").collect():
+        by_length.setdefault(len(row["vector"]), []).append(row["vector"])
+    projections = {length: projection_of(length, sample) for length, sample in by_length.items()}
+    shape = table_shape(total)
+
+    coded = classes.select(
+        F.col("first_id").alias("id"), "label", F.size("vector").alias("length"), "copies", "vector"
+    ).mapInArrow(
+        _coded(projections, shape),
+        "id bigint, label bigint, length int, copies bigint, vector binary, code bigint, nodes array<bigint>",
+    )
+    filed = coded.select("id", "label", "length", "copies", "vector", "code", F.posexplode("nodes").alias("table", "node"))
+    order = ["label", "length", "table", "node", "id"]
     met = cut_lineage(
         filed.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_within_nodes(masks, min_cosine), _FOUND), "vectors",
+        .mapInArrow(_within_nodes(shape, min_cosine), _FOUND), "vectors",
     )
     blocks = met.where("block is not null")
     pairs = blocks.alias("x").join(
         blocks.alias("y"),
-        F.expr("x.label = y.label and x.mask = y.mask and x.node = y.node and x.first <= y.first"),
-    ).select("x.mask", F.col("x.block").alias("a"), F.when(F.expr("x.first < y.first"), F.col("y.block")).alias("b"))
+        F.expr("x.label = y.label and x.length = y.length and x.table = y.table and x.node = y.node and x.first <= y.first"),
+    ).select("x.table", "x.length", F.col("x.block").alias("a"), F.when(F.expr("x.first < y.first"), F.col("y.block")).alias("b"))
     found = cut_lineage(
         met.where("block is null").select("id", "links", "other").union(
-            pairs.mapInArrow(_between_blocks(masks, min_cosine, dimensions), _FOUND).select("id", "links", "other")
+            pairs.mapInArrow(_between_blocks(shape, min_cosine), _FOUND).select("id", "links", "other")
         ), "vectors",
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
