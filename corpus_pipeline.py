@@ -8,6 +8,8 @@ most. All stages but the last return the columns of the documents table.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,35 @@ from rivulet.llm import decontaminate, language, lines, simhash, tokens
 from rivulet.sources.tables import read_table
 
 
+def _aside(docs: DataFrame, *replaced: str) -> dict[str, str]:
+    """Other names for columns of ``docs`` that an operator would replace."""
+    return {name: f"_own_{name}" for name in docs.columns if name in replaced}
+
+
+def _restored(docs: DataFrame, columns: list[str], aside: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(aside.get(name, name)).alias(name) for name in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents whose language is clear."""
-    judged = language.identify(docs, language.fit(docs))
-    return judged.where("lang_accepted").select(docs.columns)
+    """Keeps documents whose language is clear; all of them if none is labelled with its language."""
+    dictionaries = language.fit(docs)
+    if not dictionaries:
+        warnings.warn("no document has a language label: languages are not checked")
+        return docs
+    aside = _aside(docs, "lang_pred", "lang_score", "lang_accepted")
+    judged = language.identify(docs.withColumnsRenamed(aside), dictionaries)
+    return _restored(judged.where("lang_accepted"), docs.columns, aside)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; a document left without text goes."""
-    cleaned = lines.remove_repeated_lines(docs).where("lines_removed = 0 or trim(text) != ''")
+    aside = _aside(docs, "lines_removed")
+    cleaned = lines.remove_repeated_lines(docs.withColumnsRenamed(aside)).where("lines_removed = 0 or trim(text) != ''")
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         counted = F.when(F.col("lines_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", counted)
-    return cleaned.select(docs.columns)
+    return _restored(cleaned, docs.columns, aside)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
