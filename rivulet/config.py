@@ -65,14 +65,30 @@ def to_interval_string(duration) -> str:
     return f"{micros / 1_000_000} seconds"
 
 
+def _located(spark: SparkSession, path: str):
+    """The cluster's file system that holds ``path``, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the cluster's file system."""
+    fs, hpath = _located(spark, path)
+    return bool(fs.isFile(hpath))
+
+
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, with ``*`` for any name, in order."""
+    fs, hpath = _located(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
 def cut_lineage(df, job: str):
     """Write ``df`` to a fresh folder below the shared work root and read it back.
 

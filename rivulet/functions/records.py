@@ -76,8 +76,12 @@ def event_time_millis(value: Column) -> Column:
 def click_count_value(raw: Column | str) -> Column:
     """A click count from its JSON text: integers as is, decimals truncated toward
     zero, numeric strings read as numbers, anything else 0."""
-    as_decimal = _col(raw).try_cast("decimal(38,18)")
-    return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
+    raw = _col(raw)
+    as_decimal = raw.try_cast("decimal(38,18)")
+    # A decimal keeps 18 digits after the point and rounds the rest, so a longer one is cut as text.
+    long = F.length(raw) > 18
+    whole = F.when(long & as_decimal.isNotNull() & ~raw.rlike("[eE]"), F.substring_index(raw, ".", 1).try_cast("int"))
+    return F.coalesce(F.when(long & raw.contains("."), whole), as_decimal.try_cast("int"), F.lit(0))
 
 
 def number_or_null(text: Column) -> Column:

@@ -149,11 +149,10 @@ def ledger_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv") -> DataFrame:
     """The log messages a consumer group has not consumed yet."""
-    log = offs.distinct_messages(read_table(spark, data_dir, "click_log"))
     positions = offs.group_positions(read_table(spark, data_dir, "offset_ledger"), group)
-    return offs.unconsumed(log, positions).select(
-        "key", "value", "topic", "partition", "offset", "timestamp"
-    )
+    # Only unread messages are shuffled, to remove their copies.
+    unread = offs.unconsumed(read_table(spark, data_dir, "click_log"), positions)
+    return offs.distinct_messages(unread).select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import attention_score, goods_columns_of, goods_parts, two_decimals
+from rivulet.operators.clicks import utc_day
 from rivulet.operators.feed import distinct_lines
 from rivulet.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def goods_attention_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     parts = lines.select("ts", "seq", goods_parts("line").alias("_parts"))
     scores = scored(parts.select("ts", "seq", *goods_columns_of(F.col("_parts"))), keep=("ts",))
     totals = (
-        scores.select(F.to_date("ts").alias("day"), "goods_id", F.col("score").try_cast("decimal(22,2)").alias("score"))
+        scores.select(utc_day("ts").alias("day"), "goods_id", F.col("score").try_cast("decimal(22,2)").alias("score"))
         .where("score is not null")
         .groupBy("day", "goods_id").agg(F.sum("score").cast("decimal(38,2)").alias("total_score"))
     )

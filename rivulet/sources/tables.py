@@ -9,10 +9,10 @@ topic feed and, unlike those, can be replayed after a failure.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.config import is_file
+
 # Envelope of a message read from a partitioned log.
 CLICK_LOG_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -31,6 +31,10 @@ GATEWAY_SCHEMA = (
 )
 
 
+# New files a micro-batch takes in at most, so that a backlog is worked off in steps.
+MICRO_BATCH_BYTES = 64 << 30
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -40,17 +44,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.isFile(hpath))
-    except Exception:
-        return os.path.isfile(path)
-
-
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -58,19 +51,18 @@ def stream_table(
     schema: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Replay one landed table as a stream.
+    """Replay one landed table, a file or a folder of part files, as a stream.
 
-    A folder of part files is streamed file by file (``max_files_per_trigger``
-    bounds each micro-batch); a single file is picked out of its folder with a
-    glob filter, because the file source reads folders, and its rows are spread
-    round-robin over the session's parallelism, since one file arrives as one
-    or two partitions. (A topic reader sets ``minPartitions`` instead.)
+    A micro-batch takes in new files up to ``MICRO_BATCH_BYTES``, or up to
+    ``max_files_per_trigger`` of them. The file source reads folders, so a table in
+    one file is picked out of its folder by name.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_file(spark, path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

@@ -6,7 +6,8 @@ writes, each to the micro-batch's own folder (so a replayed micro-batch
 overwrites its earlier attempt):
 
 * ``quarantine``     - messages that are not JSON objects, with their log position;
-* ``totals``         - clicks so far per (window of log time, uid) seen in the micro-batch;
+* ``totals``         - clicks so far per (window of log time, uid) seen in the micro-batch,
+  by day of the window;
 * ``cells``          - for jobs that keep a cell store, each such user's latest total as 4 bytes;
 * ``offset_ranges``  - per partition the offsets read and the message count;
 * the ledger         - only after the outputs above are complete, the end
@@ -14,8 +15,9 @@ overwrites its earlier attempt):
 
 A window of log time can span micro-batches; a micro-batch adds what it holds to what
 earlier ones stored for the window, so every stored total is whole and the latest one
-counts (a user's cell is replaced by a later window, never added to). Spark's checkpoint
-commits the micro-batch after the handler returns.
+counts (a user's cell is replaced by a later window, never added to). It looks only at the
+days it holds messages of, so its work does not grow with the history. Spark's
+checkpoint commits the micro-batch after the handler returns.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import new_work_dir, path_exists, to_interval_string
-from rivulet.operators.clicks import clicks_per_user, malformed_messages, parse_click_log, with_user
+from rivulet.config import new_work_dir, path_exists, to_interval_string, to_micros
+from rivulet.operators.clicks import clicks_per_user, malformed_messages, parse_click_log, utc_day, with_user
 from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, LEDGER_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
@@ -36,6 +38,7 @@ from rivulet.streaming.sinks import (
     preview,
     read_batches,
     write_batch,
+    write_day_parts,
 )
 from rivulet.functions.records import cell_bytes_to_int, int_to_cell_bytes, message_text
 from rivulet.plans import clicks as click_plans
@@ -90,8 +93,7 @@ class ClickBatchSink:
             write_batch(malformed_messages(parsed), f"{self.out_dir}/quarantine", batch_id)
             records = parsed.where("is_object")
             shares = clicks_per_user(with_user(records) if self.users_only else records, self.interval)
-            write_batch(self._with_earlier(shares, batch_id), f"{self.out_dir}/totals", batch_id)
-            totals = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{self.out_dir}/totals/batch_id={batch_id}")
+            totals = self._store_totals(shares, batch_id)
             if self.keep_cells:
                 write_batch(cells_of(totals), f"{self.out_dir}/cells", batch_id)
             preview(totals, self.preview_rows, f"micro-batch {batch_id}: clicks per user")
@@ -110,16 +112,31 @@ class ClickBatchSink:
         finally:
             parsed.unpersist()
 
-    def _with_earlier(self, shares: DataFrame, batch_id: int) -> DataFrame:
+    def _store_totals(self, shares: DataFrame, batch_id: int) -> DataFrame:
+        """Store the whole totals of the windows and users in ``shares``, and return them."""
+        shares = shares.withColumn("day", utc_day("batch_end")).persist()
+        try:
+            days = [f"{self.out_dir}/totals/day={r['day']}" for r in shares.select("day").distinct().collect()]
+            write_day_parts(self._with_earlier(shares, days, batch_id), f"{self.out_dir}/totals", batch_id)
+        finally:
+            shares.unpersist()
+        written = [f"{day}/batch_id={batch_id}" for day in days]
+        spark = shares.sparkSession
+        return spark.read.schema(TOTALS_SCHEMA).parquet(*written) if days else spark.createDataFrame([], TOTALS_SCHEMA)
+
+    def _with_earlier(self, shares: DataFrame, days: list[str], batch_id: int) -> DataFrame:
         """``shares`` plus what earlier micro-batches stored for the same window and user."""
-        if batch_id == 0 or not path_exists(shares.sparkSession, f"{self.out_dir}/totals"):
+        spark = shares.sparkSession
+        days = [day for day in days if path_exists(spark, day)]
+        if not days:
             return shares
-        stored = read_batches(shares.sparkSession, f"{self.out_dir}/totals", TOTALS_SCHEMA + ", batch_id bigint")
+        stored = spark.read.schema(TOTALS_SCHEMA + ", day date, batch_id bigint").option(
+            "basePath", f"{self.out_dir}/totals").parquet(*days)
         before = _latest_totals(stored.where(F.col("batch_id") < batch_id).join(
             shares.select("batch_end").distinct(), "batch_end", "left_semi"))
         same = (F.col("s.batch_end") == F.col("b.batch_end")) & F.col("s.uid").eqNullSafe(F.col("b.uid"))
         return shares.alias("s").join(before.alias("b"), same, "left").select(
-            "s.batch_end", "s.uid", (F.col("s.clicks") + F.coalesce("b.clicks", F.lit(0))).alias("clicks"))
+            "s.batch_end", "s.day", "s.uid", (F.col("s.clicks") + F.coalesce("b.clicks", F.lit(0))).alias("clicks"))
 
     def _furthest(self, ranges: DataFrame, batch_id: int) -> DataFrame:
         """``ranges`` with the largest end offset so far: files may arrive out of offset order."""
@@ -141,7 +158,9 @@ def _latest_totals(stored: DataFrame) -> DataFrame:
 
 def window_totals(out_dir: str, spark: SparkSession) -> DataFrame:
     """Clicks per window and uid, as the last micro-batch that holds them stored them."""
-    return _latest_totals(read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", batch_id bigint"))
+    if not path_exists(spark, f"{out_dir}/totals"):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return _latest_totals(read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", day date, batch_id bigint"))
 
 
 def cells_of(totals: DataFrame) -> DataFrame:
@@ -219,15 +238,17 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     user and batch; end offsets are appended to the group's ledger after each
     micro-batch's output.
 
-    Positions come from the landed ledger and, when ``out_dir`` names an earlier
-    run's folder, from what that run appended. The stream is cut at them by a
-    join with the position table; a topic reader would take them as ``startingOffsets``
-    (see :func:`rivulet.operators.offsets.starting_offsets_json`).
+    The positions at the first start are kept beside the checkpoint. A restart with
+    the same ``out_dir`` uses them again: the checkpoint knows what was read since, and
+    a micro-batch that is replayed gives the same output even if its end offsets had
+    reached the ledger. The stream is cut at the positions by a join; a topic reader would
+    take them as ``startingOffsets`` (see
+    :func:`rivulet.operators.offsets.starting_offsets_json`).
     """
     out_dir = out_dir or new_work_dir(spark, "resume_click_totals")
-    ledger = whole_ledger(spark, data_dir, out_dir)
-    positions = group_positions(ledger, group)
-    base = ledger.where(F.col("group_id") == group).agg(F.max("batch_id")).first()[0]
+    starts = _start_positions(spark, data_dir, group, out_dir)
+    positions = starts.select("topic", "partition", "position")
+    base = starts.agg(F.max("last_batch")).first()[0]
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
     unread = log.join(positions, ["topic", "partition"], "left").where(
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))
@@ -239,6 +260,17 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     return window_totals(out_dir, spark)
 
 
+def _start_positions(spark: SparkSession, data_dir: str, group: str, out_dir: str) -> DataFrame:
+    """``topic, partition, position`` where the run in ``out_dir`` first started, and the group's last batch then."""
+    path = f"{out_dir}/starts"
+    # Without a checkpoint no micro-batch has run yet, so the start may still be fixed.
+    if not path_exists(spark, f"{out_dir}/_checkpoint"):
+        ledger = read_table(spark, data_dir, "offset_ledger").where(F.col("group_id") == group)
+        last = ledger.agg(F.max("batch_id")).first()[0]
+        write_batch(group_positions(ledger, group).withColumn("last_batch", F.lit(last).cast("bigint")), path, 0)
+    return spark.read.schema("topic string, partition int, position bigint, last_batch bigint").parquet(f"{path}/batch_id=0")
+
+
 def stored_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions after a run: the landed ledger plus the rows the run appended."""
     return ledger_positions(whole_ledger(spark, data_dir, out_dir))
@@ -271,20 +303,23 @@ def message_log_as_text(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  window="1 minute", watermark="10 minutes",
+                                  window="1 minute", watermark="10 minutes", ahead="10 minutes",
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks per user in event-time windows, with state bounded by a watermark.
 
     Messages whose event time is older than the watermark (the largest event
     time seen, minus ``watermark``) when they arrive are dropped by Spark; the
     rest update their window's total, written per micro-batch and keyed by
-    ``(window_end, uid)``.
+    ``(window_end, uid)``. A clock that runs ahead would move the watermark past the
+    messages of everyone else, so messages with an event time more than ``ahead`` after their
+    log time are set aside, in the folder ``ahead`` of ``out_dir``.
     """
     out_dir = out_dir or new_work_dir(spark, "event_time_clicks_watermarked")
     parsed = parse_click_log(click_log_stream(spark, data_dir, max_files_per_trigger), dedupe=False)
+    dated = parsed.where("is_object AND event_time IS NOT NULL").withColumn("event_ts", F.timestamp_millis("event_time"))
+    early = F.unix_micros("event_ts") - F.unix_micros("timestamp") > to_micros(ahead)
     timed = (
-        parsed.where("is_object AND event_time IS NOT NULL")
-        .withColumn("event_ts", F.timestamp_millis("event_time"))
+        dated.where(~early)
         .withWatermark("event_ts", to_interval_string(watermark))
         .dropDuplicatesWithinWatermark(MESSAGE_KEY)
     )
@@ -296,6 +331,7 @@ def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: s
         write_batch(batch, f"{out_dir}/updates", batch_id)
 
     drain(per_window, f"{out_dir}/_checkpoint", handler, output_mode="update")
+    drain(dated.where(early), f"{out_dir}/_ahead_checkpoint", sink_path=f"{out_dir}/ahead")
     updates = read_batches(spark, f"{out_dir}/updates", "window_end timestamp, uid string, clicks bigint, batch_id bigint")
     latest = F.max_by(F.col("clicks"), F.col("batch_id"))
     return updates.groupBy("window_end", "uid").agg(latest.alias("clicks"))

@@ -24,6 +24,12 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet"
     df.write.mode("overwrite").format(fmt).save(f"{out_dir}/{part_name}={int(batch_id)}")
 
 
+def write_day_parts(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch to a folder of its own below each ``day`` it holds, replacing an earlier attempt."""
+    df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").partitionBy("day", "batch_id").option(
+        "partitionOverwriteMode", "dynamic").parquet(out_dir)
+
+
 def read_batches(spark, out_dir: str, schema: str | None = None) -> DataFrame:
     """All written micro-batches, with their ``batch_id``."""
     reader = spark.read

@@ -223,7 +223,7 @@ def test_watermarked_windows_equal_the_batch_form_when_nothing_is_late(spark, sf
     from rivulet.operators.clicks import clicks_per_user_event_window, parse_click_log
 
     streamed = sclicks.event_time_clicks_watermarked(spark, sf0001, window="1 minute",
-                                                     watermark="3650 days")
+                                                     watermark="3650 days", ahead="3650 days")
     batch = clicks_per_user_event_window(
         parse_click_log(spark.read.parquet(f"{sf0001}/click_log.parquet")), "1 minute")
 
@@ -233,22 +233,72 @@ def test_watermarked_windows_equal_the_batch_form_when_nothing_is_late(spark, sf
     assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
 
 
-def test_messages_behind_the_watermark_are_dropped(spark, tmp_path):
+def _one_message_a_file(spark, folder, messages):
+    """Made-up messages (uid, minute of event time, minute of log time), one file and micro-batch each."""
     import datetime as dt
 
-    # Made-up messages, one file and micro-batch each: an hour passes, then one comes an hour late.
-    # Spark drops by the watermark of the micro-batch before, so "c" lets that of "b" take effect.
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    for offset, (uid, minute) in enumerate([("a", 0), ("b", 60), ("c", 60), ("late", 0), ("in_time", 55)]):
+    for offset, (uid, minute, logged) in enumerate(messages):
         event_time = int((start + dt.timedelta(minutes=minute)).timestamp() * 1000)
         value = f'{{"uid":"{uid}","event_time":{event_time},"click_count":1}}'.encode()
-        rows = [(None, value, "t", 0, offset, start, 0)]
+        rows = [(None, value, "t", 0, offset, start + dt.timedelta(minutes=logged), 0)]
         spark.createDataFrame(rows, sclicks.CLICK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{tmp_path}/click_log.parquet")
+            f"{folder}/click_log.parquet")
+
+
+def test_messages_behind_the_watermark_are_dropped(spark, tmp_path):
+    # An hour passes, then one comes an hour late. Spark drops by the watermark of the
+    # micro-batch before, so "c" lets that of "b" take effect.
+    _one_message_a_file(spark, tmp_path, [("a", 0, 0), ("b", 60, 60), ("c", 60, 60), ("late", 0, 60), ("in_time", 55, 60)])
     counted = sclicks.event_time_clicks_watermarked(spark, str(tmp_path), max_files_per_trigger=1)
     assert {r.uid for r in counted.collect()} == {"a", "b", "c", "in_time"}
 
 
+def test_a_clock_that_runs_ahead_drops_no_other_messages(spark, tmp_path):
+    _one_message_a_file(spark, tmp_path / "log", [("a", 0, 0), ("ahead", 100_000, 1), ("b", 2, 2), ("c", 3, 3), ("d", 4, 4)])
+    counted = sclicks.event_time_clicks_watermarked(
+        spark, str(tmp_path / "log"), out_dir=str(tmp_path / "job"), max_files_per_trigger=1)
+    assert {r.uid for r in counted.collect()} == {"a", "b", "c", "d"}
+    assert [r.uid for r in spark.read.parquet(str(tmp_path / "job/ahead")).collect()] == ["ahead"]
+
+
+def test_a_resumed_run_that_crashed_before_its_commit_keeps_its_output(spark, sf0001, tmp_path):
+    """The end offsets reach the ledger before Spark commits the micro-batch; after a crash
+    in between, the micro-batch runs again and must give the same totals."""
+    out_dir = str(tmp_path / "job")
+    key = lambda r: (r.batch_end, str(r.uid), r.clicks)
+    first = sorted(sclicks.resume_click_totals(spark, sf0001, out_dir=out_dir, preview_rows=0).collect(), key=key)
+    positions = lambda: sorted(tuple(r) for r in sclicks.stored_positions(spark, sf0001, out_dir).collect())
+    before = positions()
+    commits = sorted((tmp_path / "job/_checkpoint/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    again = sclicks.resume_click_totals(spark, sf0001, out_dir=out_dir, preview_rows=0)
+    assert first and sorted(again.collect(), key=key) == first
+    assert positions() == before
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    ends = {(r[0], r[1]): r[2] + 1 for r in log.groupBy("topic", "partition").agg(F.max("offset")).collect()}
+    assert {(t, p): offset for group, t, p, offset, _ in before if group == "clicks_to_kv"} == ends
+
+
+def test_a_micro_batch_reads_stored_totals_of_its_own_days_only(spark, tmp_path):
+    import datetime as dt
+
+    start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    shares = lambda days: spark.createDataFrame(
+        [(start + dt.timedelta(days=d), "u", 1) for d in days], sclicks.TOTALS_SCHEMA)
+    sink = sclicks.ClickBatchSink(str(tmp_path))
+    sink._store_totals(shares(range(10)), 0)
+    totals = sink._store_totals(shares([3]), 1)
+    assert [r.clicks for r in totals.collect()] == [2]
+    day = shares([3]).withColumn("day", F.to_date("batch_end"))
+    merged = sink._with_earlier(day, [f"{tmp_path}/totals/day=2026-03-05"], 2)
+    assert all("day=2026-03-05" in path for path in merged.inputFiles())
+    assert [r.clicks for r in merged.collect()] == [3]
+    assert sorted(r.clicks for r in sclicks.window_totals(str(tmp_path), spark).collect()) == [1] * 9 + [2]
+
+
 def test_feed_streams_over_many_micro_batches_equal_the_batch_statements(spark, sf0001, tmp_path):
     """Feed tables split over several files, one per micro-batch, with redelivered
     lines in different files."""
