@@ -15,6 +15,8 @@ row per pane before any shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,22 @@ def sliding_sum(
     return spread.groupBy("window_end", *keys).agg(F.sum("_pane_sum").alias(out))
 
 
+def sliding_distinct(df: DataFrame, ts: str, item: str, length, slide, out: str = "items", precision: int = 15) -> DataFrame:
+    """``window_end``, ``out`` and ``rows`` per sliding window: its different ``item`` values, and its rows.
+
+    Different values are estimated from sketches of ``2 ** precision`` bytes, one per pane, which
+    the windows merge; so a value that is frequent or active for long is not carried from window to
+    window. With the default precision two thirds of the estimates are within 0.6 % and practically all
+    within 3 %; small numbers are exact.
+    """
+    pane = math.gcd(to_micros(length), to_micros(slide))
+    start = F.timestamp_micros(_floor_to(F.unix_micros(ts), pane))
+    panes = df.groupBy(start.alias("_pane")).agg(
+        F.hll_sketch_agg(item, precision).alias("_sketch"), F.count(F.lit(1)).alias("_rows"))
+    return assign_sliding(panes, "_pane", length, slide).groupBy("window_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(out), F.sum("_rows").alias("rows"))
+
+
 def fill_empty_windows(counts: DataFrame, slide, end_col: str = "window_end",
                        value_col: str = "count") -> DataFrame:
     """Add a zero row for every window end between the first and the last one.

@@ -50,6 +50,15 @@ def sliding_clicks_per_user(spark: SparkSession, data_dir: str, length="60 secon
     return ops.sliding_clicks_per_user(click_records(spark, data_dir), length, slide)
 
 
+def sliding_distinct_users(spark: SparkSession, data_dir: str, length="24 hours", slide="1 hour") -> DataFrame:
+    """How many different users were active in each sliding window of log time, estimated, and their messages."""
+    from rivulet.operators.windows import sliding_distinct
+
+    known = ops.with_user(parsed_log(spark, data_dir).where("is_object"))
+    messages = known.select(*offs.MESSAGE_KEY, "timestamp", "uid").distinct()
+    return sliding_distinct(messages, "timestamp", "uid", length, slide, "users").withColumnRenamed("rows", "messages")
+
+
 def click_running_total_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with its user's running click total in log order."""
     totals = running_sum(
@@ -304,6 +313,16 @@ SELECT make_timestamp(end_us) AS window_end, uid, CAST(sum(click_count) AS BIGIN
 FROM ends GROUP BY ALL
 """
 
+# With exact numbers of users.
+SLIDING_DISTINCT_USERS_SQL = "WITH " + MESSAGES_SQL + """,
+ends AS (
+    SELECT r.uid, (epoch_us(r."timestamp") // 3600000000 + 1 + k.k) * 3600000000 AS end_us
+    FROM records r, range(0, 24) k(k) WHERE r.uid <> ''
+)
+SELECT make_timestamp(end_us) AS window_end, CAST(count(DISTINCT uid) AS DOUBLE) AS users, count(*) AS messages
+FROM ends GROUP BY ALL
+"""
+
 CLICK_RUNNING_TOTAL_PER_USER_SQL = "WITH " + MESSAGES_SQL + """
 SELECT topic, "partition", "offset", uid,
        CAST(sum(click_count) OVER (PARTITION BY uid ORDER BY "timestamp", topic, "partition", "offset"

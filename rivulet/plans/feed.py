@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from rivulet.config import cut_lineage
 from rivulet.operators import feed as ops
+from rivulet.operators.clicks import utc_day
+from rivulet.operators.frequent import most_frequent
 from rivulet.operators.joins import batch_self_join
+from rivulet.operators.mentions import mentions
 from rivulet.operators.windows import assign_sliding, fill_empty_windows, sliding_sum, window_end
 from rivulet.sources.tables import read_table
 
@@ -64,6 +67,17 @@ def word_running_total(spark: SparkSession, data_dir: str,
     return ops.word_running_total(toks, bucket_span).select("seq", "pos", "word", "total")
 
 
+def frequent_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words of each UTC day, their counts within 0.01 % of the day's tokens."""
+    toks = ops.tokens(lines(spark, data_dir), keep=("ts",)).select(utc_day("ts").alias("day"), "word")
+    return most_frequent(toks, "day", "word", k).select("day", "word", "count", F.col("total").alias("tokens"))
+
+
+def names_in_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mention of a listed name inside a feed line, all names at once, flagged or not."""
+    return mentions(read_table(spark, data_dir, "sentence_feed"), read_table(spark, data_dir, "deny_list"))
+
+
 def matching_line_count(spark: SparkSession, data_dir: str, needle: str = "Spark") -> DataFrame:
     """Number of lines holding ``needle`` (case-sensitive substring)."""
     hits = ops.lines_containing(read_table(spark, data_dir, "sentence_feed"), needle)
@@ -177,6 +191,18 @@ SELECT a.batch_end, a.word, a.count AS left_count, b.count AS right_count
 FROM c a JOIN c b ON a.batch_end = b.batch_end AND a.word = b.word
 """
 
+# With exact counts; of equally frequent words the first in code-point order.
+FREQUENT_WORDS_SQL = "WITH " + TOKENS_SQL + """,
+counts AS (SELECT CAST(ts AS DATE) AS day, word, count(*) AS count FROM tokens GROUP BY ALL)
+SELECT day, word, count, CAST(sum(count) OVER (PARTITION BY day) AS BIGINT) AS tokens FROM counts
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY count DESC, word) <= 100
+"""
+
+NAMES_IN_LINES_SQL = """
+SELECT DISTINCT seq, name, CAST(instr(line, name) AS INTEGER) AS pos
+FROM sentence_feed JOIN (SELECT DISTINCT name FROM deny_list WHERE name <> '') ON contains(line, name)
+"""
+
 WORD_STATE_SNAPSHOT_SQL = "WITH " + WS_TOKENS_SQL + """,
 per AS (
     SELECT (epoch_us(ts) // 5000000 + 1) * 5000000 AS b, word, count(*) AS n FROM tokens GROUP BY ALL
