@@ -32,6 +32,7 @@ from rivulet.operators.clicks import clicks_per_user, malformed_messages, parse_
 from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, LEDGER_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
+from rivulet.streaming.seen import SeenOffsets
 from rivulet.streaming.sinks import (
     CELL_FAMILY,
     CELL_QUALIFIER,
@@ -55,19 +56,17 @@ def click_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
 def parsed_click_stream(log: DataFrame, dedupe: str = "exact", watermark="1 hour") -> DataFrame:
     """Parse a log stream; remove copies of a message across micro-batches.
 
-    ``dedupe``: ``exact`` keeps every message key seen in state (exact, state
-    grows with the log), ``watermark`` forgets keys older than ``watermark`` of
-    log time (bounded state; Spark drops rows older than the watermark), and
+    ``dedupe``: ``exact`` leaves it to the batch handler, which remembers the ranges of
+    offsets read; ``watermark`` forgets messages older than ``watermark`` of
+    log time (Spark drops rows older than the watermark), and
     ``none`` relies on the source never repeating an offset, as a topic reader
     does within one run. Copies inside one micro-batch are always removed by
     the batch handler.
     """
     parsed = parse_click_log(log, dedupe=False)
-    if dedupe == "exact":
-        return parsed.dropDuplicates(MESSAGE_KEY)
     if dedupe == "watermark":
         return parsed.withWatermark("timestamp", to_interval_string(watermark)).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    if dedupe == "none":
+    if dedupe in ("exact", "none"):
         return parsed
     raise ValueError(f"unknown dedupe mode {dedupe!r}")
 
@@ -86,9 +85,20 @@ class ClickBatchSink:
         self.preview_rows = preview_rows
         self.users_only = users_only
         self.keep_cells = keep_cells
+        self.seen: SeenOffsets | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.dropDuplicates(MESSAGE_KEY).persist()
+        if self.seen is None:
+            self._deliver(batch.dropDuplicates(MESSAGE_KEY), batch_id)
+            return
+        batch = batch.persist()
+        try:
+            self._deliver(self.seen.unseen(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _deliver(self, messages: DataFrame, batch_id: int) -> None:
+        parsed = messages.persist()
         try:
             write_batch(malformed_messages(parsed), f"{self.out_dir}/quarantine", batch_id)
             records = parsed.where("is_object")
@@ -181,8 +191,9 @@ def stored_cells(out_dir: str, spark: SparkSession) -> DataFrame:
     )
 
 
-def _run(stream: DataFrame, sink: ClickBatchSink) -> None:
-    drain(stream, f"{sink.out_dir}/_checkpoint", sink)
+def _run(log: DataFrame, sink: ClickBatchSink, dedupe: str = "exact") -> None:
+    sink.seen = SeenOffsets(f"{sink.out_dir}/seen") if dedupe == "exact" else None
+    drain(parsed_click_stream(log, dedupe), f"{sink.out_dir}/_checkpoint", sink)
 
 
 def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -192,7 +203,7 @@ def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or new_work_dir(spark, "click_totals_to_cells")
     sink = ClickBatchSink(out_dir, interval, preview_rows=preview_rows, users_only=True, keep_cells=True)
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
-    _run(parsed_click_stream(log, dedupe), sink)
+    _run(log, sink, dedupe)
     return stored_cells(out_dir, spark).select(
         "row_key", "family", "qualifier", cell_bytes_to_int("cell").cast("bigint").alias("value"), "batch_end")
 
@@ -211,7 +222,7 @@ def click_totals_to_documents(spark: SparkSession, data_dir: str, out_dir: str |
     sink = ClickBatchSink(out_dir, interval, group_id=group_id, ledger_dir=f"{out_dir}/ledger",
                           preview_rows=preview_rows, users_only=True)
     log = click_log_stream(spark, data_dir, max_files_per_trigger)
-    _run(parsed_click_stream(log, dedupe), sink)
+    _run(log, sink, dedupe)
     return window_totals(out_dir, spark)
 
 
@@ -223,7 +234,7 @@ def click_store_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_work_dir(spark, "click_store_report")
     sink = ClickBatchSink(out_dir, preview_rows=0, users_only=True, keep_cells=True)
-    _run(parsed_click_stream(click_log_stream(spark, data_dir)), sink)
+    _run(click_log_stream(spark, data_dir), sink)
     documents = window_totals(out_dir, spark).groupBy("uid").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("clicks").alias("total_clicks"))
     cells = stored_cells(out_dir, spark).select(F.col("row_key").alias("uid"), "cell")
@@ -256,7 +267,7 @@ def resume_click_totals(spark: SparkSession, data_dir: str, group: str = "clicks
     sink = ClickBatchSink(out_dir, interval, group_id=group, ledger_dir=f"{out_dir}/ledger",
                           batch_id_base=(base + 1) if base is not None else 0,
                           preview_rows=preview_rows)
-    _run(parsed_click_stream(unread, dedupe), sink)
+    _run(unread, sink, dedupe)
     return window_totals(out_dir, spark)
 
 
