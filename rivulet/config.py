@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,19 +23,11 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their outputs, stream checkpoints and lineage cuts below it, so
-    that any executor (and a restarted driver) can reach them. A local-mode
-    session without the setting (a laptop or a test) gets a fresh folder of
-    its own; on a cluster the setting is required.
+    that any executor (and a restarted driver) can reach them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not re.fullmatch(r"local(\[.*\])?", master):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="rivulet-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -124,6 +124,17 @@ def sliding_token_concat(spark: SparkSession, data_dir: str, length="3 seconds",
     return ops.window_texts(lines(spark, data_dir), length, slide, group_cols, max_tokens)
 
 
+def sliding_token_parts(spark: SparkSession, data_dir: str, span: int = 1000, length="3 seconds",
+                        slide="1 second") -> DataFrame:
+    """The tokens of each sliding window joined by ``*``, one text for each ``span`` of delivery numbers.
+
+    Part ``n`` holds the lines with ``seq`` from ``n * span``; a window's parts in order are its whole
+    text. However many lines a window holds, a row has those of one span.
+    """
+    parts = lines(spark, data_dir).withColumn("part", F.floor(F.col("seq") / F.lit(span)).cast("bigint"))
+    return ops.window_texts(parts, length, slide, ["part"])
+
+
 def sliding_word_count(spark: SparkSession, data_dir: str, length="60 seconds",
                        slide="10 seconds") -> DataFrame:
     """Tokens per word over sliding windows."""
@@ -271,6 +282,12 @@ SELECT make_timestamp((epoch_us(ts) // 1000000 + 1 + k) * 1000000) AS window_end
 FROM tokens, range(0, 3) r(k) GROUP BY ALL
 """
 
+SLIDING_TOKEN_PARTS_SQL = "WITH " + TOKENS_SQL + """
+SELECT make_timestamp((epoch_us(ts) // 1000000 + 1 + k) * 1000000) AS window_end,
+       CAST(floor(seq / 1000) AS BIGINT) AS part, string_agg(word, '*' ORDER BY seq, pos) AS text
+FROM tokens, range(0, 3) r(k) GROUP BY ALL
+"""
+
 SLIDING_WORD_COUNT_SQL = "WITH " + TOKENS_SQL + """
 SELECT make_timestamp((epoch_us(ts) // 10000000 + 1 + k) * 10000000) AS window_end, word,
        count(*) AS count

@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.config import new_work_dir, path_exists, to_interval_string, to_micros
-from rivulet.operators.clicks import clicks_per_user, malformed_messages, parse_click_log, utc_day, with_user
+from rivulet.operators.clicks import (
+    click_records,
+    clicks_per_user,
+    malformed_messages,
+    parse_click_log,
+    utc_day,
+    with_user,
+)
 from rivulet.operators.offsets import MESSAGE_KEY, group_positions, ledger_positions, offset_ranges
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, LEDGER_SCHEMA, read_table, stream_table
 from rivulet.streaming.runner import drain
@@ -47,6 +54,8 @@ from rivulet.plans import clicks as click_plans
 TOTALS_SCHEMA = "batch_end timestamp, uid string, clicks bigint"
 CELLS_SCHEMA = "row_key string, family string, qualifier string, cell binary, batch_end timestamp"
 
+SESSIONS_SCHEMA = "uid string, session_start timestamp, session_end timestamp, messages bigint, clicks bigint"
+
 
 def click_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The click log as a stream, read from its earliest record."""
@@ -348,8 +357,32 @@ def event_time_clicks_watermarked(spark: SparkSession, data_dir: str, out_dir: s
     return updates.groupBy("window_end", "uid").agg(latest.alias("clicks"))
 
 
+def closed_user_sessions(spark: SparkSession, data_dir: str, gap="30 minutes", delay="1 hour",
+                         out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's sessions of log time, appended once when they are closed.
+
+    A session ends after ``gap`` without messages. It is closed, and leaves the state, when the log has
+    moved on by ``delay`` after its end; messages that come later than that are dropped. Sessions still open when
+    the stream stops are closed by a later run with the same ``out_dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "closed_user_sessions")
+    records = with_user(click_records(parse_click_log(click_log_stream(spark, data_dir, max_files_per_trigger), dedupe=False)))
+    once = records.withWatermark("timestamp", to_interval_string(delay)).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    sessions = once.groupBy("uid", F.session_window("timestamp", to_interval_string(gap)).alias("_session")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("click_count").cast("bigint").alias("clicks")
+    ).select("uid", F.col("_session.start").alias("session_start"), F.col("_session.end").alias("session_end"),
+             "messages", "clicks")
+    drain(sessions, f"{out_dir}/_checkpoint", sink_path=f"{out_dir}/sessions")
+    return spark.read.schema(SESSIONS_SCHEMA).parquet(f"{out_dir}/sessions")
+
+
 # --- DuckDB statements of the same results ---------------------------------
 
+# The stream's clock stands at the log's last message; it counts milliseconds.
+CLOSED_USER_SESSIONS_SQL = "SELECT * FROM (" + click_plans.SESSION_CLICKS_PER_USER_SQL + """)
+WHERE uid <> '' AND session_end <= (SELECT date_trunc('milliseconds', max("timestamp")) - INTERVAL 1 HOUR FROM click_log)
+"""
+
 CLICK_TOTALS_TO_DOCUMENTS_SQL = (
     "SELECT * FROM (" + click_plans.CLICKS_PER_USER_SQL + ") WHERE uid IS NOT NULL AND uid <> ''"
 )

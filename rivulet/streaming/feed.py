@@ -140,6 +140,22 @@ def restartable_word_totals(spark: SparkSession, data_dir: str, out_dir: str | N
     return latest_totals(spark, out_dir)
 
 
+def saved_word_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The word totals a stopped stream has saved, read from its checkpoint's state.
+
+    They tell where a restart goes on, whatever became of the stream's output. ``out_dir`` is that of
+    a :func:`restartable_word_totals` job; without it, the job is run first.
+    """
+    if out_dir is None:
+        out_dir = new_work_dir(spark, "saved_word_totals")
+        restartable_word_totals(spark, data_dir, out_dir, runs=1)
+    checkpoint = f"{out_dir}/_checkpoint"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    totals = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()[0]
+    return spark.read.format("statestore").option("operatorId", totals).load(checkpoint).select(
+        "key.word", F.col("value.count").alias("total"))
+
+
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     updates = read_batches(spark, f"{out_dir}/updates", "word string, total bigint, batch_id bigint")
     return updates.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"))

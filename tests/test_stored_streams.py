@@ -6,11 +6,11 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from rivulet.streaming import activity, daily, latest
-from rivulet.streaming.seen import SeenOffsets
+from rivulet.plans import feed as feed_plans
 from rivulet.sources.tables import CLICK_LOG_SCHEMA
+from rivulet.streaming import activity, clicks, daily, feed, latest
+from rivulet.streaming.seen import SeenOffsets
 from tests.oracle import assert_same
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -18,6 +18,9 @@ CASES = [
     (latest.compacted_click_topic, latest.COMPACTED_CLICK_TOPIC_SQL),
     (activity.web_clicks_with_recent_app_clicks, activity.WEB_CLICKS_WITH_RECENT_APP_CLICKS_SQL),
     (daily.daily_click_restatements, daily.DAILY_CLICK_RESTATEMENTS_SQL),
+    (clicks.closed_user_sessions, clicks.CLOSED_USER_SESSIONS_SQL),
+    (feed.saved_word_totals, feed.RESTARTABLE_WORD_TOTALS_SQL),
+    (feed_plans.sliding_token_parts, feed_plans.SLIDING_TOKEN_PARTS_SQL),
 ]
 
 
@@ -62,6 +65,24 @@ def test_micro_batches_in_any_order_and_a_replay_give_the_same(spark, tmp_path,
     assert_same(run(), table, sql)
 
 
+def test_sessions_are_closed_once_across_a_restart(spark, tmp_path):
+    # Made-up messages, one file each: "a" is silent for long before the stream stops.
+    def land(uid, offset, minute):
+        row = (None, f'{{"uid":"{uid}","click_count":1}}'.encode(), "t", 0, offset, START + dt.timedelta(minutes=minute), 0)
+        spark.createDataFrame([row], CLICK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/click_log.parquet")
+
+    def closed():
+        rows = clicks.closed_user_sessions(spark, str(tmp_path), out_dir=str(tmp_path / "job"), max_files_per_trigger=1).collect()
+        return sorted((r.uid, r.messages) for r in rows)
+
+    for offset, (uid, minute) in enumerate([("a", 0), ("a", 20), ("b", 200)]):
+        land(uid, offset, minute)
+    assert closed() == [("a", 2)]
+    land("b", 3, 210)
+    land("a", 4, 400)
+    assert closed() == [("a", 2), ("b", 2)]
+
+
 def test_merged_parts_replace_those_they_hold(spark, tmp_path):
     store = latest.LatestMessages(str(tmp_path))
     row = lambda n: spark.createDataFrame([("t", b"k", b"%d" % n, 0, n, START)], latest.KEYED_SCHEMA)
