@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card, phone and social security numbers, network addresses, dates, e-mail names
-and long hexadecimal secrets are found by pattern and validated; each is
+Card, bank account, phone and social security numbers, network addresses, dates, e-mail
+names and long hexadecimal secrets are found by pattern and validated; each is
 replaced by another value of its format, through a Feistel network under a
 secret key. The same value gets the same pseudonym in every document, so
 documents stay linked, and different values never share one.
@@ -16,22 +16,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-# Days from the first of January 1900 to the end of 2099, as 229 times 319.
-FIRST_DAY, DAY_RADICES = "1900-01-01", (229, 319)
-MONTH_FIRST, DAY_FIRST = "MM/dd/yyyy", "dd/MM/yyyy"
+# Days from the first of January 1900 to the end of 2099; 229 times 319 are two more.
+FIRST_DAY, DAYS, DAY_RADICES = "1900-01-01", 73_049, (229, 319)
+MONTH_FIRST, DAY_FIRST = ("MM/dd/yyyy", "M/d/yyyy"), ("dd/MM/yyyy", "d/M/yyyy")
 # Two of five days are below 13; so many in a row do not occur.
 MOST_STEPS = 64
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
+# Eight groups, or fewer around a double colon.
+GROUP = "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = (rf"(?<!:)(?=[A-Fa-f:]*\d)(?:{GROUP}(?::{GROUP}){{7}}|"
+                rf"(?=(?::?:?[0-9A-Fa-f]+){{2,7}}(?![0-9A-Fa-f:])){GROUP}(?::{GROUP})*::{GROUP}(?::{GROUP})*)(?!:)")
+ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DOT_DATE = r"\d{2}\.\d{2}\.\d{4}"
-SLASH_DATE = r"\d{2}/\d{2}/\d{4}"
+SLASH_DATE, SHORT_DATE = r"\d{2}/\d{2}/\d{4}", r"\d{1,2}/\d{1,2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}"
+# Without a country code or brackets, an area code begins with 0 or both it and the exchange
+# with 2 to 9; other rows of numbers are no phones.
+PHONE = (r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|0\d{1,3}|[2-9]\d{2}(?=[ .-][2-9]\d{2}[ .-]?\d{4}))"
+         r"[ .-]\d{3,4}[ .-]?\d{4}")
+# A first digit and four pairs, behind a country code or a 0.
+PAIRS = r"(?:\+\d{2,3}[ .-]?(?:\(0\))?|0)[1-9](?:[ .-]?\d{2}){4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 BEFORE, AFTER = r"(?<![A-Za-z0-9_.+@-])", r"(?![A-Za-z0-9_@])"
+# A number behind this is part of a bank account number.
+NO_ACCOUNT = r"(?<!(?<![A-Za-z0-9])[A-Z]{2}\d{2}[A-Z0-9 ]{0,30})"
 UNBROKEN, FOURS, SIXES = r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"
 # How cards are written, the likeliest first. Groups may have other numbers beside them, so
 # they must not begin as years do; digits grouped in another way must stand alone.
@@ -46,8 +58,8 @@ OPEN, CLOSE = "\ue000", "\ue001"
 FOUND = (
     # A time may follow a date, as in 2001-02-03T04:05.
     f"{OPEN}{CARD}{CLOSE}|{BEFORE}(?:{ISO_DATE}|{DOT_DATE}|{SLASH_DATE})(?=[Tt]\\d\\d)|{BEFORE}(?:"
-    + "|".join((EMAIL, SECRET, ADDRESS, ISO_DATE, DOT_DATE, SLASH_DATE, SOCIAL, UNBROKEN, FOURS, SIXES, PHONE,
-                r"\+\d{10,15}"))
+    + "|".join((EMAIL, SECRET, LONG_ADDRESS, ACCOUNT, ADDRESS, ISO_DATE, DOT_DATE, SHORT_DATE, SOCIAL, UNBROKEN, FOURS,
+                SIXES, PAIRS, PHONE, r"\+\d{10,15}"))
     + f"){AFTER}"
 )
 
@@ -122,14 +134,39 @@ def _card(text: Column, key: str) -> Column:
 def _cards_marked(text: Column) -> Column:
     """``text`` with ``OPEN`` and ``CLOSE`` around each card number that has a right check digit."""
     # Looked for from every digit on, as a number before a card may seem to be its first group.
-    seen = F.concat(*(F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=({form}){AFTER})"), F.lit(1)) for form in CARD_FORMS))
+    seen = F.concat(*(F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=({form}){AFTER}){NO_ACCOUNT}"), F.lit(1)) for form in CARD_FORMS))
     valid = F.array_distinct(F.filter(seen, lambda card: F.call_function("luhn_check", _digits(card))))
     marked = lambda cards: F.when(F.size(cards) > 0, F.regexp_replace(
-        text, F.concat(F.lit(f"{BEFORE}("), F.array_join(cards, "|"), F.lit(f"){AFTER}")), F.lit(f"{OPEN}$1{CLOSE}")
+        text, F.concat(F.lit(f"{BEFORE}{NO_ACCOUNT}("), F.array_join(cards, "|"), F.lit(f"){AFTER}")), F.lit(f"{OPEN}$1{CLOSE}")
     )).otherwise(text)
     return F.when(text.rlike(CARD), _bound(valid, marked)).otherwise(text)
 
 
+def _remainder(account: Column) -> Column:
+    """What is left of a bank account number, its letters read as 10 to 35, when divided by 97."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+
+    def add(left: Column, char: Column) -> Column:
+        value = F.instr(F.lit(string.digits + string.ascii_uppercase), char) - 1
+        return ((left * F.when(value > 9, 100).otherwise(10) + value) % 97).cast("int")
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), add)
+
+
+def _account(text: Column, key: str) -> Column:
+    """Another account of the same country and form, with right check digits."""
+    plain = F.replace(text, F.lit(" "), F.lit(""))
+    country = F.left(plain, F.lit(2))
+
+    def checked(body: Column) -> Column:
+        digits = F.lpad((98 - _remainder(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0")
+        return _bound(F.concat(country, digits, body), lambda new: F.array_join(F.transform(
+            F.split(text, ""), lambda char, at: F.when(char == " ", char).otherwise(F.substr(
+                new, F.length(F.replace(F.substr(text, F.lit(1), at + 1), F.lit(" "), F.lit(""))), F.lit(1)))), ""))
+
+    return _bound(_shuffled(F.substr(plain, F.lit(5)), (string.digits, string.ascii_uppercase), key, "account"), checked)
+
+
 def _number(text: Column, key: str, kind: str, keep: int = 10) -> Column:
     """``text`` with its last ``keep`` digits permuted; a country code before them stays."""
     digits = _digits(text)
@@ -155,14 +192,15 @@ def _date(text: Column, key: str, pattern: str) -> Column:
     day = F.datediff(F.try_to_timestamp(text, F.lit(pattern)), F.lit(FIRST_DAY).cast("date"))
     high, low = DAY_RADICES
     radices = F.array(F.lit(high).cast("bigint"), F.lit(low).cast("bigint"))
-    date = lambda parts: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (F.get(parts, F.lit(0)) * low + F.get(parts, F.lit(1))).cast("int"))
+    number = lambda parts: (F.get(parts, F.lit(0)) * low + F.get(parts, F.lit(1))).cast("int")
+    date = lambda parts: F.date_add(F.lit(FIRST_DAY).cast("date"), number(parts))
+    fits, steps = lambda parts: number(parts) < DAYS, high * low - DAYS
+    if pattern in DAY_FIRST:
+        fits, steps = lambda parts: (number(parts) < DAYS) & (F.dayofmonth(date(parts)) > 12), MOST_STEPS
+    # Permuted on until the day fits, which keeps different dates different.
+    again = lambda parts, _: F.when(fits(parts), parts).otherwise(permuted(parts, radices, key, "date"))
     new = permuted(F.array(F.floor(day / low), day % low), radices, key, "date")
-    if pattern == DAY_FIRST:
-        # Permuted on until the day is above 12, which keeps different dates different.
-        again = lambda parts, _: F.when(F.dayofmonth(date(parts)) > 12, parts).otherwise(
-            permuted(parts, radices, key, "date"))
-        new = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), new, again)
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), new, again)
     return _bound(new, lambda parts: F.date_format(date(parts), pattern))
 
 
@@ -170,7 +208,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found ``value``; null where it fails its format's validation."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digits = _digits(value)
-    dates = ((ISO_DATE, "yyyy-MM-dd"), (DOT_DATE, "dd.MM.yyyy"), (SLASH_DATE, MONTH_FIRST), (SLASH_DATE, DAY_FIRST))
+    slashed = ((form, order[i]) for i, form in enumerate((SLASH_DATE, SHORT_DATE)) for order in (MONTH_FIRST, DAY_FIRST))
+    dates = ((ISO_DATE, "yyyy-MM-dd"), (DOT_DATE, "dd.MM.yyyy"), *slashed)
     out = F.when(whole(EMAIL), F.concat(
         _shuffled(F.substring_index(value, "@", 1), (string.digits, string.ascii_lowercase,
                                                      string.ascii_uppercase), key, "mail"),
@@ -179,11 +218,18 @@ def pseudonym(value: Column, key: str) -> Column:
         out = out.when(value.rlike(f"^[{digits_of}]{{32,128}}$"), _shuffled(value, (digits_of,), key, "secret"))
     out = out.when(whole(ADDRESS) & (F.array_max(F.split(value, r"\.").cast("array<int>")) < 256),
                    _address(value, key))
+    out = out.when(whole(LONG_ADDRESS), _shuffled(value, (string.digits + "abcdef", "ABCDEF"), key, "long address"))
+    # Behind four characters like the beginning of an account, a card may stand.
+    rest = F.ltrim(F.substr(value, F.lit(5)))
+    out = out.when(whole(ACCOUNT) & (_remainder(F.replace(value, F.lit(" "), F.lit(""))) == 1), _account(value, key))
+    out = out.when(whole(ACCOUNT) & rest.rlike(f"^{CARD}$") & F.call_function("luhn_check", _digits(rest)), F.concat(
+        F.substr(value, F.lit(1), F.length(value) - F.length(rest)), _card(rest, key)))
     for pattern, written in dates:
         real = F.try_to_timestamp(value, F.lit(written)).between("1900-01-01", "2099-12-31")
         out = out.when(whole(pattern) & real, _date(value, key, written))
     out = out.when(whole(SOCIAL) & ~value.rlike("^(?:000|666|9)|-00-|-0000$"), _number(value, key, "social"))
     out = out.when(whole(CARD) & F.call_function("luhn_check", digits), _card(value, key))
+    out = out.when(whole(PAIRS), _number(value, key, "phone", 9))
     phone = value.rlike(r"^[+(]") | ~whole(CARD)
     return out.when(phone & whole(PHONE + r"|\+\d{10,15}") & F.length(digits).between(9, 15),
                     _number(value, key, "phone"))
