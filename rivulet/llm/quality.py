@@ -8,6 +8,8 @@ bad passage between good ones is thus found without passage labels.
 
 from __future__ import annotations
 
+import codecs
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,17 +42,34 @@ def _kinds() -> np.ndarray:
 
 
 KINDS = _kinds()
-FEATURES = len(MARKS) + 5 + 3
+# Words are counted by a hash into so many groups.
+WORD_GROUPS = 64
+FEATURES = len(MARKS) + 5 + 3 + WORD_GROUPS
+# Characters outside Latin-1 count as letters.
+codecs.register_error("as_letters", lambda error: ("a" * (error.end - error.start), error.end))
+
+
+class _WordGroups(dict):
+    """The group of each word, remembered for frequent ones."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+        # Lone surrogates can't be encoded otherwise.
+        self[word] = zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_GROUPS
+        return self[word]
+
+
+_GROUPS = _WordGroups()
 
 
 def passages(text: str | None) -> np.ndarray:
-    """One row of features per passage of ``text``: character shares and how words repeat.
+    """One row of features per passage of ``text``: character shares, how words repeat, and which there are.
 
     An empty text is one passage of zeros.
     """
     text = text or ""
-    # Characters outside Latin-1 count as letters.
-    codes = np.frombuffer(text.encode("latin-1", "replace").replace(b"?", b"a"), np.uint8)
+    codes = np.frombuffer(text.encode("latin-1", "as_letters"), np.uint8)
     rows = max(1, -(-len(codes) // PASSAGE_CHARS))
     out = np.zeros((rows, FEATURES))
     at = np.arange(len(codes)) // PASSAGE_CHARS
@@ -62,7 +81,10 @@ def passages(text: str | None) -> np.ndarray:
     for i in range(rows):
         words = text[i * PASSAGE_CHARS:(i + 1) * PASSAGE_CHARS].split()
         if words:
-            out[i, kinds:] = len(set(words)) / len(words), min(1.0, len(words) / 80), words[0] == words[-1]
+            out[i, kinds:kinds + 3] = len(set(words)) / len(words), min(1.0, len(words) / 80), words[0] == words[-1]
+            # Halved, so that the many groups don't outweigh the rest.
+            groups = np.fromiter(map(_GROUPS.__getitem__, words), np.int64, len(words))
+            out[i, kinds + 3:] = np.sqrt(np.bincount(groups, minlength=WORD_GROUPS) / len(words)) / 2
     return out
 
 

@@ -127,3 +127,20 @@ def test_quality_finds_one_bad_passage(spark):
     assert np.mean([(found[i] > 0.5) == i % 2 for i in range(200, 240)]) > 0.9
     assert found[240] == found[241] and all(0 <= v <= 1 for v in found.values())
     assert quality.score(docs, quality.fit(docs, labels.limit(0))).first()["quality"] == 0.5
+
+
+def test_quality_tells_words_apart(spark):
+    # Made-up texts whose marks, digits and word lengths are alike; only their words differ.
+    rng = np.random.default_rng(4)
+    good, bad = ["river", "stone", "light", "cloud", "grass"], ["cheap", "pills", "prize", "lotto", "deals"]
+    texts = [" ".join(rng.choice(good if i % 2 else bad, 60)) for i in range(300)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    scored = quality.score(docs, quality.fit(docs, labels)).where("doc_id >= 200").collect()
+    assert all((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scored)
+
+
+def test_a_question_mark_is_no_letter():
+    assert (quality.passages("??") != quality.passages("aa")).any()
+    assert (quality.passages("中")[0, :quality.FEATURES - quality.WORD_GROUPS]
+            == quality.passages("a")[0, :quality.FEATURES - quality.WORD_GROUPS]).all()
