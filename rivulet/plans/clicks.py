@@ -15,7 +15,8 @@ from rivulet.config import new_work_dir
 from rivulet.operators import clicks as ops
 from rivulet.operators import offsets as offs
 from rivulet.operators.prefix import running_max, running_sum
-from rivulet.sources.tables import read_table
+from rivulet.sources.log_index import file_offsets, files_from
+from rivulet.sources.tables import CLICK_LOG_SCHEMA, read_table, table_path
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +165,20 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, group: str = "clicks
     return offs.distinct_messages(unread).select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def resume_from_indexed_files(spark: SparkSession, data_dir: str, group: str = "clicks_to_kv",
+                              index_dir: str | None = None) -> DataFrame:
+    """As ``resume_from_offsets``, opening only files that can hold unread messages.
+
+    ``index_dir`` keeps the index of the files' offsets for later runs, which then read
+    files landed since and those with unread messages, however long the log has grown.
+    """
+    log = spark.read.schema(CLICK_LOG_SCHEMA).parquet(table_path(data_dir, "click_log"))
+    positions = offs.group_positions(read_table(spark, data_dir, "offset_ledger"), group)
+    index = file_offsets(log, index_dir or new_work_dir(spark, "click_log_index"))
+    unread = offs.unconsumed(files_from(log, index, positions), positions)
+    return offs.distinct_messages(unread).select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group's position is behind the end of each partition."""
     keys = read_table(spark, data_dir, "click_log").select("topic", "partition", "offset")
