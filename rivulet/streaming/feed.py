@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.config import new_work_dir, to_interval_string
 from rivulet.operators import joins
 from rivulet.operators.feed import tokens
-from rivulet.sources.tables import FEED_SCHEMA, LINES_SCHEMA, read_table, stream_table
+from rivulet.sources.tables import FEED_SCHEMA, LINES_SCHEMA, limited, read_table, stream_table
 from rivulet.streaming.runner import drain
 from rivulet.plans import access as access_plans
 from rivulet.plans import feed as feed_plans
@@ -110,13 +110,15 @@ def running_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def restartable_word_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source_dir: str | None = None, runs: int = 2, dedupe: str = "exact",
-                            max_files_per_trigger: int | None = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Word totals kept in checkpointed state across stops and restarts.
 
     The job is started ``runs`` times on the same checkpoint; each run restores
     the saved totals and progress and reads only lines not yet processed.
     Each micro-batch writes the totals it changed; the current totals are the
-    latest write per word.
+    latest write per word. Saving state costs the same however few lines a
+    micro-batch holds, so micro-batches are cut by size, not by file, unless
+    ``max_files_per_trigger`` is given.
     """
     out_dir = out_dir or new_work_dir(spark, "restartable_word_totals")
     checkpoint = f"{out_dir}/_checkpoint"
@@ -128,9 +130,7 @@ def restartable_word_totals(spark: SparkSession, data_dir: str, out_dir: str | N
         if source_dir is None:
             lines = feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
         else:
-            lines = spark.readStream.schema(FEED_SCHEMA).option(
-                "maxFilesPerTrigger", max_files_per_trigger or 1000
-            ).parquet(source_dir)
+            lines = limited(spark.readStream.schema(FEED_SCHEMA), max_files_per_trigger).parquet(source_dir)
         totals = (
             tokens(_distinct(lines, dedupe), "whitespace", keep=())
             .groupBy("word")

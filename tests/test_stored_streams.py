@@ -7,8 +7,9 @@ import random
 
 import pytest
 
+from rivulet.config import paths_like, work_root
 from rivulet.plans import feed as feed_plans
-from rivulet.sources.tables import CLICK_LOG_SCHEMA
+from rivulet.sources.tables import CLICK_LOG_SCHEMA, FEED_SCHEMA
 from rivulet.streaming import activity, clicks, daily, feed, latest
 from rivulet.streaming.seen import SeenOffsets
 from tests.oracle import assert_same
@@ -122,3 +123,17 @@ def test_a_day_run_again_changes_nothing(spark, tmp_path):
                      (day(3), day(3), 1, 0, 0), (day(4), day(3), 1, 7, 7)]
     daily.restate_day(spark, runs[3], day(3), str(tmp_path))
     assert reported() == first
+
+
+@pytest.mark.parametrize("job", [feed.restartable_word_totals], ids=lambda job: job.__name__)
+def test_small_files_share_a_micro_batch(spark, tmp_path, job):
+    # A made-up feed that landed in five files, one line in two of them.
+    lines = [(i % 4, START + dt.timedelta(seconds=i % 4), "s", f"a w{i % 4}") for i in range(5)]
+    for row in lines:
+        spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/sentence_feed.parquet")
+    before = set(paths_like(spark, f"{work_root(spark)}/rivulet/{job.__name__}/*"))
+    totals = {r.word: r.total for r in job(spark, str(tmp_path)).collect()}
+    assert totals == {"a": 4, "w0": 1, "w1": 1, "w2": 1, "w3": 1}
+    out_dir, = set(paths_like(spark, f"{work_root(spark)}/rivulet/{job.__name__}/*")) - before
+    assert len(paths_like(spark, f"{out_dir}/updates/batch_id=*")) == 1
