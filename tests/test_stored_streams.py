@@ -125,7 +125,7 @@ def test_a_day_run_again_changes_nothing(spark, tmp_path):
     assert reported() == first
 
 
-@pytest.mark.parametrize("job", [feed.restartable_word_totals], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [feed.restartable_word_totals, feed.saved_word_totals], ids=lambda job: job.__name__)
 def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     # A made-up feed that landed in five files, one line in two of them.
     lines = [(i % 4, START + dt.timedelta(seconds=i % 4), "s", f"a w{i % 4}") for i in range(5)]
