@@ -90,3 +90,10 @@ def test_each_line_is_tokenized_once(spark, sf0001):
     for job in (feed.tokenize, feed.batch_word_count, feed.sliding_token_concat):
         text = optimized_text(job(spark, sf0001))
         assert text.count("split(") == 1, job.__name__
+
+
+def test_sliding_sums_copy_no_pane_before_a_shuffle(spark, sf0001):
+    for job in (clicks.sliding_clicks_per_user, feed.sliding_word_count):
+        text = plan_text(job(spark, sf0001))
+        # Printed above it: the rows of the windows are made last.
+        assert text.index("Generate") < text.index("Exchange"), job.__name__
