@@ -97,3 +97,7 @@ def test_sliding_sums_copy_no_pane_before_a_shuffle(spark, sf0001):
         text = plan_text(job(spark, sf0001))
         # Printed above it: the rows of the windows are made last.
         assert text.index("Generate") < text.index("Exchange"), job.__name__
+
+
+def test_copies_and_large_messages_share_one_shuffle(spark, sf0001):
+    assert plan_text(clicks.expand_clicks(spark, sf0001)).count("Exchange") == 1
