@@ -16,7 +16,7 @@ from rivulet.config import new_work_dir, to_interval_string
 from rivulet.operators import joins
 from rivulet.operators.feed import tokens
 from rivulet.sources.tables import FEED_SCHEMA, LINES_SCHEMA, limited, read_table, stream_table
-from rivulet.streaming.runner import drain
+from rivulet.streaming.runner import BatchHandler, drain, state_partitions
 from rivulet.plans import access as access_plans
 from rivulet.plans import feed as feed_plans
 from rivulet.plans import goods as goods_plans
@@ -36,6 +36,11 @@ def _distinct(stream: DataFrame, dedupe: str, watermark="1 hour") -> DataFrame:
     raise ValueError(f"unknown dedupe mode {dedupe!r}")
 
 
+def _drain(stream: DataFrame, checkpoint: str, handler: BatchHandler, output_mode: str = "append") -> None:
+    """Work off what is available of a stream that keeps state, in as many parts as the cores can use."""
+    drain(stream, checkpoint, handler, output_mode, partitions=state_partitions(stream.sparkSession))
+
+
 def feed_stream(spark: SparkSession, data_dir: str, table: str = "sentence_feed",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     schema = FEED_SCHEMA if table == "sentence_feed" else LINES_SCHEMA
@@ -57,7 +62,7 @@ def blacklist_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
         written = spark.read.schema("seq bigint, line string").parquet(f"{out_dir}/passed/batch_id={batch_id}")
         preview(written, preview_rows, f"micro-batch {batch_id}: passing lines")
 
-    drain(passing, f"{out_dir}/_checkpoint", handler)
+    _drain(passing, f"{out_dir}/_checkpoint", handler)
     return read_batches(spark, f"{out_dir}/passed", "seq bigint, line string, batch_id bigint").select(
         "seq", "line"
     )
@@ -83,7 +88,7 @@ def goods_attention_score(spark: SparkSession, data_dir: str, out_dir: str | Non
         finally:
             batch.unpersist()
 
-    drain(records, f"{out_dir}/_checkpoint", handler)
+    _drain(records, f"{out_dir}/_checkpoint", handler)
     return read_batches(
         spark, f"{out_dir}/scores", "seq bigint, goods_id string, score string, batch_id bigint"
     ).select("seq", "goods_id", "score")
@@ -104,7 +109,7 @@ def running_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
         written = spark.read.schema("value string, count bigint").parquet(f"{out_dir}/counts")
         preview(written.orderBy(F.desc("count")), preview_rows, f"trigger {batch_id}: word counts")
 
-    drain(counts, f"{out_dir}/_checkpoint", handler, output_mode="complete")
+    _drain(counts, f"{out_dir}/_checkpoint", handler, output_mode="complete")
     return spark.read.schema("value string, count bigint").parquet(f"{out_dir}/counts")
 
 
@@ -136,7 +141,7 @@ def restartable_word_totals(spark: SparkSession, data_dir: str, out_dir: str | N
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("total"))
         )
-        drain(totals, checkpoint, handler, output_mode="update")
+        _drain(totals, checkpoint, handler, output_mode="update")
     return latest_totals(spark, out_dir)
 
 
@@ -179,7 +184,7 @@ def stream_sql_view(spark: SparkSession, data_dir: str, out_dir: str | None = No
         # A complete table replaces the one before it; appended rows have a folder a batch.
         write_batch(batch, f"{out_dir}/result", batch_id if output_mode == "append" else 0)
 
-    drain(result, f"{out_dir}/_checkpoint", handler, output_mode=output_mode)
+    _drain(result, f"{out_dir}/_checkpoint", handler, output_mode=output_mode)
     return read_batches(spark, f"{out_dir}/result").drop("batch_id")
 
 
@@ -222,7 +227,7 @@ def batch_word_self_join_stream(spark: SparkSession, data_dir: str, out_dir: str
         )
         write_batch(batch_self_join(counts, "micro_batch", "word", "count"), f"{out_dir}/joined", batch_id)
 
-    drain(words, f"{out_dir}/_checkpoint", handler)
+    _drain(words, f"{out_dir}/_checkpoint", handler)
     return spark.read.schema(
         "micro_batch bigint, word string, left_count bigint, right_count bigint"
     ).parquet(f"{out_dir}/joined/*")
@@ -273,7 +278,7 @@ def word_running_total_stream(spark: SparkSession, data_dir: str, out_dir: str |
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/totals", batch_id)
 
-    drain(totals, f"{out_dir}/_checkpoint", handler)
+    _drain(totals, f"{out_dir}/_checkpoint", handler)
     return read_batches(
         spark, f"{out_dir}/totals", "seq bigint, pos int, word string, total bigint, batch_id bigint"
     ).select("seq", "pos", "word", "total")
@@ -299,7 +304,7 @@ def word_state_snapshot_stream(spark: SparkSession, data_dir: str, out_dir: str
     def handler(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/snapshots", batch_id, part_name="micro_batch")
 
-    drain(totals, f"{out_dir}/_checkpoint", handler, output_mode="complete")
+    _drain(totals, f"{out_dir}/_checkpoint", handler, output_mode="complete")
     return spark.read.schema("word string, total bigint, micro_batch bigint").parquet(
         f"{out_dir}/snapshots"
     ).select("micro_batch", "word", "total")

@@ -11,11 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The least number of partitions for a stream's state, so that it can spread over a cluster that grows.
+LEAST_STATE_PARTITIONS = 16
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a stream's state: two for each core, unless the session asks for fewer.
+
+    A micro-batch saves every partition of every stateful step in files of its own,
+    however few rows it holds, so more of them take longer and gain nothing.
+    """
+    wanted = max(2 * spark.sparkContext.defaultParallelism, LEAST_STATE_PARTITIONS)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def start(
     stream: DataFrame,
@@ -27,11 +40,14 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` into ``handler`` (``foreachBatch``) or a file sink at ``sink_path``.
 
     ``available_now`` drains what is available (respecting rate limits) and
-    stops; otherwise the query triggers every ``processing_time``.
+    stops; otherwise the query triggers every ``processing_time``. A new stream
+    shuffles into ``partitions``, or as many as the session says, and keeps that
+    number for as long as its checkpoint is used.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -46,18 +62,27 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if partitions is None:
+        return writer.start()
+    # The query copies the session's settings when it starts.
+    conf = stream.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def drain(stream: DataFrame, checkpoint: str, handler: BatchHandler | None = None,
           output_mode: str = "append", sink_path: str | None = None,
-          timeout_seconds: float | None = None) -> StreamingQuery:
+          timeout_seconds: float | None = None, partitions: int | None = None) -> StreamingQuery:
     """Run ``stream`` until everything available has been processed, then stop.
 
     Raises the query's own error if it failed, and TimeoutError if
     ``timeout_seconds`` end first; a restart goes on from the checkpoint.
     """
-    query = start(stream, checkpoint, handler, output_mode, sink_path)
+    query = start(stream, checkpoint, handler, output_mode, sink_path, partitions=partitions)
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:
         query.stop()

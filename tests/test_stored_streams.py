@@ -11,6 +11,7 @@ from rivulet.config import paths_like, work_root
 from rivulet.plans import feed as feed_plans
 from rivulet.sources.tables import CLICK_LOG_SCHEMA, FEED_SCHEMA
 from rivulet.streaming import activity, clicks, daily, feed, latest
+from rivulet.streaming.runner import LEAST_STATE_PARTITIONS
 from rivulet.streaming.seen import SeenOffsets
 from tests.oracle import assert_same
 
@@ -137,3 +138,23 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     assert totals == {"a": 4, "w0": 1, "w1": 1, "w2": 1, "w3": 1}
     out_dir, = set(paths_like(spark, f"{work_root(spark)}/rivulet/{job.__name__}/*")) - before
     assert len(paths_like(spark, f"{out_dir}/updates/batch_id=*")) == 1
+
+
+@pytest.mark.parametrize("job", [feed.restartable_word_totals, feed.running_word_count], ids=lambda job: job.__name__)
+def test_state_is_kept_in_as_many_parts_as_the_cores_can_use(spark, tmp_path, job):
+    # A made-up feed of two lines, one of them landed twice.
+    lines = [(i, START, "s", f"a w{i}") for i in (0, 1, 1)]
+    spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/sentence_feed.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        totals = dict(map(tuple, job(spark, str(tmp_path), out_dir=f"{tmp_path}/job").collect()))
+        if job is feed.restartable_word_totals:
+            assert dict(map(tuple, feed.saved_word_totals(spark, "", f"{tmp_path}/job").collect())) == totals
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert totals == {"a": 2, "w0": 1, "w1": 1}
+    parts = max(2 * spark.sparkContext.defaultParallelism, LEAST_STATE_PARTITIONS)
+    for step in "01":
+        assert len(list((tmp_path / "job/_checkpoint/state" / step).glob("[0-9]*"))) == parts < 50
