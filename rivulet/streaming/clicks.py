Sort, cache and read each micro-batch of clicks once

Symptom: click_totals_to_cells read back the totals it had just written, and sorted and cached every message twice.
Evidence: the log has 1.71 million messages, but 3.36 million rows were read; one shuffle and sort stored the offsets read, and a second one removed copies.
Fix: offsets and messages now come from one sorted, cached pass; new totals are reused from the cache unless older ones were added; the event time, which the sinks never use, is not computed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 701 s, shuffle 2.51 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.71 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 304 -> 136 MB; at 6 GB of input CPU 3294 -> 2375 s, shuffle 15.28 -> 14.47 GB, spill 0.84 -> 0.00 GB, read 60.31 -> 40.18 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 960 -> 235 MB; with hot keys, at 1 GB of input CPU 852 -> 685 s, shuffle 2.51 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.71 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 304 -> 136 MB.

@@ -52,6 +52,7 @@ from rivulet.functions.records import cell_bytes_to_int, int_to_cell_bytes, mess
 from rivulet.plans import clicks as click_plans
 
 TOTALS_SCHEMA = "batch_end timestamp, uid string, clicks bigint"
+OFFSET_RANGES_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint"
 CELLS_SCHEMA = "row_key string, family string, qualifier string, cell binary, batch_end timestamp"
 
 SESSIONS_SCHEMA = "uid string, session_start timestamp, session_end timestamp, messages bigint, clicks bigint"
@@ -97,51 +98,54 @@ class ClickBatchSink:
         self.seen: SeenOffsets | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.seen is None:
-            self._deliver(batch.dropDuplicates(MESSAGE_KEY), batch_id)
+        if self.seen is not None:
+            try:
+                self._deliver(self.seen.unseen(batch, batch_id), batch_id)
+            finally:
+                self.seen.release()
             return
-        batch = batch.persist()
+        messages = batch.dropDuplicates(MESSAGE_KEY).persist()
         try:
-            self._deliver(self.seen.unseen(batch, batch_id), batch_id)
+            self._deliver(messages, batch_id)
         finally:
-            batch.unpersist()
+            messages.unpersist()
 
-    def _deliver(self, messages: DataFrame, batch_id: int) -> None:
-        parsed = messages.persist()
+    def _deliver(self, parsed: DataFrame, batch_id: int) -> None:
+        """Write the outputs of the messages ``parsed``, which are cached."""
+        write_batch(malformed_messages(parsed), f"{self.out_dir}/quarantine", batch_id)
+        records = parsed.where("is_object")
+        shares = clicks_per_user(with_user(records) if self.users_only else records, self.interval).persist()
         try:
-            write_batch(malformed_messages(parsed), f"{self.out_dir}/quarantine", batch_id)
-            records = parsed.where("is_object")
-            shares = clicks_per_user(with_user(records) if self.users_only else records, self.interval)
             totals = self._store_totals(shares, batch_id)
             if self.keep_cells:
                 write_batch(cells_of(totals), f"{self.out_dir}/cells", batch_id)
             preview(totals, self.preview_rows, f"micro-batch {batch_id}: clicks per user")
-            ranges = offset_ranges(parsed, [])
-            write_batch(ranges, f"{self.out_dir}/offset_ranges", batch_id)
-            preview(ranges.orderBy("topic", "partition"), self.preview_rows,
-                    f"micro-batch {batch_id}: offset ranges")
-            if self.ledger_dir is not None and self.group_id is not None:
-                committed = self._furthest(ranges, batch_id).select(
-                    F.lit(self.group_id).alias("group_id"), "topic", "partition",
-                    F.col("until_offset").alias("offset"),
-                    F.lit(self.batch_id_base + batch_id).cast("bigint").alias("batch_id"),
-                    F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
-                )
-                write_batch(committed, self.ledger_dir, batch_id, part_name="micro_batch")
         finally:
-            parsed.unpersist()
+            shares.unpersist()
+        write_batch(offset_ranges(parsed, []), f"{self.out_dir}/offset_ranges", batch_id)
+        ranges = parsed.sparkSession.read.schema(OFFSET_RANGES_SCHEMA).parquet(
+            f"{self.out_dir}/offset_ranges/batch_id={batch_id}")
+        preview(ranges.orderBy("topic", "partition"), self.preview_rows,
+                f"micro-batch {batch_id}: offset ranges")
+        if self.ledger_dir is not None and self.group_id is not None:
+            committed = self._furthest(ranges, batch_id).select(
+                F.lit(self.group_id).alias("group_id"), "topic", "partition",
+                F.col("until_offset").alias("offset"),
+                F.lit(self.batch_id_base + batch_id).cast("bigint").alias("batch_id"),
+                F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
+            )
+            write_batch(committed, self.ledger_dir, batch_id, part_name="micro_batch")
 
     def _store_totals(self, shares: DataFrame, batch_id: int) -> DataFrame:
         """Store the whole totals of the windows and users in ``shares``, and return them."""
-        shares = shares.withColumn("day", utc_day("batch_end")).persist()
-        try:
-            days = [f"{self.out_dir}/totals/day={r['day']}" for r in shares.select("day").distinct().collect()]
-            write_day_parts(self._with_earlier(shares, days, batch_id), f"{self.out_dir}/totals", batch_id)
-        finally:
-            shares.unpersist()
+        dated = shares.withColumn("day", utc_day("batch_end"))
+        days = [f"{self.out_dir}/totals/day={r['day']}" for r in dated.select("day").distinct().collect()]
+        totals = self._with_earlier(dated, days, batch_id)
+        write_day_parts(totals, f"{self.out_dir}/totals", batch_id)
+        if totals is dated:  # nothing was added to the shares
+            return shares
         written = [f"{day}/batch_id={batch_id}" for day in days]
-        spark = shares.sparkSession
-        return spark.read.schema(TOTALS_SCHEMA).parquet(*written) if days else spark.createDataFrame([], TOTALS_SCHEMA)
+        return shares.sparkSession.read.schema(TOTALS_SCHEMA).parquet(*written)
 
     def _with_earlier(self, shares: DataFrame, days: list[str], batch_id: int) -> DataFrame:
         """``shares`` plus what earlier micro-batches stored for the same window and user."""
@@ -202,7 +206,8 @@ def stored_cells(out_dir: str, spark: SparkSession) -> DataFrame:
 
 def _run(log: DataFrame, sink: ClickBatchSink, dedupe: str = "exact") -> None:
     sink.seen = SeenOffsets(f"{sink.out_dir}/seen") if dedupe == "exact" else None
-    drain(parsed_click_stream(log, dedupe), f"{sink.out_dir}/_checkpoint", sink)
+    messages = parsed_click_stream(log, dedupe).drop("event_time")  # the sink goes by log time
+    drain(messages, f"{sink.out_dir}/_checkpoint", sink)
 
 
 def click_totals_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None,

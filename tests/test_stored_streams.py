@@ -109,6 +109,29 @@ def test_offsets_are_passed_on_once_and_kept_as_ranges(spark, tmp_path):
     assert sorted(map(tuple, ranges)) == [(0, 0, 7), (0, 11, 13), (0, 30, 31), (1, 0, 2), (1, 30, 31)]
 
 
+def test_messages_are_sorted_and_cached_once(spark, tmp_path):
+    keys = lambda offsets: spark.createDataFrame([("t", 0, o, "x") for o in offsets], "topic string, partition int, offset bigint, v string")
+    seen = SeenOffsets(str(tmp_path), span=10)
+    for batch_id, (offsets, fresh) in enumerate([([0, 1, 1, 5], [0, 1, 5]), ([1, 2], [2])]):
+        batch = keys(offsets)
+        messages = seen.unseen(batch, batch_id)
+        plan = messages._jdf.queryExecution().withCachedData().toString()
+        assert "InMemoryRelation" in plan and not batch.is_cached
+        assert sorted(r.offset for r in messages.collect()) == fresh
+        seen.release()
+        assert "InMemoryRelation" not in messages.select("*")._jdf.queryExecution().withCachedData().toString()
+
+
+def test_odd_messages_are_passed_on_as_before(spark, tmp_path):
+    # Made-up keys: one without a topic and one without an offset, which cannot be told from others.
+    rows = [(None, 0, 3, "a"), (None, 0, 3, "a"), ("t", None, 1, "b"), ("t", 0, None, "c")]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v string")
+    seen = SeenOffsets(str(tmp_path), span=10)
+    take = lambda n: sorted(r.v for r in seen.unseen(batch, n).collect())
+    assert take(0) == ["a", "b"]
+    assert take(1) == []
+
+
 def test_a_day_run_again_changes_nothing(spark, tmp_path):
     day = lambda n: dt.date(2026, 3, n)
     messages = lambda *rows: spark.createDataFrame(rows, "event_day date, click_count int")

@@ -299,6 +299,16 @@ def test_a_micro_batch_reads_stored_totals_of_its_own_days_only(spark, tmp_path)
     assert sorted(r.clicks for r in sclicks.window_totals(str(tmp_path), spark).collect()) == [1] * 9 + [2]
 
 
+def test_stored_totals_are_read_back_only_to_add_to_them(spark, tmp_path):
+    import datetime as dt
+
+    shares = spark.createDataFrame([(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), "u", 1)], sclicks.TOTALS_SCHEMA)
+    sink = sclicks.ClickBatchSink(str(tmp_path))
+    assert sink._store_totals(shares, 0).inputFiles() == []
+    assert all("batch_id=1" in path for path in sink._store_totals(shares, 1).inputFiles())
+    assert [tuple(r)[1:] for r in sclicks.window_totals(str(tmp_path), spark).collect()] == [("u", 2)]
+
+
 def test_feed_streams_over_many_micro_batches_equal_the_batch_statements(spark, sf0001, tmp_path):
     """Feed tables split over several files, one per micro-batch, with redelivered
     lines in different files."""
