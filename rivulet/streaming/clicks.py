Merge stored click totals only where there are several versions

Symptom: click_store_report shuffled all stored totals to find their latest version, then again to add them up per user.
Evidence: one micro-batch had written each day, so 1.58 million totals were shuffled (70 MB) without any of them having a second version.
Fix: window_totals merges only days that several micro-batches wrote and reads the others as they are; a stream that writes a day in many micro-batches gains nothing here.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1299 -> 764 s, shuffle 3.47 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 7.27 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 304 -> 136 MB; at 6 GB of input CPU 4062 -> 2670 s, shuffle 22.42 -> 17.51 GB, spill 0.78 -> 0.00 GB, read 57.68 -> 43.49 GB, longest task 67 -> 25 s, peak JVM execution memory of a task 883 -> 235 MB; with hot keys, at 1 GB of input CPU 886 -> 783 s, shuffle 3.47 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 7.27 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 304 -> 136 MB.

@@ -23,11 +23,12 @@ checkpoint commits the micro-batch after the handler returns.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import new_work_dir, path_exists, to_interval_string, to_micros
+from rivulet.config import new_work_dir, path_exists, paths_like, to_interval_string, to_micros
 from rivulet.operators.clicks import (
     click_records,
     clicks_per_user,
@@ -183,7 +184,14 @@ def window_totals(out_dir: str, spark: SparkSession) -> DataFrame:
     """Clicks per window and uid, as the last micro-batch that holds them stored them."""
     if not path_exists(spark, f"{out_dir}/totals"):
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return _latest_totals(read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", day date, batch_id bigint"))
+    stored = read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA + ", day date, batch_id bigint")
+    # A micro-batch holds each window and user once, so only days that several wrote have versions to choose from.
+    writes = Counter(path.rsplit("/", 2)[1] for path in paths_like(spark, f"{out_dir}/totals/day=*/batch_id=*"))
+    rewritten = [day.removeprefix("day=") for day, times in writes.items() if times > 1]
+    if not rewritten:
+        return stored.drop("day", "batch_id")
+    has_versions = F.coalesce(F.col("day").cast("string").isin(*rewritten), F.lit(True))
+    return stored.where(~has_versions).drop("day", "batch_id").unionByName(_latest_totals(stored.where(has_versions)))
 
 
 def cells_of(totals: DataFrame) -> DataFrame:

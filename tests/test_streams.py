@@ -309,6 +309,22 @@ def test_stored_totals_are_read_back_only_to_add_to_them(spark, tmp_path):
     assert [tuple(r)[1:] for r in sclicks.window_totals(str(tmp_path), spark).collect()] == [("u", 2)]
 
 
+def test_only_days_that_several_micro_batches_wrote_are_merged(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up clicks: two users' days, one window without a user, and one without a time.
+    at = lambda day: dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+    shares = lambda *rows: spark.createDataFrame(rows, sclicks.TOTALS_SCHEMA)
+    sink = sclicks.ClickBatchSink(str(tmp_path))
+    stored = lambda: sclicks.window_totals(str(tmp_path), spark)
+    found = lambda: sorted((r.batch_end is None, r.batch_end and r.batch_end.day, str(r.uid), r.clicks) for r in stored().collect())
+    sink._store_totals(shares((at(2), "u", 1), (at(3), "u", 2), (at(3), None, 3), (None, "v", 4)), 0)
+    assert "Exchange" not in stored()._jdf.queryExecution().executedPlan().toString()
+    assert found() == [(False, 2, "u", 1), (False, 3, "None", 3), (False, 3, "u", 2), (True, None, "v", 4)]
+    sink._store_totals(shares((at(3), "u", 5), (at(4), "u", 6)), 1)
+    assert found() == [(False, 2, "u", 1), (False, 3, "None", 3), (False, 3, "u", 7), (False, 4, "u", 6), (True, None, "v", 4)]
+
+
 def test_feed_streams_over_many_micro_batches_equal_the_batch_statements(spark, sf0001, tmp_path):
     """Feed tables split over several files, one per micro-batch, with redelivered
     lines in different files."""
